@@ -163,3 +163,16 @@ def split_quarantine(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
     tagged = with_reasons(enriched)
     bad = F.size("reasons") > 0
     return tagged.where(~bad).select(*ENRICHED_COLUMNS), tagged.where(bad)
+
+
+def write_quarantine_split(enriched: DataFrame, passed_path: str, quarantine_path: str) -> None:
+    """Write publishable rows and the quarantine (with reasons) as two tables.
+
+    The checks are evaluated once: the tagged rows are checkpointed to the
+    shared folder and both tables are written from that copy, so a row can
+    never be judged differently by the two writes.
+    """
+    tagged = with_reasons(enriched).checkpoint(eager=True)
+    bad = F.size("reasons") > 0
+    tagged.where(~bad).select(*ENRICHED_COLUMNS).write.mode("overwrite").parquet(passed_path)
+    tagged.where(bad).write.mode("overwrite").parquet(quarantine_path)

@@ -40,15 +40,28 @@ def stage_admissions(raw: DataFrame) -> DataFrame:
     return raw.select(*staged_columns())
 
 
+TYPED_MEASURES = {
+    "DIAS_PERM": ("dias_perm", strict_long),
+    "VAL_TOT": ("val_tot", strict_double),
+    "MORTE": ("morte", strict_long),
+    "IDADE": ("idade", strict_long),
+}
+
+
 def with_typed_measures(raw: DataFrame) -> DataFrame:
-    """Raw records plus the four typed measures, for summaries that group on raw columns."""
-    return raw.select(
-        "*",
-        strict_long("DIAS_PERM", "DIAS_PERM").alias("dias_perm"),
-        strict_double("VAL_TOT", "VAL_TOT").alias("val_tot"),
-        strict_long("MORTE", "MORTE").alias("morte"),
-        strict_long("IDADE", "IDADE").alias("idade"),
-    )
+    """Raw records with the four measures replaced by their typed, lower-case forms.
+
+    For summaries that group on raw columns. Column names resolve without
+    regard to case, so each raw measure gives way to its typed column.
+    """
+    cols = []
+    for c in raw.columns:
+        if c in TYPED_MEASURES:
+            name, convert = TYPED_MEASURES[c]
+            cols.append(convert(c, c).alias(name))
+        else:
+            cols.append(F.col(c))
+    return raw.select(*cols)
 
 
 def chapter_range_join(staged: DataFrame, lookup: ChapterLookup) -> DataFrame:

@@ -10,19 +10,43 @@ session's shared checkpoint folder and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from leito.operators import audits as A
+from leito.operators import distribution as D
 from leito.operators import marts as M
+from leito.operators import quality as Q
 from leito.operators import staging as S
-from leito.sources import catalog
+from leito.operators import summaries as U
+from leito.plans import ingest as I
+from leito.plans import refresh as R
+from leito.schemas import ADMISSION_COLUMNS, ENRICHED_COLUMNS, MART_KEYS, STAGED_COLUMNS
+from leito.session import scratch_dir
+from leito.sources import catalog, landing, tables
 from leito.sources.chapters import ChapterLookup
+from leito.sources.chapters import load_chapter_seed as _load_seed
+from leito.streaming import landing as SL
+from leito.streaming import marts as SM
+
+BACKFILL_MIN_YEAR = 2019
+SCAN_MIN_YEAR = 2024
+DASHBOARD_THRESHOLDS = (10, 100, 1000)
 
 
 def _lookup(spark: SparkSession, data_dir: str) -> ChapterLookup:
     return ChapterLookup.from_dataframe(catalog.chapters(spark, data_dir))
 
 
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.admissions(spark, data_dir)
+
+
+def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.with_typed_measures(_raw(spark, data_dir))
+
+
 def _staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.stage_admissions(catalog.admissions(spark, data_dir))
+    return S.stage_admissions(_raw(spark, data_dir))
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +57,10 @@ def _stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.mart_stats(_staged(spark, data_dir), _lookup(spark, data_dir))
 
 
+def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.landing_listing(spark, data_dir)
+
+
 # Staging and enrichment
 
 
@@ -51,6 +79,18 @@ def chapter_range_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.chapter_range_join(_staged(spark, data_dir), _lookup(spark, data_dir))
 
 
+def load_chapter_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chapter table, refused when a range is inverted or two overlap."""
+    return _load_seed(catalog.chapters(spark, data_dir))
+
+
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish stg_sih_rd and int_internacoes as views and select the latter by name."""
+    staged = _staged(spark, data_dir)
+    S.register_views(staged, S.enrich_admissions(staged, _lookup(spark, data_dir)))
+    return spark.sql("SELECT * FROM int_internacoes")
+
+
 # Marts and rankings
 
 
@@ -90,5 +130,338 @@ def dashboard_top_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sort_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mortality-mart row numbered by its place in the ranking order."""
+    mortality = M.mart_mortality_rate(_stats(spark, data_dir))
+    ranked = D.with_global_position(mortality, M.ranking_order("avg_morte"))
+    return ranked.select("position", *MART_KEYS, "avg_morte", "count_cases")
+
+
 def mortality_yoy_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.mortality_yoy_change(M.mart_mortality_rate(_stats(spark, data_dir)))
+
+
+def materialize_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the three marts as tables (replaced in full) and read them back together."""
+    root = scratch_dir(spark, "marts")
+    R.materialize_marts(_raw(spark, data_dir), _lookup(spark, data_dir), root)
+    return tables.read_marts_combined(spark, root)
+
+
+def load_marts_cached(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the mortality ranking for several thresholds from one cached read of the marts."""
+    root = scratch_dir(spark, "marts")
+    R.materialize_marts(_raw(spark, data_dir), _lookup(spark, data_dir), root)
+    cache = tables.MartCache(spark, root)
+    mortality = cache.get("mart_mortality_rate")
+    answers = [
+        M.top_mortality_rate(mortality, t).select(F.lit(t).cast("int").alias("min_cases"), "*")
+        for t in DASHBOARD_THRESHOLDS
+    ]
+    out = answers[0]
+    for a in answers[1:]:
+        out = out.unionByName(a)
+    return out
+
+
+def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts over the landed table, land new files, refresh only touched partitions."""
+    lookup = _lookup(spark, data_dir)
+    base = _raw(spark, data_dir)
+    mart_root = scratch_dir(spark, "marts")
+    R.materialize_marts(base, lookup, mart_root)
+    return R.incremental_mart_refresh(
+        spark, _listing(spark, data_dir), base, scratch_dir(spark, "admissions"), lookup, mart_root
+    )
+
+
+# Summaries
+
+
+def state_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.state_year_summary(_typed(spark, data_dir))
+
+
+def chapter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.chapter_summary(_staged(spark, data_dir), _lookup(spark, data_dir))
+
+
+def monthly_admissions_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.monthly_admissions_trend(_typed(spark, data_dir))
+
+
+def mortality_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.mortality_by_age_band(_typed(spark, data_dir))
+
+
+def age_sex_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.age_sex_profile(_typed(spark, data_dir))
+
+
+def admissions_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.admissions_by_race(_typed(spark, data_dir))
+
+
+def top_municipalities_by_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.top_municipalities_by_admissions(_typed(spark, data_dir))
+
+
+def out_of_area_care(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.out_of_area_care(_raw(spark, data_dir))
+
+
+def procedure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.procedure_summary(_typed(spark, data_dir))
+
+
+def hospital_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.hospital_summary(_typed(spark, data_dir))
+
+
+def icu_usage_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.icu_usage_by_diagnosis(_typed(spark, data_dir))
+
+
+def admission_character_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.admission_character_split(_typed(spark, data_dir))
+
+
+def length_category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.length_category_distribution(_enriched(spark, data_dir))
+
+
+def principal_secondary_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.principal_secondary_pairs(_raw(spark, data_dir))
+
+
+def cause_of_death_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.cause_of_death_agreement(_typed(spark, data_dir), _lookup(spark, data_dir))
+
+
+def top_diagnoses_per_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.top_diagnoses_per_state_year(_staged(spark, data_dir), _lookup(spark, data_dir))
+
+
+def diagnosis_totals_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.diagnosis_totals_all_years(_staged(spark, data_dir), _lookup(spark, data_dir))
+
+
+# Data quality
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_not_null(_staged(spark, data_dir))
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_accepted_values(_staged(spark, data_dir), "morte", (0, 1))
+
+
+def check_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_non_negative(_enriched(spark, data_dir), "cost_per_day").select(*ENRICHED_COLUMNS)
+
+
+def check_strictly_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.check_strictly_positive(_staged(spark, data_dir), "dias_perm").select(*STAGED_COLUMNS)
+
+
+def unmatched_diagnosis_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.unmatched_diagnosis_codes(_staged(spark, data_dir), _lookup(spark, data_dir))
+
+
+def malformed_diagnosis_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.malformed_diagnosis_codes(_raw(spark, data_dir))
+
+
+def unparseable_measure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.unparseable_measure_report(_raw(spark, data_dir))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fourteen checks over staging, enrichment and the three marts."""
+    stats = _stats(spark, data_dir)
+    enriched = _enriched(spark, data_dir)
+    relations = {
+        "stg_sih_rd": enriched,
+        "int_internacoes": enriched,
+        "mart_avg_length_of_stay": M.mart_avg_length_of_stay(stats),
+        "mart_mortality_rate": M.mart_mortality_rate(stats),
+        "mart_total_cost": M.mart_total_cost(stats),
+    }
+    # The marts are projections of one aggregate: check them in one pass.
+    combined = M.combined_marts(stats)
+    for name in ("mart_avg_length_of_stay", "mart_mortality_rate", "mart_total_cost"):
+        relations[name] = combined
+    return Q.quality_report(relations)
+
+
+def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write passing rows and the quarantine as two tables; return the quarantine."""
+    root = scratch_dir(spark, "quarantine")
+    Q.write_quarantine_split(_enriched(spark, data_dir), f"{root}/passed", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
+
+
+def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, rebuild and publish the models, then report the checks (raising off)."""
+    return R.refresh_models(
+        spark,
+        _listing(spark, data_dir),
+        _raw(spark, data_dir),
+        scratch_dir(spark, "admissions"),
+        _lookup(spark, data_dir),
+        scratch_dir(spark, "marts"),
+        raise_on_failure=False,
+    )
+
+
+# Audits of landed files
+
+
+def cost_component_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.cost_component_mismatch(_raw(spark, data_dir))
+
+
+def stay_date_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.stay_date_mismatch(_raw(spark, data_dir))
+
+
+def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.file_row_counts(_raw(spark, data_dir))
+
+
+def duplicate_records_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.duplicate_records_report(_raw(spark, data_dir))
+
+
+def repeated_aih_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.repeated_aih_numbers(_raw(spark, data_dir))
+
+
+def missing_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.missing_monthly_files(_raw(spark, data_dir))
+
+
+def late_presented_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.late_presented_records(_raw(spark, data_dir))
+
+
+# Distribution statistics
+
+
+def cost_per_day_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.exact_percentiles(_enriched(spark, data_dir), ["description"], "cost_per_day")
+
+
+def approx_cost_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.approx_percentiles(_enriched(spark, data_dir), ["description"], "cost_per_day")
+
+
+def approx_distinct_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.approx_distinct(_raw(spark, data_dir), ["year", "state"], "DIAG_PRINC", "est_codes")
+
+
+def approx_distinct_authorizations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.approx_distinct(_raw(spark, data_dir), ["year", "state"], "N_AIH", "est_aih")
+
+
+def heavy_hitter_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.heavy_hitters(_raw(spark, data_dir), "DIAG_PRINC", "diag_princ", 0.01)
+
+
+def cost_outlier_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.outliers_above_percentile(_enriched(spark, data_dir), ["description"], "cost_per_day", 0.99, "p99")
+
+
+# Landing directory and ingestion
+
+
+def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.manifest(_listing(spark, data_dir))
+
+
+def filter_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.filter_file_names(_listing(spark, data_dir))
+
+
+def filter_min_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.filter_min_year(landing.manifest(_listing(spark, data_dir)), landing.DEFAULT_MIN_YEAR)
+
+
+def count_eligible_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.count_eligible_files(_listing(spark, data_dir), landing.DEFAULT_MIN_YEAR)
+
+
+def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    eligible = landing.eligible_files(_listing(spark, data_dir), landing.DEFAULT_MIN_YEAR)
+    keys = landing.landed_keys(_raw(spark, data_dir), landing.DEFAULT_MIN_YEAR)
+    return landing.pending_files(eligible, keys).select(*landing.MANIFEST_COLUMNS)
+
+
+def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.landing_reconciliation(_listing(spark, data_dir), _raw(spark, data_dir), landing.DEFAULT_MIN_YEAR)
+
+
+def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return I.validate_archives(_listing(spark, data_dir), _raw(spark, data_dir))
+
+
+def convert_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of every pending monthly file, decoded on the executors."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(I.FILES_PER_BATCH))
+    return I.convert_archives(_listing(spark, data_dir), _raw(spark, data_dir), landing.DEFAULT_MIN_YEAR)
+
+
+def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every pending file (year 2025 on) into a new table; return the rows added."""
+    return I.incremental_ingest(
+        spark, _listing(spark, data_dir), _raw(spark, data_dir), scratch_dir(spark, "admissions"),
+        landing.DEFAULT_MIN_YEAR,
+    )
+
+
+def backfill_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same landing with an earlier minimum year (2019)."""
+    return I.incremental_ingest(
+        spark, _listing(spark, data_dir), _raw(spark, data_dir), scratch_dir(spark, "admissions"),
+        BACKFILL_MIN_YEAR,
+    )
+
+
+def incremental_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the listing read as a stream; return every row landed once it is drained."""
+    target = scratch_dir(spark, "admissions")
+    stream = SL.stream_stored_listing(spark, catalog.table_path(data_dir, catalog.LANDING))
+    query = SL.start_landing_stream(
+        stream, _raw(spark, data_dir), target, scratch_dir(spark, "landing-checkpoint")
+    )
+    query.awaitTermination()
+    if not tables.table_exists(spark, target):
+        return spark.createDataFrame([], catalog.ADMISSION_SCHEMA)
+    return tables.scan_partitioned(spark, target)
+
+
+def scan_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admission rows of 2024 and later; the year filter reaches the scan."""
+    return tables.filter_partitions(_raw(spark, data_dir), min_year=SCAN_MIN_YEAR).select(*ADMISSION_COLUMNS)
+
+
+# Streams over landed records
+
+
+def stream_mortality_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mortality mart maintained by a stream over the landed records."""
+    output = scratch_dir(spark, "mortality-sums")
+    records = SM.stream_admissions(spark, catalog.table_path(data_dir, catalog.ADMISSIONS))
+    query = SM.start_mortality_mart_stream(records, output, scratch_dir(spark, "mortality-checkpoint"))
+    query.awaitTermination()
+    return SM.mortality_mart_from_sums(spark.read.parquet(output), _lookup(spark, data_dir))
+
+
+def stream_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running record and file counts per (year, state) from a stream of landed records."""
+    output = scratch_dir(spark, "partition-counts")
+    records = SM.stream_admissions(spark, catalog.table_path(data_dir, catalog.ADMISSIONS))
+    query = SM.start_partition_count_stream(records, output, scratch_dir(spark, "partition-checkpoint"))
+    query.awaitTermination()
+    return SM.partition_counts_from_files(spark.read.parquet(output))

@@ -64,3 +64,13 @@ QUALITY_REPORT_SCHEMA = T.StructType(
         T.StructField("passed", T.BooleanType()),
     ]
 )
+
+LISTING_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("modification_time", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)

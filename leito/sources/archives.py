@@ -15,11 +15,13 @@ from __future__ import annotations
 
 import gzip
 import io
+import sys
 import zlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.csv as pacsv
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +30,10 @@ from leito.schemas import ADMISSION_SCHEMA, RAW_COLUMNS
 
 Decoder = Callable[[bytes], pa.Table]
 
+# The decoding functions run in Python workers, which need not have this
+# package installed: ship their code with each task instead of a reference.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class ArchiveError(ValueError):
     """Raised when a file's content is not a decodable monthly archive."""

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leito.schemas import ADMISSION_SCHEMA, CHAPTER_SCHEMA
+from leito.schemas import ADMISSION_SCHEMA, CHAPTER_SCHEMA, LISTING_SCHEMA
 
 ADMISSIONS = "admission_records"
 LANDING = "landing_files"
 CHAPTERS = "cid10_chapters"
 
-_SCHEMAS = {ADMISSIONS: ADMISSION_SCHEMA, CHAPTERS: CHAPTER_SCHEMA}
+_SCHEMAS = {ADMISSIONS: ADMISSION_SCHEMA, CHAPTERS: CHAPTER_SCHEMA, LANDING: LISTING_SCHEMA}
 
 
 def table_path(data_dir: str, name: str) -> str:
