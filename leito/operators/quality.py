@@ -142,19 +142,20 @@ def check_strictly_positive(df: DataFrame, column: str = "dias_perm") -> DataFra
     return df.where(F.col(column) <= 0)
 
 
-# Row-level checks applied before publishing enriched rows, in reason order.
-ROW_CHECKS = [
-    ("diag_princ_null", F.col("diag_princ").isNull()),
-    ("morte_null", F.col("morte").isNull()),
-    ("morte_not_accepted", F.col("morte").isNotNull() & ~F.col("morte").isin(0, 1)),
-    ("description_null", F.col("description").isNull()),
-    ("cost_per_day_negative", F.col("cost_per_day") < 0),
-]
+def row_checks() -> list[tuple[str, Column]]:
+    """Row-level checks applied before publishing enriched rows, in reason order."""
+    return [
+        ("diag_princ_null", F.col("diag_princ").isNull()),
+        ("morte_null", F.col("morte").isNull()),
+        ("morte_not_accepted", F.col("morte").isNotNull() & ~F.col("morte").isin(0, 1)),
+        ("description_null", F.col("description").isNull()),
+        ("cost_per_day_negative", F.col("cost_per_day") < 0),
+    ]
 
 
 def with_reasons(enriched: DataFrame) -> DataFrame:
     """Enriched rows plus ``reasons``: the names of the row checks each fails."""
-    names = F.array(*[F.when(pred, F.lit(name)) for name, pred in ROW_CHECKS])
+    names = F.array(*[F.when(pred, F.lit(name)) for name, pred in row_checks()])
     return enriched.select(*ENRICHED_COLUMNS, F.filter(names, lambda x: x.isNotNull()).alias("reasons"))
 
 
