@@ -91,6 +91,8 @@ _REPORT_ARROW_SCHEMA = pa.schema(
     + list(_RECORD_ARROW_SCHEMA)
 )
 
+_STATUS_ARROW_SCHEMA = pa.schema([("path", pa.string()), ("decode_error", pa.string())])
+
 DECODE_REPORT_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -171,7 +173,7 @@ def _status(decoder: Decoder):
                     error = str(exc)
                 paths.append(path)
                 errors.append(error)
-            yield pa.RecordBatch.from_pydict({"path": paths, "decode_error": errors})
+            yield pa.RecordBatch.from_pydict({"path": paths, "decode_error": errors}, schema=_STATUS_ARROW_SCHEMA)
 
     return run
 
