@@ -116,6 +116,32 @@ def admission_character_split(typed: DataFrame) -> DataFrame:
     return summarize(rows, ["year", "state", "car_int"], measures=["cases", "deaths", "mortality_pct"])
 
 
+def specialty_summary(typed: DataFrame) -> DataFrame:
+    """Headline measures per (year, upper-cased state, bed specialty code)."""
+    rows = typed.select("year", upper_state(), F.col("ESPEC").alias("espec"), "dias_perm", "val_tot", "morte")
+    return summarize(rows, ["year", "state", "espec"])
+
+
+# Record kinds: a main record opens a stay, a continuation record extends a
+# long stay under a further authorization.
+MAIN_RECORD = "1"
+CONTINUATION_RECORD = "5"
+
+
+def continuation_record_share(raw: DataFrame) -> DataFrame:
+    """Main and continuation records per (year, upper-cased state), and the continuation share."""
+    kind = trimmed("IDENT")
+    g = raw.groupBy("year", upper_state()).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(kind == MAIN_RECORD).alias("main_records"),
+        F.count_if(kind == CONTINUATION_RECORD).alias("continuation_records"),
+    )
+    return g.select(
+        "year", "state", "records", "main_records", "continuation_records",
+        (F.col("continuation_records") / F.col("records")).alias("continuation_share"),
+    )
+
+
 def icu_usage_by_diagnosis(raw: DataFrame) -> DataFrame:
     """Admissions with intensive care per principal diagnosis, and their mean ICU days."""
     rows = raw.select(F.col("DIAG_PRINC").alias("diag_princ"), parse_long("UTI_MES_TO").alias("icu_days"))

@@ -218,6 +218,14 @@ def hospital_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.hospital_summary(_typed(spark, data_dir))
 
 
+def specialty_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.specialty_summary(_typed(spark, data_dir))
+
+
+def continuation_record_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.continuation_record_share(_raw(spark, data_dir))
+
+
 def icu_usage_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.icu_usage_by_diagnosis(_typed(spark, data_dir))
 
