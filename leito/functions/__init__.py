@@ -1,6 +1,7 @@
 """Native column expressions used by the operators."""
 
 from leito.functions.filenames import (
+    expand_two_digit_year,
     file_month,
     file_state,
     file_stem,
@@ -36,6 +37,7 @@ __all__ = [
     "check_disjoint",
     "cost_per_day",
     "diagnosis_prefix",
+    "expand_two_digit_year",
     "file_month",
     "file_state",
     "file_stem",

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leito import functions as FN
 from leito.operators import audits as A
 from leito.operators import distribution as D
 from leito.operators import marts as M
@@ -175,6 +176,74 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Column functions applied to whole tables
+
+
+def file_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State, year and month digits parsed from every monthly-form file name."""
+    listing = _listing(spark, data_dir)
+    return listing.where(FN.is_monthly_file("file_name")).select(
+        "path", "file_name",
+        FN.file_state("file_name").alias("state"),
+        FN.file_year("file_name").alias("year"),
+        FN.file_month("file_name").alias("month"),
+    )
+
+
+def expand_two_digit_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two-digit year of every monthly-form file name and its four-digit year."""
+    listing = _listing(spark, data_dir).where(FN.is_monthly_file("file_name"))
+    yy = F.substring("file_name", 5, 2).try_cast("long")
+    return listing.select("file_name", yy.alias("yy"), FN.expand_two_digit_year(yy).alias("year"))
+
+
+def source_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed file with the identity it lands under (null for other names)."""
+    return _listing(spark, data_dir).select("path", "file_name", FN.source_key("file_name").alias("source_key"))
+
+
+def cast_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four measures of every landed record converted strictly to numbers."""
+    raw = _raw(spark, data_dir)
+    return raw.select(
+        "source_key",
+        FN.strict_long("DIAS_PERM", "DIAS_PERM").alias("dias_perm"),
+        FN.strict_double("VAL_TOT", "VAL_TOT").alias("val_tot"),
+        FN.strict_long("MORTE", "MORTE").alias("morte"),
+        FN.strict_long("IDADE", "IDADE").alias("idade"),
+    )
+
+
+def diagnosis_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed principal diagnosis with the three-character prefix the chapters use."""
+    raw = _raw(spark, data_dir)
+    return raw.select(F.col("DIAG_PRINC").alias("diag_princ"), FN.diagnosis_prefix("DIAG_PRINC").alias("prefix"))
+
+
+def cost_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost per day of every staged admission."""
+    staged = _staged(spark, data_dir)
+    return staged.select(
+        "year", "state", "diag_princ", "val_tot", "dias_perm",
+        FN.cost_per_day("val_tot", "dias_perm").alias("cost_per_day"),
+    )
+
+
+def round_two_decimals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost over days of every staged admission with a non-zero stay, before and after rounding."""
+    staged = _staged(spark, data_dir).where(F.col("dias_perm") != 0)
+    ratio = F.col("val_tot") / F.col("dias_perm")
+    return staged.select(
+        "val_tot", "dias_perm", ratio.alias("ratio"), FN.round_half_away(ratio).alias("rounded")
+    )
+
+
+def length_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stay category of every staged admission."""
+    staged = _staged(spark, data_dir)
+    return staged.select("dias_perm", FN.length_category("dias_perm").alias("length_category"))
+
+
 # Summaries
 
 
