@@ -23,6 +23,7 @@ from leito.functions.measures import (
     yyyymmdd_date,
 )
 from leito.schemas import ADMISSION_COLUMNS
+from leito.session import shared_dir
 
 MEASURE_COLUMNS = [("DIAS_PERM", INTEGER_PATTERN), ("MORTE", INTEGER_PATTERN), ("IDADE", INTEGER_PATTERN),
                    ("VAL_TOT", DECIMAL_PATTERN)]
@@ -129,8 +130,11 @@ def missing_monthly_files(raw: DataFrame) -> DataFrame:
     The period and the state list come from one small aggregate over the
     landed files; each state's months are generated with ``sequence`` and the
     landed months removed with an anti join, so no cross product is formed.
+    The landed months (at most states x months rows) are written to the shared
+    folder once, so the admission table is scanned a single time.
     """
-    months = landed_months(raw)
+    shared_dir(raw.sparkSession)
+    months = landed_months(raw).checkpoint(eager=True)
     idx = month_index(F.col("year"), F.col("month"))
     bounds = months.agg(
         F.collect_set("state").alias("states"), F.min(idx).alias("first"), F.max(idx).alias("last")
