@@ -22,7 +22,7 @@ from leito.operators import summaries as U
 from leito.plans import ingest as I
 from leito.plans import refresh as R
 from leito.schemas import ADMISSION_COLUMNS, ENRICHED_COLUMNS, MART_KEYS, STAGED_COLUMNS
-from leito.session import scratch_dir
+from leito.session import scratch_dir, shared_dir
 from leito.sources import catalog, landing, tables
 from leito.sources.chapters import ChapterLookup
 from leito.sources.chapters import load_chapter_seed as _load_seed
@@ -125,10 +125,15 @@ def top_mortality_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_top_charts(spark: SparkSession, data_dir: str) -> DataFrame:
-    stats = _stats(spark, data_dir)
-    return M.dashboard_top_charts(
-        M.mart_avg_length_of_stay(stats), M.mart_total_cost(stats), M.mart_mortality_rate(stats)
-    )
+    """The three ranked lists from one aggregate of the admissions.
+
+    The three marts side by side (one row per group) are written to the shared
+    folder once; each list is a top-k over that copy, so the admissions are
+    scanned and shuffled a single time instead of once per chart.
+    """
+    shared_dir(spark)
+    marts = M.combined_marts(_stats(spark, data_dir)).checkpoint(eager=True)
+    return M.dashboard_top_charts(marts, marts, marts)
 
 
 def sort_mart(spark: SparkSession, data_dir: str) -> DataFrame:
