@@ -99,12 +99,19 @@ def land_pending(
     return keys
 
 
+# Most file keys shipped to every task by a broadcast semi join; a longer key
+# list is joined with a shuffle instead.
+MAX_BROADCAST_KEYS = 100_000
+
+
 def rows_for_keys(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     """Rows of the table at ``root`` whose source_key is in ``keys``."""
     if not keys or not tables.table_exists(spark, root):
         return spark.createDataFrame([], ADMISSION_SCHEMA)
     wanted = spark.createDataFrame([(k,) for k in keys], "source_key string")
-    return tables.scan_partitioned(spark, root).join(F.broadcast(wanted), "source_key", "left_semi")
+    if len(keys) <= MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+    return tables.scan_partitioned(spark, root).join(wanted, "source_key", "left_semi")
 
 
 def incremental_ingest(

@@ -23,6 +23,47 @@ RECOMMENDED_CONF = {
 }
 
 
+# Bytes of input one shuffle partition or one scan split should hold.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(
+    input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, minimum: int = 8, maximum: int = 100_000
+) -> int:
+    """Initial shuffle partitions giving each about ``target_bytes`` of input.
+
+    Adaptive execution merges partitions that turn out small after partial
+    aggregation, so the count is sized for the widest shuffle (the raw rows).
+    """
+    wanted = -(-max(int(input_bytes), 0) // target_bytes)
+    return max(minimum, min(maximum, wanted))
+
+
+def scale_conf(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict:
+    """Partition sizing for a run over ``input_bytes`` of admission files."""
+    size = f"{target_bytes // (1024 * 1024)}m"
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions_for(input_bytes, target_bytes)),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{4 * target_bytes // (1024 * 1024)}m",
+    }
+
+
+def path_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under ``path``, from the file system's summary."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
+def size_for_input(spark: SparkSession, path: str) -> None:
+    """Apply :func:`scale_conf` for the table at ``path`` to the running session."""
+    for k, v in scale_conf(path_bytes(spark, path)).items():
+        spark.conf.set(k, v)
+
+
 def build_session(master: str | None = None, app_name: str = "leito", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings."""
     builder = SparkSession.builder.appName(app_name)
