@@ -196,9 +196,15 @@ def reload_republished_files(
     touched = [(r.year, r.state) for r in replaced.select("year", "state").distinct().collect()]
     if touched:
         new_rows = archives.records_only(decoded)
+        # Touched partitions and replaced file keys are one row per partition
+        # or file; broadcasting them keeps the table's rows from shuffling by
+        # file, where one large file would meet in a single task.
         touched_df = table.sparkSession.createDataFrame(touched, "year bigint, state string")
         old = table.join(F.broadcast(touched_df), PARTITION_COLUMNS, "left_semi")
-        kept = old.join(replaced.select("source_key"), "source_key", "left_anti")
+        replaced_keys = replaced.select("source_key")
+        if replaced_keys.count() <= MAX_BROADCAST_KEYS:
+            replaced_keys = F.broadcast(replaced_keys)
+        kept = old.join(replaced_keys, "source_key", "left_anti")
         staged = kept.select(*ADMISSION_COLUMNS).unionByName(new_rows.select(*ADMISSION_COLUMNS))
         staged.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(f"{work_root}/staged")
         (
