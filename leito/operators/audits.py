@@ -106,13 +106,23 @@ def duplicate_records_report(raw: DataFrame) -> DataFrame:
 
 
 def repeated_aih_numbers(raw: DataFrame) -> DataFrame:
-    """Authorization numbers carried by two or more distinct records."""
+    """Authorization numbers carried by two or more distinct records.
+
+    Distinct records are counted per (number, file) first and then per
+    number, so the file count needs no distinct aggregate: every step is a
+    plain, partially aggregated sum, and a number spread over many files or
+    copied many times still moves one partial row per task.
+    """
     distinct = raw.where(F.col("N_AIH").isNotNull()).select(*ADMISSION_COLUMNS).distinct()
-    g = distinct.groupBy(F.col("N_AIH").alias("n_aih")).agg(
+    per_file = distinct.groupBy("N_AIH", "source_key").agg(
         F.count(F.lit(1)).alias("records"),
-        F.countDistinct("source_key").alias("files"),
         F.count_if(F.col("IDENT") == "5").alias("continuations"),
     )
+    g = per_file.groupBy(F.col("N_AIH").alias("n_aih")).agg(
+        F.sum("records").alias("records"),
+        F.count(F.lit(1)).alias("files"),
+        F.sum("continuations").alias("continuations"),
+    )
     return g.where(F.col("records") >= 2)
 
 
