@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from leito.schemas import ENRICHED_COLUMNS, STAGED_COLUMNS
+from leito.schemas import ENRICHED_COLUMNS, ENRICHED_SCHEMA, STAGED_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -166,14 +167,41 @@ def split_quarantine(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
     return tagged.where(~bad).select(*ENRICHED_COLUMNS), tagged.where(bad)
 
 
-def write_quarantine_split(enriched: DataFrame, passed_path: str, quarantine_path: str) -> None:
+# Folders of the split table: rows passed on and rows held back.
+PASSED = "passed"
+QUARANTINED = "quarantined"
+
+SPLIT_SCHEMA = T.StructType(
+    [*ENRICHED_SCHEMA.fields, T.StructField("reasons", T.ArrayType(T.StringType())), T.StructField("status", T.StringType())]
+)
+
+
+def write_quarantine_split(enriched: DataFrame, root: str) -> None:
     """Write publishable rows and the quarantine (with reasons) as two tables.
 
-    The checks are evaluated once: the tagged rows are checkpointed to the
-    shared folder and both tables are written from that copy, so a row can
-    never be judged differently by the two writes.
+    One job evaluates the checks once per row and writes every row under
+    ``root/status=passed`` or ``root/status=quarantined``, so the admissions
+    are read a single time and a row can only land in one of the two tables.
+    Read them with :func:`read_passed` and :func:`read_quarantine`.
     """
-    tagged = with_reasons(enriched).checkpoint(eager=True)
+    tagged = with_reasons(enriched)
     bad = F.size("reasons") > 0
-    tagged.where(~bad).select(*ENRICHED_COLUMNS).write.mode("overwrite").parquet(passed_path)
-    tagged.where(bad).write.mode("overwrite").parquet(quarantine_path)
+    tagged.select(
+        *ENRICHED_COLUMNS,
+        F.when(bad, F.col("reasons")).alias("reasons"),
+        F.when(bad, F.lit(QUARANTINED)).otherwise(F.lit(PASSED)).alias("status"),
+    ).write.mode("overwrite").partitionBy("status").parquet(root)
+
+
+def _split_part(spark: SparkSession, root: str, status: str) -> DataFrame:
+    return spark.read.schema(SPLIT_SCHEMA).parquet(root).where(F.col("status") == F.lit(status))
+
+
+def read_passed(spark: SparkSession, root: str) -> DataFrame:
+    """The publishable rows of a split table (only that folder is read)."""
+    return _split_part(spark, root, PASSED).select(*ENRICHED_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantined rows of a split table with their reasons."""
+    return _split_part(spark, root, QUARANTINED).select(*ENRICHED_COLUMNS, "reasons")

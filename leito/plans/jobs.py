@@ -380,8 +380,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write passing rows and the quarantine as two tables; return the quarantine."""
     root = scratch_dir(spark, "quarantine")
-    Q.write_quarantine_split(_enriched(spark, data_dir), f"{root}/passed", f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+    Q.write_quarantine_split(_enriched(spark, data_dir), root)
+    return Q.read_quarantine(spark, root)
 
 
 def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:

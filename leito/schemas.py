@@ -47,6 +47,23 @@ STAGED_COLUMNS = [
 # Enriched admissions (int_internacoes): staging plus three derived columns.
 ENRICHED_COLUMNS = [*STAGED_COLUMNS, "cost_per_day", "length_category", "description"]
 
+ENRICHED_SCHEMA = T.StructType(
+    [
+        T.StructField("year", T.LongType()),
+        T.StructField("state", T.StringType()),
+        T.StructField("diag_princ", T.StringType()),
+        T.StructField("dias_perm", T.LongType()),
+        T.StructField("val_tot", T.DoubleType()),
+        T.StructField("morte", T.LongType()),
+        T.StructField("idade", T.LongType()),
+        T.StructField("sexo", T.StringType()),
+        T.StructField("munic_res", T.StringType()),
+        T.StructField("cost_per_day", T.DoubleType()),
+        T.StructField("length_category", T.StringType()),
+        T.StructField("description", T.StringType()),
+    ]
+)
+
 # Grain shared by the three marts.
 MART_KEYS = ["year", "state", "diag_princ", "description"]
 
