@@ -63,9 +63,19 @@ def source_key(file_name="file_name") -> Column:
     )
 
 
+KEY_SUFFIX = ".parquet"
+
+
 def key_stem(source_key_col="source_key") -> Column:
-    """The file name inside a source_key, without the '.parquet' suffix."""
-    return F.regexp_extract(col(source_key_col), r"([^/]*)\.parquet$", 1)
+    """The file name inside a source_key without its '.parquet' suffix; '' without one.
+
+    Plain string functions (last path element, then a fixed-length cut) keep
+    this cheap enough to evaluate on every landed row.
+    """
+    name = F.substring_index(col(source_key_col), "/", -1)
+    return F.when(
+        name.endswith(KEY_SUFFIX), F.left(name, F.length(name) - F.lit(len(KEY_SUFFIX)))
+    ).otherwise(F.when(name.isNotNull(), F.lit("")))
 
 
 def key_month(source_key_col="source_key") -> Column:
