@@ -65,3 +65,21 @@ def test_top_k_merges_per_task_winners_only(spark, sf_dir):
 def test_per_group_rankings_limit_each_task_before_the_window(spark, sf_dir):
     plan = plan_of(jobs.top_diagnoses_per_state_year(spark, sf_dir))
     assert "WindowGroupLimit" in plan
+
+
+# Jobs whose work includes decoding archive contents on the executors.
+DECODING_JOBS = {"convert_archives", "validate_archives", "incremental_ingest", "backfill_ingest",
+                 "incremental_ingest_stream", "refresh_models", "incremental_mart_refresh"}
+PYTHON_NODES = ("PythonUDF", "ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
+
+
+def test_only_archive_decoding_runs_python(spark, sf_dir):
+    names = [n for n in ("stage_admissions", "enrich_admissions", "mart_total_cost", "quality_report",
+                         "cost_per_day_percentiles", "repeated_aih_numbers", "missing_monthly_files",
+                         "top_diagnoses_per_state_year", "unparseable_measure_report", "source_manifest")
+             if n not in DECODING_JOBS]
+    for name in names:
+        plan = plan_of(getattr(jobs, name)(spark, sf_dir))
+        assert not any(node in plan for node in PYTHON_NODES), name
+    plan = plan_of(jobs.convert_archives(spark, sf_dir))
+    assert "MapInArrow" in plan
