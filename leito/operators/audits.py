@@ -158,3 +158,28 @@ def missing_monthly_files(raw: DataFrame) -> DataFrame:
         (F.col("m") % 12 + 1).cast("int").alias("month"),
     )
     return expected.join(months, ["state", "year", "month"], "left_anti")
+
+
+def state_month_completeness(raw: DataFrame) -> DataFrame:
+    """Per upper-cased state: first and last landed month, months landed, and gaps between them.
+
+    Each state is measured over its own span, so a state that began landing
+    late shows no gaps before its first month. The landed months are a small
+    distinct aggregate (at most states x months rows); the per-state figures
+    are one more aggregate over it.
+    """
+    idx = month_index(F.col("year"), F.col("month"))
+    g = landed_months(raw).groupBy("state").agg(
+        F.min(idx).alias("first"), F.max(idx).alias("last"), F.count(F.lit(1)).alias("landed_months")
+    )
+
+    def as_text(m: str):
+        return F.format_string("%04d-%02d", F.floor(F.col(m) / 12), F.col(m) % 12 + 1)
+
+    return g.select(
+        "state",
+        as_text("first").alias("first_month"),
+        as_text("last").alias("last_month"),
+        "landed_months",
+        (F.col("last") - F.col("first") + 1 - F.col("landed_months")).alias("missing_months"),
+    )

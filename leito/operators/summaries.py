@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from leito.functions.measures import age_band, parse_long, trimmed
+from leito.functions.measures import age_band, from_cents, parse_long, to_cents, trimmed
 from leito.operators.marts import avg_days, measure_aggregates, mean_of, mortality_pct, total_cost
 from leito.sources.chapters import ChapterLookup
 
@@ -160,6 +160,51 @@ def icu_usage_by_diagnosis(raw: DataFrame) -> DataFrame:
     )
 
 
+def icu_flag(uti_mes_to: str = "UTI_MES_TO") -> Column:
+    """True when the intensive-care day count parses to a positive number, else false."""
+    return F.coalesce(parse_long(uti_mes_to) > 0, F.lit(False))
+
+
+def icu_mortality_by_chapter(typed: DataFrame, lookup: ChapterLookup) -> DataFrame:
+    """Mortality and mean stay with and without intensive care per (year, diagnosis chapter).
+
+    An admission counts as intensive care when its ICU day count is a positive
+    number; a zero, missing or unreadable count counts as without. Codes in no
+    chapter range form the null chapter. One partially aggregated shuffle.
+    """
+    m = lookup.match("DIAG_PRINC")
+    rows = typed.select(
+        "year", m.getField("chapter").alias("chapter"), m.getField("description").alias("description"),
+        icu_flag().alias("icu"), "dias_perm", "val_tot", "morte",
+    )
+    return summarize(
+        rows, ["year", "chapter", "description", "icu"], measures=["cases", "deaths", "mortality_pct", "avg_days"]
+    )
+
+
+def complexity_cost_profile(typed: DataFrame, cost_scale: int = 2) -> DataFrame:
+    """Cases, mean stay, total cost and cost per patient-day per (year, state, complexity level).
+
+    Cost per patient-day is the cost of stays of at least one day with a known
+    cost, over the days of those same stays, summed as exact cents.
+    """
+    billed = (F.col("dias_perm") > 0) & F.col("val_tot").isNotNull()
+    rows = typed.select("year", upper_state(), F.col("COMPLEX").alias("complex"), "dias_perm", "val_tot", "morte")
+    s = summarize(
+        rows, ["year", "state", "complex"], measures=["cases", "deaths", "mortality_pct", "avg_days", "total_cost"],
+        extra={
+            "billed_days": F.sum(F.when(billed, F.col("dias_perm"))),
+            "billed_cents": F.sum(F.when(billed, to_cents("val_tot", cost_scale))),
+        },
+        cost_scale=cost_scale,
+    )
+    per_day = F.when(F.col("billed_days") > 0, from_cents("billed_cents", cost_scale) / F.col("billed_days"))
+    return s.select(
+        "year", "state", "complex", "cases", "deaths", "mortality_pct", "avg_days", "total_cost",
+        per_day.alias("cost_per_patient_day"),
+    )
+
+
 def out_of_area_care(raw: DataFrame) -> DataFrame:
     """Share of admissions treated outside the municipality of residence."""
     both = F.col("MUNIC_RES").isNotNull() & F.col("MUNIC_MOV").isNotNull()

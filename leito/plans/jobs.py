@@ -304,6 +304,14 @@ def icu_usage_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.icu_usage_by_diagnosis(_typed(spark, data_dir))
 
 
+def icu_mortality_by_chapter(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.icu_mortality_by_chapter(_typed(spark, data_dir), _lookup(spark, data_dir))
+
+
+def complexity_cost_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.complexity_cost_profile(_typed(spark, data_dir))
+
+
 def admission_character_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.admission_character_split(_typed(spark, data_dir))
 
@@ -424,6 +432,10 @@ def missing_monthly_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.missing_monthly_files(_raw(spark, data_dir))
 
 
+def state_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.state_month_completeness(_raw(spark, data_dir))
+
+
 def late_presented_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.late_presented_records(_raw(spark, data_dir))
 
