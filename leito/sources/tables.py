@@ -156,12 +156,18 @@ def write_marts(combined: DataFrame, root: str, partitions: str = "all") -> None
     ``partitions="all"`` replaces each table in full; ``"touched"`` replaces
     only the (year, state) partitions present in ``combined`` and leaves the
     files of every other partition as they are.
+
+    The marts are aggregates (at most one row per diagnosis code in each
+    year and state), so hashing them on the partition columns before the
+    write is a small shuffle that leaves one file per partition folder
+    instead of one per writing task.
     """
     mode = {"all": "static", "touched": "dynamic"}[partitions]
+    by_partition = combined.repartition(*PARTITION_COLUMNS)
     for name in MART_NAMES:
         cols = ["diag_princ", "description", *MART_VALUE_COLUMNS[name], *PARTITION_COLUMNS]
         (
-            combined.select(*cols)
+            by_partition.select(*cols)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", mode)
             .partitionBy(*PARTITION_COLUMNS)

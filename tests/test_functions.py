@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from leito.operators import marts as M
 from leito.operators import quality as Q
 from leito.operators import staging as S
 from leito.schemas import CHAPTER_SCHEMA, MART_KEYS
+from leito.sources import tables
 from leito.sources.chapters import ChapterLookup
 from tests.conftest import as_bag
 from tests.helpers import landed_rows, record
@@ -161,3 +164,24 @@ def test_chapter_lookup_refuses_a_table_beyond_its_size_bound(spark):
     assert ChapterLookup.from_dataframe(df).rows == CHAPTERS
     with pytest.raises(ValueError):
         ChapterLookup.from_dataframe(df, max_ranges=4)
+
+
+def test_stored_marts_hold_one_file_per_partition_folder(spark, scratch):
+    lookup = ChapterLookup(CHAPTERS)
+    spread = edge_table(spark).repartition(4, F.rand(seed=3))
+    stats = M.mart_stats(S.stage_admissions(spread), lookup)
+    # Keep the aggregate split over all shuffle partitions, as it is on a cluster.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tables.write_marts(M.combined_marts(stats), scratch)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    for name in tables.MART_NAMES:
+        folders = {}
+        for f in Path(tables.mart_path(scratch, name)).rglob("*.parquet"):
+            folders[f.parent.relative_to(scratch)] = folders.get(f.parent.relative_to(scratch), 0) + 1
+        assert sorted(str(k).split("/", 1)[1] for k in folders) == [
+            "year=2025/state=RJ", "year=2025/state=SP", "year=2026/state=SP"]
+        assert set(folders.values()) == {1}
+    back = tables.read_marts_combined(spark, scratch)
+    assert as_bag(back.collect()) == as_bag(M.combined_marts(stats).select(*back.columns).collect())
