@@ -205,6 +205,34 @@ def complexity_cost_profile(typed: DataFrame, cost_scale: int = 2) -> DataFrame:
     )
 
 
+def discharge_calendar_month(dt_saida: str = "DT_SAIDA") -> Column:
+    """Calendar month (1-12) of a trimmed eight-digit discharge date; null otherwise."""
+    m = F.substring(discharge_month(dt_saida), 5, 2).cast("int")
+    return F.when(m.between(1, 12), m)
+
+
+def chapter_seasonality(typed: DataFrame, lookup: ChapterLookup) -> DataFrame:
+    """Cases, deaths and mortality per (year, diagnosis chapter, discharge calendar month).
+
+    Each month's share of its chapter's cases in that year shows seasonal
+    peaks (respiratory admissions in winter, for example). Unreadable
+    discharge dates form the null month and codes in no range the null
+    chapter, so the shares of a chapter-year add up to one. The share is a
+    window over the aggregate, whose partitions hold at most 13 rows.
+    """
+    m = lookup.match("DIAG_PRINC")
+    rows = typed.select(
+        "year", m.getField("chapter").alias("chapter"), m.getField("description").alias("description"),
+        discharge_calendar_month().alias("month"), "dias_perm", "val_tot", "morte",
+    )
+    s = summarize(rows, ["year", "chapter", "description", "month"], measures=["cases", "deaths", "mortality_pct"])
+    total = F.sum("cases").over(Window.partitionBy("year", "chapter"))
+    return s.select(
+        "year", "chapter", "description", "month", "cases", "deaths", "mortality_pct",
+        (F.col("cases") / total).alias("share_of_chapter_year"),
+    )
+
+
 def out_of_area_care(raw: DataFrame) -> DataFrame:
     """Share of admissions treated outside the municipality of residence."""
     both = F.col("MUNIC_RES").isNotNull() & F.col("MUNIC_MOV").isNotNull()

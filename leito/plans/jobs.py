@@ -308,6 +308,10 @@ def icu_mortality_by_chapter(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.icu_mortality_by_chapter(_typed(spark, data_dir), _lookup(spark, data_dir))
 
 
+def chapter_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.chapter_seasonality(_typed(spark, data_dir), _lookup(spark, data_dir))
+
+
 def complexity_cost_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.complexity_cost_profile(_typed(spark, data_dir))
 

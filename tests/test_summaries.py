@@ -88,3 +88,27 @@ def test_month_completeness_counts_gaps_inside_each_state_span(spark):
         "MG": ("2024-12", "2025-02", 2, 1),
         "RJ": ("2025-07", "2025-07", 1, 0),
     }
+
+
+def test_chapter_seasonality_shares_sum_to_one_per_chapter_year(spark):
+    rows = [
+        (2025, "SP", "RDSP2501", dict(DIAG_PRINC="J189", DT_SAIDA="20250115", MORTE="1")),
+        (2025, "SP", "RDSP2501", dict(DIAG_PRINC="J180", DT_SAIDA=" 20250130 ", MORTE="0")),
+        (2025, "RJ", "RDRJ2507", dict(DIAG_PRINC="J189", DT_SAIDA="20250702", MORTE="0")),
+        (2025, "RJ", "RDRJ2507", dict(DIAG_PRINC="J189", DT_SAIDA="20251302", MORTE="0")),
+        (2025, "RJ", "RDRJ2507", dict(DIAG_PRINC="J189", DT_SAIDA="2025-07-02", MORTE="1")),
+        (2025, "RJ", "RDRJ2507", dict(DIAG_PRINC="I64", DT_SAIDA=None, MORTE="1")),
+        (2025, "RJ", "RDRJ2507", dict(DIAG_PRINC="Z999", DT_SAIDA="20250703", MORTE="0")),
+        (2026, "RJ", "RDRJ2601", dict(DIAG_PRINC="J189", DT_SAIDA="20260101", MORTE="0")),
+    ]
+    typed = S.with_typed_measures(table(spark, rows))
+    got = {(r.year, r.chapter, r.month): (r.cases, r.deaths, r.mortality_pct, r.share_of_chapter_year)
+           for r in U.chapter_seasonality(typed, ChapterLookup(CHAPTERS)).collect()}
+    assert got == {
+        (2025, "X", 1): (2, 1, 50.0, 0.4),
+        (2025, "X", 7): (1, 0, 0.0, 0.2),
+        (2025, "X", None): (2, 1, 50.0, 0.4),
+        (2025, "IX", None): (1, 1, 100.0, 1.0),
+        (2025, None, 7): (1, 0, 0.0, 1.0),
+        (2026, "X", 1): (1, 0, 0.0, 1.0),
+    }
