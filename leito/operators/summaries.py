@@ -233,6 +233,49 @@ def chapter_seasonality(typed: DataFrame, lookup: ChapterLookup) -> DataFrame:
     )
 
 
+# Yearly admissions at which each hospital volume band starts, smallest first;
+# a hospital below the first start falls in the band that starts at 0.
+VOLUME_BAND_STARTS = (100, 500, 2000)
+
+
+def volume_band_bounds(cases: Column, starts: Sequence[int] = VOLUME_BAND_STARTS) -> tuple[Column, Column]:
+    """Smallest and largest yearly case count of the band holding ``cases`` (largest null for the top band)."""
+    low, high = F.lit(0), F.lit(starts[0] - 1)
+    for i, start in enumerate(starts):
+        top = F.lit(starts[i + 1] - 1) if i + 1 < len(starts) else F.lit(None).cast("int")
+        low, high = F.when(cases >= start, F.lit(start)).otherwise(low), F.when(cases >= start, top).otherwise(high)
+    return low, high
+
+
+def hospital_volume_outcome(typed: DataFrame, starts: Sequence[int] = VOLUME_BAND_STARTS) -> DataFrame:
+    """Hospitals, cases, deaths, mortality and mean stay per (year, hospital volume band).
+
+    Each hospital's yearly admissions place it in a band of fixed bounds, so
+    outcomes of small and large hospitals can be compared. Two partially
+    aggregated steps: per (year, hospital) sums, then per (year, band) sums
+    of those; a hospital holding a third of the rows still moves one partial
+    row per task. Rows without a hospital code keep their own null band with
+    no hospitals counted.
+    """
+    per_hospital = typed.select("year", F.col("CNES").alias("cnes"), "dias_perm", "val_tot", "morte").groupBy(
+        "year", "cnes"
+    ).agg(*measure_aggregates())
+    low, high = volume_band_bounds(F.col("cases"), starts)
+    known = F.col("cnes").isNotNull()
+    banded = per_hospital.select(
+        "year", F.when(known, low).alias("band_min_cases"), F.when(known, high).alias("band_max_cases"),
+        "cnes", "cases", "deaths", "days_sum", "days_n", "morte_sum", "morte_n",
+    )
+    g = banded.groupBy("year", "band_min_cases", "band_max_cases").agg(
+        F.count("cnes").alias("hospitals"),
+        *[F.sum(c).alias(c) for c in ("cases", "deaths", "days_sum", "days_n", "morte_sum", "morte_n")],
+    )
+    return g.select(
+        "year", "band_min_cases", "band_max_cases", "hospitals", "cases", "deaths",
+        mortality_pct().alias("mortality_pct"), avg_days().alias("avg_days"),
+    )
+
+
 def out_of_area_care(raw: DataFrame) -> DataFrame:
     """Share of admissions treated outside the municipality of residence."""
     both = F.col("MUNIC_RES").isNotNull() & F.col("MUNIC_MOV").isNotNull()

@@ -312,6 +312,10 @@ def chapter_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.chapter_seasonality(_typed(spark, data_dir), _lookup(spark, data_dir))
 
 
+def hospital_volume_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.hospital_volume_outcome(_typed(spark, data_dir))
+
+
 def complexity_cost_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.complexity_cost_profile(_typed(spark, data_dir))
 

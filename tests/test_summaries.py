@@ -112,3 +112,29 @@ def test_chapter_seasonality_shares_sum_to_one_per_chapter_year(spark):
         (2025, None, 7): (1, 0, 0.0, 1.0),
         (2026, "X", 1): (1, 0, 0.0, 1.0),
     }
+
+
+def test_hospital_volume_bands_place_each_hospital_by_its_yearly_cases(spark):
+    # Bands 0-1, 2-2 and 3 and more; hospital H3 has 3 cases in 2025 but 1 in 2026.
+    rows = [
+        (2025, "SP", "RDSP2501", dict(CNES="H1", MORTE="1", DIAS_PERM="2")),
+        (2025, "SP", "RDSP2501", dict(CNES="H2", MORTE="0", DIAS_PERM="4")),
+        (2025, "SP", "RDSP2501", dict(CNES="H2", MORTE=None, DIAS_PERM=None)),
+        (2025, "SP", "RDSP2501", dict(CNES="H3", MORTE="0", DIAS_PERM="1")),
+        (2025, "RJ", "RDRJ2501", dict(CNES="H3", MORTE="1", DIAS_PERM="3")),
+        (2025, "RJ", "RDRJ2501", dict(CNES="H3", MORTE=None, DIAS_PERM=" 5 ")),
+        (2025, "RJ", "RDRJ2501", dict(CNES="H4", MORTE="0", DIAS_PERM="6")),
+        (2025, "RJ", "RDRJ2501", dict(CNES=None, MORTE="1", DIAS_PERM="7")),
+        (2025, "RJ", "RDRJ2501", dict(CNES=None, MORTE="0", DIAS_PERM="9")),
+        (2026, "RJ", "RDRJ2601", dict(CNES="H3", MORTE="0", DIAS_PERM="2")),
+    ]
+    typed = S.with_typed_measures(table(spark, rows))
+    got = {(r.year, r.band_min_cases, r.band_max_cases): (r.hospitals, r.cases, r.deaths, r.mortality_pct, r.avg_days)
+           for r in U.hospital_volume_outcome(typed, starts=(2, 3)).collect()}
+    assert got == {
+        (2025, 0, 1): (2, 2, 1, 50.0, 4.0),
+        (2025, 2, 2): (1, 2, 0, 0.0, 4.0),
+        (2025, 3, None): (1, 3, 1, 50.0, 3.0),
+        (2025, None, None): (0, 2, 1, 50.0, 8.0),
+        (2026, 0, 1): (1, 1, 0, 0.0, 2.0),
+    }
