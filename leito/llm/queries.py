@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leito.llm import bpe, fingerprints, packing, quality_rules, simhash, toxicity, warc
+from leito.llm import bloom_lm, bpe, fingerprints, ordinal_quality, packing, quality_rules, secret_scan, simhash, toxicity, warc
+from leito.llm.common import id_remainder
 from leito.llm.tokenizer import read_definition
 from leito.session import scratch_dir
 from leito.sources.catalog import read_table
@@ -36,6 +37,14 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """log10 probability of every document; about a seventh of them is held out of training."""
+    held_out = (id_remainder(F.col("doc_id"), 7) == 2).alias("held_out")
+    documents = read_table(spark, data_dir, "documents").select("doc_id", held_out, "text")
+    model, counted = bloom_lm.train(documents.where("not held_out"))
+    return bloom_lm.score_texts(documents, model, counted)
+
+
 def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text they decode to."""
     definition = tokenizer_definition()
@@ -48,6 +57,14 @@ def encode_and_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def grade_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected grade of every document: 0 for junk, 1 for usable but toxic text, 2 for clean text."""
+    documents = read_table(spark, data_dir, "documents")
+    grade = F.col("quality") * (2 - F.col("toxic"))
+    ratings = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    return ordinal_quality.grade_documents(documents, ordinal_quality.train(documents, ratings, top=2))
+
+
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics and quality verdict of every document."""
     documents = read_table(spark, data_dir, "documents")
@@ -55,6 +72,26 @@ def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judge_quality(documents, trees)
 
 
+def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of what the patterns find, and all spans."""
+    documents = read_table(spark, data_dir, "documents")
+    found = secret_scan.scan_secrets(documents, secret_scan.train(documents))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+    by_pattern = F.filter("spans", lambda s: s["kind"] != "learned")
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in secret_scan.KINDS),
+        F.sha2(listed(by_pattern).cast("binary"), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document's pieces in training sequences of 2,048 tokens."""
     return packing.pack(packing.token_pieces(read_table(spark, data_dir, "documents"), tokenizer_definition()))
