@@ -65,7 +65,7 @@ def count_grams(documents: DataFrame, pairs: bool) -> DataFrame:
         values, counts = np.unique(keys, return_counts=True)
         return {"key": values.view(np.int64), "n": counts}
 
-    return map_rows(documents.select("text"), count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return map_rows(documents.select("text"), count, "key long, n long", rows_at_once=2_000).groupBy("key").agg(F.sum("n").alias("n"))
 
 
 @dataclass(frozen=True)
@@ -81,21 +81,21 @@ class CountFilter:
         levels = np.zeros(len(keys), np.int64)
         alive = np.arange(len(keys))
         for level in range(1, len(self.means)):
-            for probe in range(PROBES):
-                at = _position(keys[alive], level, probe, self.segment_bits)
-                alive = alive[(self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
+            mixed, step, base = _hashes(keys[alive], level, self.segment_bits)
+            for _ in range(PROBES):
+                at = base + (mixed % np.uint64(self.segment_bits)).astype(np.int64)
+                hit = (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+                alive, mixed, step, base = alive[hit], mixed[hit] + step[hit], step[hit], base[hit]
             if not len(alive):
                 break
             levels[alive] = level
         return self.means[levels]
 
 
-def _position(keys: np.ndarray, level: int, probe: int, segment_bits: int) -> np.ndarray:
-    """Bit of one probe for an entry, inside the segment that the n-gram's key chooses."""
+def _hashes(keys: np.ndarray, level: int, segment_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First hash of each entry, the step to the next one, and where its n-gram's segment begins."""
     mixed = _mixed(keys + np.uint64(level * int(_PRIME) % (1 << 64)))
-    mixed += np.uint64(probe) * ((mixed >> np.uint64(32)) | np.uint64(1))
-    within = (mixed % np.uint64(segment_bits)).astype(np.int64)
-    return (keys % np.uint64(SEGMENTS)).astype(np.int64) * segment_bits + within
+    return mixed, (mixed >> np.uint64(32)) | np.uint64(1), (keys % np.uint64(SEGMENTS)).astype(np.int64) * segment_bits
 
 
 def build_filter(counts: DataFrame, total: int, max_entries: int = MAX_ENTRIES) -> tuple[CountFilter, int, int]:
@@ -121,9 +121,9 @@ def build_filter(counts: DataFrame, total: int, max_entries: int = MAX_ENTRIES)
         for keys, levels in zip(columns["keys"], columns["levels"]):
             keys, levels, on = np.array(keys, np.int64).view(np.uint64), np.array(levels), np.zeros(segment_bits, np.uint8)
             for number in range(1, levels.max() + 1):
-                entered = keys[levels >= number]
+                mixed, step, _ = _hashes(keys[levels >= number], number, segment_bits)
                 for probe in range(PROBES):
-                    on[_position(entered, number, probe, segment_bits) % segment_bits] = 1
+                    on[(mixed + np.uint64(probe) * step) % np.uint64(segment_bits)] = 1
             filled.append(np.packbits(on, bitorder="little").tobytes())
         return {"segment": columns["segment"], "bits": filled}
 
@@ -132,7 +132,7 @@ def build_filter(counts: DataFrame, total: int, max_entries: int = MAX_ENTRIES)
         F.collect_list("key").alias("keys"), F.collect_list("level").alias("levels")
     )
     bits = np.zeros((SEGMENTS, segment_bits // 8), np.uint8)
-    for row in map_rows(segments, fill, "segment long, bits binary").toLocalIterator():
+    for row in map_rows(segments, fill, "segment long, bits binary", rows_at_once=4).toLocalIterator():
         bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
     return CountFilter(bits.ravel(), segment_bits, means), sum(r["k"] for r in by_level.values()), sum(
         r["n"] for r in by_level.values()
@@ -151,9 +151,11 @@ class LanguageModel:
     common_keys: np.ndarray
     common_counts: np.ndarray
 
-    def log_probabilities(self, keys: np.ndarray) -> np.ndarray:
-        """log10 probability of each token given the one before it; texts follow each other."""
-        distinct, place = np.unique(keys, return_inverse=True)
+    def log_probabilities(self, keys: np.ndarray, distinct: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """log10 probability of each token given the one before it; texts follow each other.
+
+        ``distinct`` has the different keys and ``place`` each token's position there.
+        """
         counts = self.words.counts(distinct)[place]
         alone = np.where(counts > 0, (counts + 1) / (self.tokens + self.types + 1), self.rare_word)
         before = np.concatenate([self.words.counts(np.array([_END])), counts[:-1]])
@@ -206,7 +208,8 @@ def score_texts(documents: DataFrame, model: LanguageModel, counted: DataFrame)
         sizes = np.array([len(keys) for keys in texts])
         starts = np.cumsum(sizes) - sizes
         keys = np.concatenate(texts)
-        counts = known.exact_counts(keys.view(np.int64))
+        distinct, place = np.unique(keys, return_inverse=True)
+        counts = known.exact_counts(distinct.view(np.int64))[place]
         common = counts > 0
         base = np.where(common, np.log10((counts + 1) / total), 0)
         rare = keys.view(np.int64)[~common]
@@ -215,7 +218,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, counted: DataFrame)
             "n_tokens": sizes,
             "n_known": n_common,
             "base_score": np.add.reduceat(base, starts),
-            "score": np.add.reduceat(known.log_probabilities(keys), starts),
+            "score": np.add.reduceat(known.log_probabilities(keys, distinct, place), starts),
             "rare": np.split(rare, np.cumsum(sizes - n_common)[:-1]),
         }
 

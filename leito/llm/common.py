@@ -25,8 +25,8 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_rows(df: DataFrame, function: Callable[[dict], dict], schema: str) -> DataFrame:
-    """Apply a function of column lists to each Arrow batch of ``df``.
+def map_rows(df: DataFrame, function: Callable[[dict], dict], schema: str, rows_at_once: int = 500) -> DataFrame:
+    """Apply a function of column lists to ``df``, a limited number of rows at a time.
 
     ``function`` gets ``{column: list}`` and returns ``{column: list or array}``
     for the columns of ``schema`` (DDL); the number of rows may change.
@@ -36,8 +36,9 @@ def map_rows(df: DataFrame, function: Callable[[dict], dict], schema: str) -> Da
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            made = function(batch.to_pydict())
-            yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in arrow], schema=arrow)
+            for start in range(0, batch.num_rows, rows_at_once):
+                made = function(batch.slice(start, rows_at_once).to_pydict())
+                yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(batches, target)
 

@@ -15,18 +15,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leito.llm.common import labelled_sample, map_rows
-from leito.llm.subwords import WITH_SYMBOLS, bag, batch_of, subword_buckets
+from leito.llm.subwords import WITH_SYMBOLS, bags_of_common, batch_of, subword_buckets
 
 BITS = 20
 LENGTHS = range(3, 6)
 #: Bounds of the rated sample that the model is fitted on.
 SAMPLE_ROWS = 10_000
-SAMPLE_BYTES = 40 << 20
+SAMPLE_BYTES = 24 << 20
 #: A text is selected when it reaches SELECT_GRADE with at least this probability.
 SELECT_GRADE = 1
 SELECT_PROBABILITY = 0.5
 
 
+def _buckets(text: str) -> np.ndarray:
+    return subword_buckets(text, BITS, LENGTHS, WITH_SYMBOLS)
+
+
 @dataclass(frozen=True)
 class GradeModel:
     """Weights per bucket and the ordered thresholds between the grades 0 to ``len(thresholds)``."""
@@ -36,7 +40,7 @@ class GradeModel:
 
     def tail(self, text: str | None) -> np.ndarray:
         """Probability of reaching grade 1, 2 and so on; null counts as an empty text."""
-        found = subword_buckets(text or "", BITS, LENGTHS, WITH_SYMBOLS)
+        found = _buckets(text or "")
         position = float(self.weights[found].mean()) if len(found) else 0.0
         return 1 / (1 + np.exp(-np.clip(position - self.thresholds, -40, 40)))
 
@@ -54,8 +58,8 @@ def fit(texts: list[str], grades: list[float], top: int, epochs: int = 8, rate:
     if len(np.unique(y)) < 2:
         return GradeModel(np.zeros(1 << BITS, np.float32), thresholds)
     random = np.random.default_rng(11)
-    bags = [bag(subword_buckets(text, BITS, LENGTHS, WITH_SYMBOLS)) for text in texts]
-    weights, seen = np.zeros(1 << BITS, np.float32), np.full(1 << BITS, 1e-4, np.float32)
+    common, bags = bags_of_common(_buckets, texts, BITS, min_share=0.001)
+    weights, seen = np.zeros(len(common), np.float32), np.full(len(common), 1e-4, np.float32)
     first, steps = thresholds[:1].copy(), np.log(np.maximum(np.diff(thresholds), 1e-3))
     moved = np.full(top, 1e-2)
     for _ in range(epochs):
@@ -65,7 +69,7 @@ def fit(texts: list[str], grades: list[float], top: int, epochs: int = 8, rate:
             buckets, shares, owner = batch_of([bags[i] for i in rows])
             position = np.bincount(owner, weights[buckets] * shares, len(rows))
             slope, threshold_slope = _slopes(position, thresholds, y[rows])
-            change = np.bincount(buckets, slope[owner] * shares, 1 << BITS).astype(np.float32)
+            change = np.bincount(buckets, slope[owner] * shares, len(common)).astype(np.float32)
             seen += change**2
             weights += rate * change / np.sqrt(seen)
             later = np.cumsum(threshold_slope[::-1])[::-1]
@@ -74,7 +78,9 @@ def fit(texts: list[str], grades: list[float], top: int, epochs: int = 8, rate:
             inner *= 0.2 / np.sqrt(moved)
             first, steps = first + inner[:1], steps + inner[1:]
             thresholds = np.cumsum(np.concatenate([first, np.exp(steps)]))
-    return GradeModel(weights, thresholds)
+    by_bucket = np.zeros(1 << BITS, np.float32)
+    by_bucket[common] = weights
+    return GradeModel(by_bucket, thresholds)
 
 
 def _slopes(position: np.ndarray, thresholds: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 _SPACE = 32
@@ -36,14 +38,32 @@ def subword_buckets(text: str, bits: int, lengths: range, table: bytes) -> np.nd
     return np.concatenate(found) if found else np.zeros(0, np.uint32)
 
 
-def bag(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct buckets and the share of all n-grams that each one holds."""
-    values, counts = np.unique(buckets, return_counts=True)
-    return values, (counts / max(1, len(buckets))).astype(np.float32)
+Bag = tuple[np.ndarray, np.ndarray]
+
+
+def bags_of_common(buckets_of: Callable[[str], np.ndarray], texts: list[str], bits: int, min_share: float) -> tuple[np.ndarray, list[Bag]]:
+    """Texts as bags of the n-grams that at least two texts and ``min_share`` of them hold.
+
+    Gives the common buckets in ascending order and, for each text, positions in
+    that list with the share of all the text's n-grams that each one holds.
+    """
+    spread = np.zeros(1 << bits, np.int32)
+    for text in texts:
+        spread[np.unique(buckets_of(text))] += 1
+    common = np.flatnonzero(spread >= max(2, min_share * len(texts)))
+    place = np.full(1 << bits, -1, np.int32)
+    place[common] = np.arange(len(common))
+    bags = []
+    for text in texts:
+        found = buckets_of(text)
+        values, counts = np.unique(place[found], return_counts=True)
+        kept = values >= 0
+        bags.append((values[kept], (counts[kept] / max(1, len(found))).astype(np.float32)))
+    return common, bags
 
 
-def batch_of(bags: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Several bags as one list of entries: bucket, share and the bag's position."""
+def batch_of(bags: list[Bag]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Several bags as one list of entries: position, share and the bag it is from."""
     sizes = [len(values) for values, _ in bags]
     return (
         np.concatenate([values for values, _ in bags]),

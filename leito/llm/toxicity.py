@@ -17,16 +17,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leito.llm.common import id_remainder, labelled_sample, map_rows
-from leito.llm.subwords import WORDS_ONLY, bag, batch_of, subword_buckets
+from leito.llm.subwords import WORDS_ONLY, bags_of_common, batch_of, subword_buckets
 
 BITS = 21
-LENGTHS = range(3, 7)
+LENGTHS = range(3, 6)
 #: Bounds of the labelled sample that the model is fitted on.
 SAMPLE_ROWS = 10_000
-SAMPLE_BYTES = 40 << 20
+SAMPLE_BYTES = 24 << 20
 THRESHOLD = 0.3
 
 
+def _buckets(text: str) -> np.ndarray:
+    return subword_buckets(text.lower(), BITS, LENGTHS, WORDS_ONLY)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Log-odds per n-gram bucket and the log-odds of a text without any n-gram."""
@@ -36,7 +40,7 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         """Probability that ``text`` is toxic; null counts as empty."""
-        found = subword_buckets((text or "").lower(), BITS, LENGTHS, WORDS_ONLY)
+        found = _buckets(text or "")
         mean = float(self.bucket_scores[found].mean()) if len(found) else 0.0
         return float(1 / (1 + np.exp(-np.clip(mean + self.bias, -40, 40))))
 
@@ -46,9 +50,9 @@ def fit(
     labels: list[float],
     epochs: int = 8,
     width: int = 8,
-    rate: float = 0.3,
+    rate: float = 0.2,
     min_share: float = 0.002,
-    damping: float = 1e-4,
+    damping: float = 3e-4,
 ) -> ToxicityModel:
     """Train embeddings and softmax together with AdaGrad over mini-batches.
 
@@ -65,12 +69,7 @@ def fit(
     if len(set(labels)) < 2:
         return ToxicityModel(np.zeros(1 << BITS, np.float32), bias)
     random = np.random.default_rng(7)
-    bags = [bag(subword_buckets(text.lower(), BITS, LENGTHS, WORDS_ONLY)) for text in texts]
-    spread = np.bincount(np.concatenate([values for values, _ in bags]), minlength=1 << BITS)
-    common = np.flatnonzero(spread >= max(2, min_share * len(bags)))
-    place = np.full(1 << BITS, -1, np.int32)
-    place[common] = np.arange(len(common))
-    bags = [(place[values[place[values] >= 0]], shares[place[values] >= 0]) for values, shares in bags]
+    common, bags = bags_of_common(_buckets, texts, BITS, min_share)
     embeddings = random.normal(0, 0.1, (len(common), width)).astype(np.float32)
     softmax = random.normal(0, 0.3, (width, 2)).astype(np.float32)
     offsets = np.array([0.0, bias])
