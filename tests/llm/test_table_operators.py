@@ -251,8 +251,9 @@ def test_filter_finds_every_count_it_holds(spark):
 def test_pipeline_stages_keep_the_columns_and_clean_documents(spark, tmp_path):
     chooser = random.Random(7)
     words = ["".join(chooser.choice("aeiourstlnm") for _ in range(5)) for _ in range(500)]
-    texts = [" ".join(chooser.choice(words) for _ in range(60)) for _ in range(40)]
-    rows = [(i, text, "en", "s", len(text or "")) for i, text in enumerate([*texts, texts[3], texts[4] + " password=abc123abc123", None, "short"])]
+    texts = [" ".join(chooser.choice(words) for _ in range(60)) for _ in range(41)]
+    texts = [*texts[:40], texts[3], texts[40] + " password=abc123abc123", None, "short"]
+    rows = [(i, text, "en", "s", len(text or "")) for i, text in enumerate(texts)]
     folder = str(tmp_path)
     documents = spark.createDataFrame(rows, DOCUMENTS)
     documents.write.parquet(f"{folder}/documents.parquet")
