@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from leito.llm.common import store
+
 #: Bytes after which a writer closes an archive; a larger record has one of its own.
 ARCHIVE_BYTES = 16 << 20
 WARC_DATE = "2024-01-01T00:00:00Z"
@@ -74,13 +76,14 @@ def write_archives(
     """
     docs = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     hashed = docs.withColumn("digest", F.sha1(F.col("html").cast("binary")))
-    shared = (
+    repeated = (
         hashed.where(F.octet_length("html") >= min_bytes)
         .groupBy("digest")
         .agg(F.max("page_id").alias("response_id"), F.count(F.lit(1)).alias("pages"))
         .where("pages > 1")
-        .drop("pages")
     )
+    # Stored, so that Spark knows the table's size and doesn't shuffle the pages to join a small one.
+    shared = store(repeated.drop("pages"), "payloads")
     decided = hashed.join(shared, "digest", "left").select(
         "page_id", "url", "html", F.when(~F.col("response_id").eqNullSafe(F.col("page_id")), F.col("response_id")).alias("refers_to")
     )
