@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from leito.functions._util import col
 
 # Whole name: RD, two letters, four digits, .dbc; letter case ignored everywhere.
-MONTHLY_FILE_PATTERN = r"(?i)^RD[A-Z]{2}[0-9]{4}\.dbc$"
+MONTHLY_FILE_PATTERN = r"(?i)^RD[A-Z]{2}[0-9]{4}\.dbc\z"
 
 # Two-digit years up to this value are 20xx, later ones 19xx.
 YEAR_PIVOT = 68

@@ -6,6 +6,8 @@ generated code; none of them runs Python per row.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from leito.functions._util import col
 
 # Plain integer and plain decimal forms accepted by the strict conversions,
 # applied after surrounding spaces are removed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def trimmed(c) -> Column:
@@ -56,22 +58,20 @@ def strict_long(c, name: str) -> Column:
     Leading zeros are accepted ('004' is 4) and null stays null. The error is
     raised on the executors, so a bad value stops the query wherever it runs.
     """
-    raw = col(c)
-    value = parse_long(raw)
-    return F.when(
-        raw.isNotNull() & value.isNull(),
-        F.raise_error(F.concat(F.lit(f"{name} is not an integer: '"), raw, F.lit("'"))),
-    ).otherwise(value)
+    return _strict(c, INTEGER_PATTERN, "long", f"{name} is not an integer")
 
 
 def strict_double(c, name: str) -> Column:
     """Trimmed text as a double; text that is not a plain decimal fails the job."""
+    return _strict(c, DECIMAL_PATTERN, "double", f"{name} is not a decimal number")
+
+
+def _strict(c, pattern: str, kind: str, message: str) -> Column:
+    """The text converted if it matches, null for null, an error for all else; it is matched once."""
     raw = col(c)
-    value = parse_double(raw)
-    return F.when(
-        raw.isNotNull() & value.isNull(),
-        F.raise_error(F.concat(F.lit(f"{name} is not a decimal number: '"), raw, F.lit("'"))),
-    ).otherwise(value)
+    text = F.trim(raw)
+    error = F.raise_error(F.concat(F.lit(f"{message}: '"), raw, F.lit("'")))
+    return F.when(text.rlike(pattern), F.coalesce(text.try_cast(kind), error)).when(raw.isNotNull(), error)
 
 
 def round_half_away(x, digits: int = 2) -> Column:
@@ -116,8 +116,11 @@ def to_cents(value, scale: int = 2) -> Column:
 
 
 def from_cents(total, scale: int = 2) -> Column:
-    """Exact cent total back to the double nearest to its decimal value."""
-    return col(total).cast("double") / F.lit(float(10**scale))
+    """Exact cent total back to the double nearest to its decimal value.
+
+    The point is moved in decimal arithmetic, so only the last step rounds.
+    """
+    return (col(total).cast("decimal(20,0)") * F.lit(Decimal(1).scaleb(-scale))).cast("double")
 
 
 def age_band(idade="idade", width: int = 10) -> Column:
@@ -128,7 +131,7 @@ def age_band(idade="idade", width: int = 10) -> Column:
 def yyyymmdd_date(c) -> Column:
     """A trimmed ``YYYYMMDD`` text as a date; null when absent or not a real date."""
     t = trimmed(c)
-    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
+    return F.when(t.rlike(r"^[0-9]{8}\z"), F.try_to_date(t, "yyyyMMdd"))
 
 
 def month_index(year, month) -> Column:

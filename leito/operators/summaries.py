@@ -71,7 +71,7 @@ def chapter_summary(staged: DataFrame, lookup: ChapterLookup) -> DataFrame:
 def discharge_month(dt_saida: str = "DT_SAIDA") -> Column:
     """'YYYYMM' of a trimmed eight-digit discharge date; null otherwise."""
     t = trimmed(dt_saida)
-    return F.when(t.rlike(r"^[0-9]{8}$"), F.substring(t, 1, 6))
+    return F.when(t.rlike(r"^[0-9]{8}\z"), F.substring(t, 1, 6))
 
 
 def monthly_admissions_trend(typed: DataFrame) -> DataFrame:
@@ -379,7 +379,7 @@ def unmatched_diagnosis_codes(staged: DataFrame, lookup: ChapterLookup) -> DataF
 
 
 # One upper-case letter, two digits and an optional third digit.
-WELL_FORMED_CODE = r"^[A-Z][0-9]{2}[0-9]?$"
+WELL_FORMED_CODE = r"^[A-Z][0-9]{2}[0-9]?\z"
 
 
 def malformed_diagnosis_codes(raw: DataFrame) -> DataFrame:

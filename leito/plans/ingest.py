@@ -10,37 +10,15 @@ a rerun finds its key and skips it.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leito.functions.filenames import source_key
 from leito.schemas import ADMISSION_COLUMNS, ADMISSION_SCHEMA, PARTITION_COLUMNS
+from leito.session import scratch_dir
 from leito.sources import archives, landing, tables
 from leito.sources.archives import Decoder, decode_gzip_csv
 
-# Files per Arrow batch handed to the decoder: a batch holds whole file
-# contents, so it is kept small to bound a Python worker's memory.
-FILES_PER_BATCH = 8
-
-_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
-
-
-@contextmanager
-def small_arrow_batches(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH):
-    """Temporarily cap Arrow batches at ``files_per_batch`` rows."""
-    old = spark.conf.get(_BATCH_CONF, None)
-    spark.conf.set(_BATCH_CONF, str(files_per_batch))
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(_BATCH_CONF)
-        else:
-            spark.conf.set(_BATCH_CONF, old)
-
-
 def spread_files(files: DataFrame) -> DataFrame:
     """Spread file rows over tasks by path so that files decode in parallel.
 
@@ -51,11 +29,16 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files.repartition(F.col("path"))
 
 
-def pending_with_content(listing: DataFrame, landed: DataFrame, min_year: int) -> DataFrame:
-    """Eligible, not yet landed files with their content."""
-    eligible = landing.eligible_files(listing, min_year, keep_content=True)
-    keys = landing.landed_keys(landed, min_year)
-    return landing.pending_files(eligible, keys)
+def pending_names(listing: DataFrame, landed: DataFrame, min_year: int) -> DataFrame:
+    """Eligible, not yet landed files, found from names alone: path, source_key, year and state."""
+    eligible = landing.eligible_files(listing, min_year)
+    pending = landing.pending_files(eligible, landing.landed_keys(landed, min_year))
+    return pending.select("path", "source_key", "year", "state")
+
+
+def with_content(names: DataFrame, listing: DataFrame) -> DataFrame:
+    """The named files with their contents; no other file's content is read into the decoder."""
+    return listing.select("path", "content").join(names, "path")
 
 
 def convert_archives(
@@ -68,7 +51,7 @@ def convert_archives(
 
     Lazy: a file that does not decode fails the action that consumes it.
     """
-    pending = pending_with_content(listing, landed, min_year)
+    pending = with_content(pending_names(listing, landed, min_year), listing)
     return archives.decode_archives(spread_files(pending), decoder)
 
 
@@ -79,39 +62,43 @@ def land_pending(
     target_root: str,
     min_year: int = landing.DEFAULT_MIN_YEAR,
     decoder: Decoder = decode_gzip_csv,
-) -> list[str]:
+) -> DataFrame:
     """Append the records of every pending file to the table at ``target_root``.
 
     ``landed`` holds every row already landed (including ``target_root``'s own
     rows); a file whose source_key occurs there is skipped, so a rerun adds
-    nothing. Returns the source keys of the files landed by this run. A file
-    that does not decode fails the run before anything is committed.
+    nothing. Returns the files landed by this run (path, source_key, year and
+    state), a table stored before anything lands. A file that does not decode
+    fails the run before anything is committed.
     """
-    pending = pending_with_content(listing, landed, min_year)
-    # The pending names are small (one row per file) and fix what this run
-    # lands, so the rows it added can be read back by key afterwards.
-    keys = [r.source_key for r in pending.select("source_key").collect()]
-    if not keys:
-        return []
-    with small_arrow_batches(spark):
-        records = archives.decode_archives(spread_files(pending), decoder)
+    names = pending_names(listing, landed, min_year)
+    path = scratch_dir(spark, "pending")
+    names.write.parquet(path)
+    names = spark.read.schema(names.schema).parquet(path)
+    if not names.isEmpty():
+        records = archives.decode_archives(spread_files(with_content(names, listing)), decoder)
         tables.write_partitioned(records, target_root)
-    return keys
+    return names
 
 
-# Most file keys shipped to every task by a broadcast semi join; a longer key
-# list is joined with a shuffle instead.
+# Most file keys shipped to every task by a broadcast join; a longer key list is
+# joined with a shuffle instead.
 MAX_BROADCAST_KEYS = 100_000
 
 
-def rows_for_keys(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """Rows of the table at ``root`` whose source_key is in ``keys``."""
-    if not keys or not tables.table_exists(spark, root):
+def rows_for_keys(spark: SparkSession, root: str, names: DataFrame) -> DataFrame:
+    """Rows of the table at ``root`` that came from the files in ``names``.
+
+    Only the years and states of those files are read.
+    """
+    touched = tables.partitions_of(names)
+    if not touched or not tables.table_exists(spark, root):
         return spark.createDataFrame([], ADMISSION_SCHEMA)
-    wanted = spark.createDataFrame([(k,) for k in keys], "source_key string")
-    if len(keys) <= MAX_BROADCAST_KEYS:
+    wanted = names.select("source_key").distinct()
+    if wanted.count() <= MAX_BROADCAST_KEYS:
         wanted = F.broadcast(wanted)
-    return tables.scan_partitioned(spark, root).join(wanted, "source_key", "left_semi")
+    rows = tables.only_partitions(tables.scan_partitioned(spark, root), touched)
+    return rows.join(wanted, "source_key", "left_semi")
 
 
 def incremental_ingest(
@@ -128,8 +115,8 @@ def incremental_ingest(
     the partitioned table at ``target_root``, which receives the new files.
     """
     landed = tables.landed_table(spark, base, target_root)
-    keys = land_pending(spark, listing, landed, target_root, min_year, decoder)
-    return rows_for_keys(spark, target_root, keys).select(*ADMISSION_COLUMNS)
+    names = land_pending(spark, listing, landed, target_root, min_year, decoder)
+    return rows_for_keys(spark, target_root, names).select(*ADMISSION_COLUMNS)
 
 
 def validate_archives(listing: DataFrame, landed: DataFrame, decoder: Decoder = decode_gzip_csv) -> DataFrame:
@@ -158,10 +145,9 @@ def republished_decodes(
 
     Republished files are eligible files whose source_key is already landed.
     """
-    eligible = landing.eligible_files(listing, min_year, keep_content=True)
-    keys = landing.landed_keys(landed, min_year)
-    republished = eligible.join(keys, "source_key", "left_semi")
-    return archives.decode_archives_with_report(spread_files(republished), decoder)
+    eligible = landing.eligible_files(listing, min_year).select("path", "source_key", "year", "state")
+    republished = eligible.join(landing.landed_keys(landed, min_year), "source_key", "left_semi")
+    return archives.decode_archives_with_report(spread_files(with_content(republished, listing)), decoder)
 
 
 def reload_republished_files(
@@ -184,34 +170,34 @@ def reload_republished_files(
     quarantine report (path, source_key, decode_error).
     """
     table = tables.scan_partitioned(spark, table_root)
-    with small_arrow_batches(spark):
-        report = republished_decodes(listing, table, min_year, decoder)
-        report.write.mode("overwrite").parquet(f"{work_root}/decoded")
+    report = republished_decodes(listing, table, min_year, decoder)
+    report.write.mode("overwrite").parquet(f"{work_root}/decoded")
     decoded = spark.read.parquet(f"{work_root}/decoded")
     status = decoded.where(~F.col("is_record"))
     quarantine = status.where(F.col("decode_error").isNotNull()).select("path", "source_key", "decode_error")
     quarantine.write.mode("overwrite").parquet(f"{work_root}/quarantine")
 
     replaced = status.where(F.col("decode_error").isNull()).select("source_key", "year", "state")
-    touched = [(r.year, r.state) for r in replaced.select("year", "state").distinct().collect()]
+    touched = tables.partitions_of(replaced)
     if touched:
         new_rows = archives.records_only(decoded)
-        # Touched partitions and replaced file keys are one row per partition
-        # or file; broadcasting them keeps the table's rows from shuffling by
-        # file, where one large file would meet in a single task.
-        touched_df = table.sparkSession.createDataFrame(touched, "year bigint, state string")
-        old = table.join(F.broadcast(touched_df), PARTITION_COLUMNS, "left_semi")
+        # Replaced file keys are one row per file; broadcasting them keeps the
+        # table's rows from shuffling by file, where one large file would meet in
+        # a single task.
+        old = tables.only_partitions(table, touched)
         replaced_keys = replaced.select("source_key")
         if replaced_keys.count() <= MAX_BROADCAST_KEYS:
             replaced_keys = F.broadcast(replaced_keys)
         kept = old.join(replaced_keys, "source_key", "left_anti")
         staged = kept.select(*ADMISSION_COLUMNS).unionByName(new_rows.select(*ADMISSION_COLUMNS))
         staged.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(f"{work_root}/staged")
+        fresh = tables.scan_partitioned(spark, f"{work_root}/staged")
         (
-            tables.scan_partitioned(spark, f"{work_root}/staged")
-            .write.mode("overwrite")
+            fresh.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITION_COLUMNS)
             .parquet(table_root)
         )
+        for year, state in sorted(set(touched) - set(tables.partitions_of(fresh))):
+            tables.empty_partition(spark, table_root, year, state)
     return spark.read.parquet(f"{work_root}/quarantine")

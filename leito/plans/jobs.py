@@ -21,8 +21,8 @@ from leito.operators import staging as S
 from leito.operators import summaries as U
 from leito.plans import ingest as I
 from leito.plans import refresh as R
-from leito.schemas import ADMISSION_COLUMNS, ENRICHED_COLUMNS, MART_KEYS, STAGED_COLUMNS
-from leito.session import scratch_dir, shared_dir
+from leito.schemas import ADMISSION_COLUMNS, ENRICHED_COLUMNS, MANIFEST_COLUMNS, MART_KEYS, STAGED_COLUMNS
+from leito.session import scratch_dir, shared_dir, size_for_input
 from leito.sources import catalog, landing, tables
 from leito.sources.chapters import ChapterLookup
 from leito.sources.chapters import load_chapter_seed as _load_seed
@@ -39,6 +39,7 @@ def _lookup(spark: SparkSession, data_dir: str) -> ChapterLookup:
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    size_for_input(spark, catalog.table_path(data_dir, catalog.ADMISSIONS))
     return catalog.admissions(spark, data_dir)
 
 
@@ -158,7 +159,7 @@ def load_marts_cached(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the mortality ranking for several thresholds from one cached read of the marts."""
     root = scratch_dir(spark, "marts")
     R.materialize_marts(_raw(spark, data_dir), _lookup(spark, data_dir), root)
-    cache = tables.MartCache(spark, root)
+    cache = tables.MartCache.open(spark, root)
     mortality = cache.get("mart_mortality_rate")
     answers = [
         M.top_mortality_rate(mortality, t).select(F.lit(t).cast("int").alias("min_cases"), "*")
@@ -497,7 +498,7 @@ def count_eligible_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     eligible = landing.eligible_files(_listing(spark, data_dir), landing.DEFAULT_MIN_YEAR)
     keys = landing.landed_keys(_raw(spark, data_dir), landing.DEFAULT_MIN_YEAR)
-    return landing.pending_files(eligible, keys).select(*landing.MANIFEST_COLUMNS)
+    return landing.pending_files(eligible, keys).select(*MANIFEST_COLUMNS)
 
 
 def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -510,7 +511,6 @@ def validate_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of every pending monthly file, decoded on the executors."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(I.FILES_PER_BATCH))
     return I.convert_archives(_listing(spark, data_dir), _raw(spark, data_dir), landing.DEFAULT_MIN_YEAR)
 
 

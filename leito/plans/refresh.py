@@ -43,19 +43,23 @@ def refresh_touched_marts(
 ) -> None:
     """Recompute the marts of the given (year, state) partitions from all their rows.
 
-    Only those partitions are read from the landed table (partition pruning
-    through a semi join with the small touched list) and only their mart
+    Only those partitions are read from the landed table and only their mart
     folders are replaced; every other partition keeps its files.
     """
     if not touched:
         return
-    spark = landed.sparkSession
-    keys = spark.createDataFrame(touched, "year bigint, state string")
-    rows = landed.join(F.broadcast(keys), PARTITION_COLUMNS, "left_semi")
-    stats = build_stats(rows, lookup).checkpoint(eager=True)
+    stats = build_stats(tables.only_partitions(landed, touched), lookup).checkpoint(eager=True)
     tables.write_marts(M.combined_marts(stats), mart_root, partitions="touched")
 
 
+def outdated_partitions(landed: DataFrame, mart: DataFrame) -> list[tuple[int, str]]:
+    """Partitions whose landed rows aren't as many as the cases that the stored mart counts."""
+    rows = landed.groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("landed"))
+    cases = mart.groupBy(*PARTITION_COLUMNS).agg(F.sum("count_cases").alias("counted"))
+    both = rows.join(cases, PARTITION_COLUMNS, "left")
+    return tables.partitions_of(both.where(~F.col("landed").eqNullSafe(F.col("counted"))))
+
+
 def incremental_mart_refresh(
     spark: SparkSession,
     listing: DataFrame,
@@ -66,17 +70,17 @@ def incremental_mart_refresh(
     min_year: int = landing.DEFAULT_MIN_YEAR,
     decoder: Decoder = decode_gzip_csv,
 ) -> DataFrame:
-    """Land new files, then refresh only the mart partitions they touch.
+    """Land new files, then refresh only the mart partitions that are out of date.
 
-    Returns the combined marts read back; they equal a full rebuild over all
-    landed rows.
+    These are found by comparing row counts, so files that an interrupted run
+    landed without refreshing the marts are caught up with. Returns the combined
+    marts read back; they equal a full rebuild over all landed rows.
     """
     landed_before = tables.landed_table(spark, base, table_root)
-    keys = ingest.land_pending(spark, listing, landed_before, table_root, min_year, decoder)
-    new_rows = ingest.rows_for_keys(spark, table_root, keys)
-    touched = [(r.year, r.state) for r in new_rows.select("year", "state").distinct().collect()]
-    landed_after = tables.landed_table(spark, base, table_root)
-    refresh_touched_marts(landed_after, lookup, mart_root, touched)
+    ingest.land_pending(spark, listing, landed_before, table_root, min_year, decoder)
+    landed = tables.landed_table(spark, base, table_root)
+    outdated = outdated_partitions(landed, tables.read_mart(spark, mart_root, "mart_mortality_rate"))
+    refresh_touched_marts(landed, lookup, mart_root, outdated)
     return tables.read_marts_combined(spark, mart_root)
 
 

@@ -26,9 +26,12 @@ RECOMMENDED_CONF = {
 # Bytes of input one shuffle partition or one scan split should hold.
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 
+# What Spark uses when nobody has chosen a number of shuffle partitions.
+SPARK_DEFAULT_PARTITIONS = "200"
+
 
 def shuffle_partitions_for(
-    input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, minimum: int = 8, maximum: int = 100_000
+    input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES, minimum: int = 8
 ) -> int:
     """Initial shuffle partitions giving each about ``target_bytes`` of input.
 
@@ -36,7 +39,7 @@ def shuffle_partitions_for(
     aggregation, so the count is sized for the widest shuffle (the raw rows).
     """
     wanted = -(-max(int(input_bytes), 0) // target_bytes)
-    return max(minimum, min(maximum, wanted))
+    return max(minimum, wanted)
 
 
 def scale_conf(input_bytes: int, target_bytes: int = TARGET_PARTITION_BYTES) -> dict:
@@ -59,7 +62,9 @@ def path_bytes(spark: SparkSession, path: str) -> int:
 
 
 def size_for_input(spark: SparkSession, path: str) -> None:
-    """Apply :func:`scale_conf` for the table at ``path`` to the running session."""
+    """Apply :func:`scale_conf` for the table at ``path``, unless the session sets its own partitions."""
+    if spark.conf.get("spark.sql.shuffle.partitions") != SPARK_DEFAULT_PARTITIONS:
+        return
     for k, v in scale_conf(path_bytes(spark, path)).items():
         spark.conf.set(k, v)
 

@@ -65,7 +65,7 @@ def decode_gzip_csv(content: bytes) -> pa.Table:
         table = pacsv.read_csv(
             io.BytesIO(data),
             read_options=pacsv.ReadOptions(use_threads=False),
-            parse_options=pacsv.ParseOptions(delimiter=",", quote_char='"', double_quote=True),
+            parse_options=pacsv.ParseOptions(delimiter=",", quote_char='"', double_quote=True, newlines_in_values=True),
             convert_options=pacsv.ConvertOptions(
                 column_types=_STRING_TYPES,
                 null_values=[""],

@@ -13,10 +13,6 @@ from leito.functions.measures import diagnosis_prefix
 from leito.functions.ranges import KeyRange, check_disjoint, range_lookup
 from leito.schemas import CHAPTER_SCHEMA
 
-# Upper bound on the rows collected to build the lookup expression; a range
-# table beyond it is refused rather than shipped to every task.
-MAX_RANGES = 4096
-
 
 def read_chapter_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a chapter seed CSV with a header row; quoted fields may hold commas."""
@@ -33,16 +29,10 @@ class ChapterLookup:
         )
 
     @classmethod
-    def from_dataframe(cls, chapters: DataFrame, max_ranges: int = MAX_RANGES) -> ChapterLookup:
-        """Collect at most ``max_ranges`` rows; raise when the table is larger."""
-        collected = (
-            chapters.select("chapter", "range_start", "range_end", "description")
-            .limit(max_ranges + 1)
-            .collect()
-        )
-        if len(collected) > max_ranges:
-            raise ValueError(f"chapter table has more than {max_ranges} ranges")
-        return cls([tuple(r) for r in collected])
+    def from_dataframe(cls, chapters: DataFrame) -> ChapterLookup:
+        """Collect the ranges; being disjoint, they are at most as many as there are code prefixes."""
+        rows = chapters.select("chapter", "range_start", "range_end", "description").collect()
+        return cls([tuple(r) for r in rows])
 
     def match(self, diag_princ="diag_princ") -> Column:
         """Struct (chapter, description) of the range holding the code's prefix."""
@@ -55,10 +45,10 @@ class ChapterLookup:
         return self.match(diag_princ).getField("description")
 
 
-def load_chapter_seed(chapters: DataFrame, max_ranges: int = MAX_RANGES) -> DataFrame:
+def load_chapter_seed(chapters: DataFrame) -> DataFrame:
     """Return the chapter table unchanged after checking its ranges.
 
     Raises ``RangeTableError`` when a range is inverted or two ranges overlap.
     """
-    ChapterLookup.from_dataframe(chapters, max_ranges)
+    ChapterLookup.from_dataframe(chapters)
     return chapters.select("chapter", "range_start", "range_end", "description")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leito.functions.filenames import file_state, file_year, is_monthly_file, source_key
-from leito.schemas import MANIFEST_COLUMNS
 
 DEFAULT_MIN_YEAR = 2025
 
@@ -34,6 +33,7 @@ def stream_directory(spark: SparkSession, directory: str, max_files_per_trigger:
     """The landing directory as a stream of arriving files, of any age."""
     reader = (
         spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length long, content binary")
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", MAX_FILE_AGE)
     )
@@ -45,28 +45,25 @@ def stream_directory(spark: SparkSession, directory: str, max_files_per_trigger:
 def _normalize(files: DataFrame) -> DataFrame:
     return files.select(
         "path",
-        F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
+        F.regexp_extract("path", r"([^/]*)\z", 1).alias("file_name"),
         F.col("modificationTime").alias("modification_time"),
         "length",
         "content",
     )
 
 
-def manifest(listing: DataFrame, keep_content: bool = False) -> DataFrame:
+def manifest(listing: DataFrame) -> DataFrame:
     """Every listed file with its parsed state, year and target source_key.
 
     Names not of the monthly form get null state, year and source_key.
     """
-    cols = [
+    return listing.select(
         "path",
         "file_name",
         file_state("file_name").alias("state"),
         file_year("file_name").alias("year"),
         source_key("file_name").alias("source_key"),
-    ]
-    if keep_content:
-        cols.append("content")
-    return listing.select(*cols)
+    )
 
 
 def filter_file_names(listing: DataFrame) -> DataFrame:
@@ -79,8 +76,8 @@ def filter_min_year(entries: DataFrame, min_year: int = DEFAULT_MIN_YEAR) -> Dat
     return entries.where(F.col("year").isNotNull() & (F.col("year") >= F.lit(min_year)))
 
 
-def eligible_files(listing: DataFrame, min_year: int = DEFAULT_MIN_YEAR, keep_content: bool = False) -> DataFrame:
-    return filter_min_year(manifest(listing, keep_content), min_year)
+def eligible_files(listing: DataFrame, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
+    return filter_min_year(manifest(listing), min_year)
 
 
 def count_eligible_files(listing: DataFrame, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
@@ -106,15 +103,16 @@ def pending_files(eligible: DataFrame, landed: DataFrame) -> DataFrame:
 
 def landing_reconciliation(listing: DataFrame, landed: DataFrame, min_year: int = DEFAULT_MIN_YEAR) -> DataFrame:
     """Classify each listed file: bad_name, too_old, landed or pending."""
-    entries = manifest(listing).select(*MANIFEST_COLUMNS)
-    marked = entries.join(
-        landed.select("source_key").distinct().withColumn("_landed", F.lit(True)), "source_key", "left"
+    names = ("file_name", "modification_time")
+    entries = listing.select(
+        "path", *names, file_year("file_name").alias("year"), source_key("file_name").alias("source_key")
     )
+    keys = landed_keys(landed, min_year).withColumn("_landed", F.lit(True))
+    marked = entries.join(keys, "source_key", "left")
     status = (
         F.when(F.col("year").isNull(), F.lit("bad_name"))
         .when(F.col("year") < F.lit(min_year), F.lit("too_old"))
         .when(F.col("_landed"), F.lit("landed"))
         .otherwise(F.lit("pending"))
     )
-    times = listing.select("path", "modification_time")
-    return marked.join(times, "path").select("path", "file_name", "modification_time", status.alias("status"))
+    return marked.select("path", *names, status.alias("status"))

@@ -125,6 +125,29 @@ def filter_partitions(df: DataFrame, min_year: int | None = None, states: Sequen
     return df.select(*ADMISSION_COLUMNS)
 
 
+def partitions_of(rows: DataFrame) -> list[tuple[int, str]]:
+    """The distinct (year, state) of ``rows``: one entry per partition folder."""
+    return [(r["year"], r["state"]) for r in rows.select(*PARTITION_COLUMNS).distinct().collect()]
+
+
+def only_partitions(table: DataFrame, wanted: Sequence[tuple[int, str]]) -> DataFrame:
+    """Rows of the wanted partitions, by a filter on literals that keeps the others from being read."""
+    states: dict[int, list[str]] = {}
+    for year, state in wanted:
+        states.setdefault(year, []).append(state)
+    condition = F.lit(False)
+    for year in sorted(states):
+        condition = condition | ((F.col("year") == year) & F.col("state").isin(*sorted(states[year])))
+    return table.where(condition)
+
+
+def empty_partition(spark: SparkSession, root: str, year: int, state: str) -> None:
+    """Replace one partition's files by an empty one, for a partition that has lost all its rows."""
+    fields = [f for f in ADMISSION_SCHEMA if f.name not in PARTITION_COLUMNS]
+    empty = spark.createDataFrame([], T.StructType(fields))
+    empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/year={year}/state={state}")
+
+
 def landed_table(spark: SparkSession, base: DataFrame | None, root: str | None) -> DataFrame:
     """Everything landed so far: an optional base table plus the table at ``root``.
 
@@ -173,6 +196,7 @@ def write_marts(combined: DataFrame, root: str, partitions: str = "all") -> None
             .partitionBy(*PARTITION_COLUMNS)
             .parquet(mart_path(root, name))
         )
+    MartCache.forget(root)
 
 
 def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -198,9 +222,26 @@ class MartCache:
     """The stored marts read once and kept in executor memory between requests.
 
     Dashboard requests (rankings for several thresholds) reuse the cached
-    copies; :meth:`refresh` drops them so the next request rereads the tables.
+    copies. Writing the marts drops them, so that the next request reads the new
+    tables. :meth:`open` keeps one cache in all: opening another mart folder
+    drops the copies of the one before.
     """
 
+    _open: dict[str, MartCache] = {}
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> MartCache:
+        """The cache of the marts at ``root``, the same one for every request."""
+        for other in [r for r in cls._open if r != root]:
+            cls._open.pop(other).refresh()
+        return cls._open.setdefault(root, cls(spark, root))
+
+    @classmethod
+    def forget(cls, root: str) -> None:
+        """Drop the copies of the marts at ``root`` after they were rewritten."""
+        if root in cls._open:
+            cls._open[root].refresh()
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root

@@ -27,7 +27,7 @@ def land_batch(
     target_root: str,
     min_year: int = landing.DEFAULT_MIN_YEAR,
     decoder: Decoder = decode_gzip_csv,
-) -> list[str]:
+) -> DataFrame:
     """Land the pending files of one micro-batch against the current table."""
     spark = batch.sparkSession
     landed = tables.landed_table(spark, base, target_root)

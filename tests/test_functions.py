@@ -159,11 +159,9 @@ def test_aggregating_before_the_lookup_equals_grouping_enriched_rows(spark):
     assert counts == enriched.count() == len(EDGE_ROWS)
 
 
-def test_chapter_lookup_refuses_a_table_beyond_its_size_bound(spark):
+def test_chapter_lookup_collects_the_whole_table(spark):
     df = spark.createDataFrame(CHAPTERS, CHAPTER_SCHEMA)
     assert ChapterLookup.from_dataframe(df).rows == CHAPTERS
-    with pytest.raises(ValueError):
-        ChapterLookup.from_dataframe(df, max_ranges=4)
 
 
 def test_stored_marts_hold_one_file_per_partition_folder(spark, scratch):

@@ -9,7 +9,7 @@ def test_shuffle_partitions_follow_input_size():
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(10 * TARGET_PARTITION_BYTES) == 10
     assert shuffle_partitions_for(10 * TARGET_PARTITION_BYTES + 1) == 11
-    assert shuffle_partitions_for(100 * 1024**4) == 100_000
+    assert shuffle_partitions_for(100 * 1024**4) == 100 * 4096
 
 
 def test_scale_conf_sizes_scans_and_shuffles_alike():
