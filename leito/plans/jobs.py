@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from leito import functions as FN
 from leito.operators import audits as A
 from leito.operators import distribution as D
+from leito.operators import hospital_care as H
 from leito.operators import marts as M
 from leito.operators import quality as Q
 from leito.operators import staging as S
@@ -345,6 +346,34 @@ def diagnosis_totals_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.diagnosis_totals_all_years(_staged(spark, data_dir), _lookup(spark, data_dir))
 
 
+# Stays and hospitals
+
+
+def whole_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of each split stay joined into one row."""
+    return H.whole_stays(_raw(spark, data_dir))
+
+
+def patient_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the residents of each municipality are treated."""
+    return H.patient_flows(_typed(spark, data_dir))
+
+
+def hospital_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient-days and the fullest day of every hospital and month."""
+    return H.hospital_peak_occupancy(_raw(spark, data_dir))
+
+
+def hospital_standardized_mortality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hospital's deaths against those expected from its patients."""
+    return H.hospital_standardized_mortality(_typed(spark, data_dir), _lookup(spark, data_dir))
+
+
+def diagnosis_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a diagnosis takes an unusual share of all discharges."""
+    return H.diagnosis_surge_alerts(_raw(spark, data_dir))
+
+
 # Data quality
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from leito.operators import audits as A
+from leito.operators import hospital_care as H
 from leito.operators import staging as S
 from leito.operators import summaries as U
 from leito.sources.chapters import ChapterLookup
@@ -138,3 +139,47 @@ def test_hospital_volume_bands_place_each_hospital_by_its_yearly_cases(spark):
         (2025, None, None): (0, 2, 1, 50.0, 8.0),
         (2026, 0, 1): (1, 1, 0, 0.0, 2.0),
     }
+
+
+def test_occupancy_counts_beds_across_months_and_picks_the_earliest_fullest_day(spark):
+    def stay(cnes, first, until):
+        return (2025, "SP", "RDSP2501", dict(CNES=cnes, DT_INTER=first, DT_SAIDA=until))
+
+    raw = table(spark, [
+        stay("H1", "20250130", "20250202"),
+        stay("H1", " 20250131", "20250203 "),
+        stay("H1", "20250131", "20250131"),
+        stay("H1", "20250205", "20250204"),
+        stay("H1", "20250230", "20250301"),
+        stay("H1", None, "20250301"),
+        stay(None, "20250101", "20250105"),
+    ])
+    got = {(r.cnes, r.month): (r.patient_days, r.peak_patients, str(r.peak_day)) for r in H.hospital_peak_occupancy(raw).collect()}
+    assert got == {("H1", "202501"): (3, 2, "2025-01-31"), ("H1", "202502"): (3, 2, "2025-02-01")}
+
+
+def test_surge_compares_with_the_same_month_of_earlier_years(spark):
+    def month(code, day, cases):
+        return [(2025, "SP", "RDSP2501", dict(DIAG_PRINC=code, DT_SAIDA=day))] * cases
+
+    raw = table(spark, [
+        *month("A90", "20220110", 1), *month("J18", "20220111", 3),
+        *month("J18", "20230110", 4),
+        *month(" a901", "20240110", 3), *month("J189", "20240110", 1), *month("J1", "20240110", 5),
+        *month("A90", "20240210", 9),
+    ])
+    got = {(r.code, r.month): r for r in H.diagnosis_surge_alerts(raw, min_cases=2).collect()}
+    assert set(got) == {("A90", "202401"), ("J18", "202401")}
+    surge = got["A90", "202401"]
+    assert (surge.cases, surge.share, surge.expected, surge.alert) == (3, 0.75, 0.125, True)
+    assert surge.upper_limit == pytest.approx(0.125 + 1.96 * 0.125 * 2**0.5)
+    assert not got["J18", "202401"].alert
+
+
+def test_split_stays_are_joined_and_repeats_count_once(spark):
+    first = dict(N_AIH="7", IDENT="1", DT_INTER="20250101", DT_SAIDA="20250131", DIAS_PERM="30", VAL_TOT="10.10", MORTE="0")
+    more = dict(N_AIH="7", IDENT="5", DT_INTER="20250131", DT_SAIDA="x", DIAS_PERM="5", VAL_TOT=None, MORTE="1")
+    rows = [(2025, "SP", "RDSP2501", first), (2025, "SP", "RDSP2501", first), (2025, "SP", "RDSP2502", more)]
+    (stay,) = H.whole_stays(table(spark, [*rows, (2025, "SP", "RDSP2501", dict(N_AIH=None))])).collect()
+    assert (stay.records, stay.continuations, stay.days, stay.total_cost, stay.died) == (2, 1, 35, 10.1, True)
+    assert (str(stay.admitted), str(stay.discharged)) == ("2025-01-01", "2025-01-31")
