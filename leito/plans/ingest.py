@@ -17,7 +17,7 @@ from leito.functions.filenames import source_key
 from leito.schemas import ADMISSION_COLUMNS, ADMISSION_SCHEMA, PARTITION_COLUMNS
 from leito.session import scratch_dir
 from leito.sources import archives, landing, tables
-from leito.sources.archives import Decoder, decode_gzip_csv
+from leito.sources.archives import Decoder, read_gzip_csv
 
 def spread_files(files: DataFrame) -> DataFrame:
     """Spread file rows over tasks by path so that files decode in parallel.
@@ -45,7 +45,7 @@ def convert_archives(
     listing: DataFrame,
     landed: DataFrame,
     min_year: int = landing.DEFAULT_MIN_YEAR,
-    decoder: Decoder = decode_gzip_csv,
+    decoder: Decoder = read_gzip_csv,
 ) -> DataFrame:
     """Records of every pending file, tagged with its source_key, year and state.
 
@@ -61,7 +61,7 @@ def land_pending(
     landed: DataFrame,
     target_root: str,
     min_year: int = landing.DEFAULT_MIN_YEAR,
-    decoder: Decoder = decode_gzip_csv,
+    decoder: Decoder = read_gzip_csv,
 ) -> DataFrame:
     """Append the records of every pending file to the table at ``target_root``.
 
@@ -107,7 +107,7 @@ def incremental_ingest(
     base: DataFrame | None,
     target_root: str,
     min_year: int = landing.DEFAULT_MIN_YEAR,
-    decoder: Decoder = decode_gzip_csv,
+    decoder: Decoder = read_gzip_csv,
 ) -> DataFrame:
     """Land every new eligible file once and return the rows this run added.
 
@@ -119,7 +119,7 @@ def incremental_ingest(
     return rows_for_keys(spark, target_root, names).select(*ADMISSION_COLUMNS)
 
 
-def validate_archives(listing: DataFrame, landed: DataFrame, decoder: Decoder = decode_gzip_csv) -> DataFrame:
+def validate_archives(listing: DataFrame, landed: DataFrame, decoder: Decoder = read_gzip_csv) -> DataFrame:
     """Monthly-form files (any year) whose content does not decode.
 
     Columns: path, file_name, length and ``landed`` (its source_key is in the
@@ -139,7 +139,7 @@ def republished_decodes(
     listing: DataFrame,
     landed: DataFrame,
     min_year: int = landing.DEFAULT_MIN_YEAR,
-    decoder: Decoder = decode_gzip_csv,
+    decoder: Decoder = read_gzip_csv,
 ) -> DataFrame:
     """Decode report (status row per file plus its records) of republished files.
 
@@ -156,7 +156,7 @@ def reload_republished_files(
     listing: DataFrame,
     work_root: str,
     min_year: int = landing.DEFAULT_MIN_YEAR,
-    decoder: Decoder = decode_gzip_csv,
+    decoder: Decoder = read_gzip_csv,
 ) -> DataFrame:
     """Replace the rows of every republished, decodable file with its current content.
 

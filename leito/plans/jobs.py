@@ -27,6 +27,7 @@ from leito.session import scratch_dir, shared_dir, size_for_input
 from leito.sources import catalog, landing, tables
 from leito.sources.chapters import ChapterLookup
 from leito.sources.chapters import load_chapter_seed as _load_seed
+from leito.sources.native import read_native
 from leito.streaming import landing as SL
 from leito.streaming import marts as SM
 
@@ -183,6 +184,14 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dashboard_refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's three lists before and after new files land."""
+    return R.dashboard_refresh_changes(
+        spark, _listing(spark, data_dir), _raw(spark, data_dir), scratch_dir(spark, "admissions"),
+        _lookup(spark, data_dir), scratch_dir(spark, "marts"),
+    )
+
+
 # Column functions applied to whole tables
 
 
@@ -543,6 +552,13 @@ def convert_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.convert_archives(_listing(spark, data_dir), _raw(spark, data_dir), landing.DEFAULT_MIN_YEAR)
 
 
+def convert_real_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of every pending monthly file in the source's native format."""
+    return I.convert_archives(
+        catalog.native_listing(spark, data_dir), _raw(spark, data_dir), landing.DEFAULT_MIN_YEAR, read_native
+    )
+
+
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every pending file (year 2025 on) into a new table; return the rows added."""
     return I.incremental_ingest(

@@ -4,7 +4,8 @@
 staging and enrichment published as SQL views, the three marts replaced in
 full, and the fourteen data-quality checks evaluated over what was published.
 ``refresh_touched_marts`` is the incremental variant that recomputes only the
-(year, state) partitions that received new files.
+(year, state) partitions that received new files. ``initial_load`` starts from
+nothing but files, and ``dashboard_refresh_changes`` shows what a refresh changes.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from leito.operators import marts as M
 from leito.operators import quality as Q
 from leito.operators import staging as S
 from leito.plans import ingest
-from leito.schemas import PARTITION_COLUMNS, QUALITY_REPORT_SCHEMA
+from leito.schemas import MART_KEYS, PARTITION_COLUMNS, QUALITY_REPORT_SCHEMA
 from leito.sources import landing, tables
-from leito.sources.archives import Decoder, decode_gzip_csv
-from leito.sources.chapters import ChapterLookup
+from leito.sources.archives import Decoder, read_gzip_csv
+from leito.sources.chapters import ChapterLookup, read_chapter_csv
+from leito.sources.native import read_native
 
 
 def build_stats(landed: DataFrame, lookup: ChapterLookup) -> DataFrame:
@@ -68,7 +70,7 @@ def incremental_mart_refresh(
     lookup: ChapterLookup,
     mart_root: str,
     min_year: int = landing.DEFAULT_MIN_YEAR,
-    decoder: Decoder = decode_gzip_csv,
+    decoder: Decoder = read_gzip_csv,
 ) -> DataFrame:
     """Land new files, then refresh only the mart partitions that are out of date.
 
@@ -122,7 +124,7 @@ def refresh_models(
     mart_root: str,
     min_year: int = landing.DEFAULT_MIN_YEAR,
     raise_on_failure: bool = True,
-    decoder: Decoder = decode_gzip_csv,
+    decoder: Decoder = read_gzip_csv,
 ) -> DataFrame:
     """Ingest, rebuild and publish the models, then evaluate the checks.
 
@@ -141,3 +143,61 @@ def refresh_models(
     materialize_marts(landed, lookup, mart_root)
     relations = published_relations(spark, spark.table("stg_sih_rd"), spark.table("int_internacoes"), mart_root)
     return evaluate_checks(spark, relations, raise_on_failure)
+
+
+def initial_load(
+    spark: SparkSession,
+    directory: str,
+    chapter_file: str,
+    table_root: str,
+    mart_root: str,
+    min_year: int = landing.DEFAULT_MIN_YEAR,
+    decoder: Decoder = read_native,
+) -> DataFrame:
+    """Set everything up from a folder of monthly files and the chapter CSV.
+
+    Lands every eligible file of ``directory`` in the table at ``table_root``, builds
+    the marts at ``mart_root`` and returns them side by side. Run again, it lands
+    only files that are new and gives the same marts if there are none.
+    """
+    lookup = ChapterLookup.from_dataframe(read_chapter_csv(spark, chapter_file))
+    landed_before = tables.landed_table(spark, None, table_root)
+    ingest.land_pending(spark, landing.list_directory(spark, directory), landed_before, table_root, min_year, decoder)
+    materialize_marts(tables.landed_table(spark, None, table_root), lookup, mart_root)
+    return tables.read_marts_combined(spark, mart_root)
+
+
+def cached_top_charts(spark: SparkSession, mart_root: str) -> DataFrame:
+    """The dashboard's lists of at most ten rows each, worked out now from the cached marts."""
+    cache = tables.MartCache.open(spark, mart_root)
+    marts = (cache.get(f"mart_{name}") for name in ("avg_length_of_stay", "total_cost", "mortality_rate"))
+    return M.dashboard_top_charts(*marts).checkpoint(eager=True)
+
+
+def dashboard_refresh_changes(
+    spark: SparkSession,
+    listing: DataFrame,
+    base: DataFrame | None,
+    table_root: str,
+    lookup: ChapterLookup,
+    mart_root: str,
+    min_year: int = landing.DEFAULT_MIN_YEAR,
+    decoder: Decoder = read_gzip_csv,
+) -> DataFrame:
+    """Land new files, rebuild the marts, and set the dashboard's lists before and after side by side.
+
+    One row per chart and group on either list; rank and value are null on the side
+    where the group isn't on it. Rebuilding the marts drops their cached copy, so the
+    second answer comes from the new tables and one copy is left.
+    """
+    landed = tables.landed_table(spark, base, table_root)
+    materialize_marts(landed, lookup, mart_root)
+    before = cached_top_charts(spark, mart_root)
+    ingest.land_pending(spark, listing, landed, table_root, min_year, decoder)
+    materialize_marts(tables.landed_table(spark, base, table_root), lookup, mart_root)
+    after = cached_top_charts(spark, mart_root)
+    keys = ["chart", *MART_KEYS]
+    both = before.select(*keys, F.col("rank").alias("prev_rank"), F.col("value").alias("prev_value")).unionByName(
+        after.select(*keys, "rank", "value"), allowMissingColumns=True
+    )
+    return both.groupBy(*keys).agg(*[F.max(c).alias(c) for c in ("prev_rank", "prev_value", "rank", "value")])

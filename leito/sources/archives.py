@@ -3,12 +3,13 @@
 A monthly file holds gzip-compressed CSV: a header naming the 25 raw columns
 in table order, comma-separated, every value double-quoted, and a null
 written as an empty unquoted field. Decoding runs on the executors through
-``mapInArrow``: each task decompresses and parses whole files with PyArrow's
-C++ CSV reader and streams Arrow batches back, so no file is split or shuffled
-between decoding and writing, and every file's records land together.
+``mapInArrow``: each task decompresses its files and parses them a block at a
+time, so that a large file never stands decompressed in memory as a whole. No
+file is split or shuffled between decoding and writing, and every file's records
+land together.
 
-The decoder is a plain function ``bytes -> pyarrow.Table`` and can be replaced
-(for example by a decoder of another archive format) without touching the jobs.
+A decoder is a plain function from a file's bytes to tables of records, one after
+another. :mod:`leito.sources.native` has the one for the source's native format.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 
 from leito.schemas import ADMISSION_SCHEMA, RAW_COLUMNS
 
-Decoder = Callable[[bytes], pa.Table]
+Decoder = Callable[[bytes], Iterator[pa.Table]]
 
 # The decoding functions run in Python workers, which need not have this
 # package installed: ship their code with each task instead of a reference.
@@ -41,30 +42,27 @@ class ArchiveError(ValueError):
 
 _STRING_TYPES = {c: pa.string() for c in RAW_COLUMNS}
 
+#: Decompressed bytes that are parsed at a time.
+BLOCK_BYTES = 8 << 20
 
-def decode_gzip_csv(content: bytes) -> pa.Table:
-    """Decode one archive into a table of the 25 raw columns as text.
+
+def read_gzip_csv(content: bytes) -> Iterator[pa.Table]:
+    """Decode one archive into tables of the 25 raw columns as text.
 
     Values keep their spaces; an empty unquoted field is null and a quoted
-    empty field is an empty string. Raises ``ArchiveError`` for truncated or
-    non-gzip content, text that is not UTF-8, a header other than the 25
-    column names in order, or a record with another number of fields.
+    empty field is an empty string. Raises ``ArchiveError``, maybe after some
+    tables, for truncated or non-gzip content, text that is not UTF-8, a header
+    other than the 25 column names in order, or a record with another number of
+    fields.
     """
     try:
-        data = gzip.decompress(content)
-    except (OSError, EOFError, zlib.error) as exc:
-        raise ArchiveError(f"not complete gzip data: {exc}") from exc
-    try:
-        header = data.split(b"\n", 1)[0].decode("utf-8")
-    except UnicodeDecodeError as exc:
-        raise ArchiveError("header is not UTF-8") from exc
-    names = [h.strip().strip('"') for h in header.rstrip("\r").split(",")]
-    if names != RAW_COLUMNS:
-        raise ArchiveError(f"unexpected header: {header[:200]!r}")
-    try:
-        table = pacsv.read_csv(
-            io.BytesIO(data),
-            read_options=pacsv.ReadOptions(use_threads=False),
+        header = gzip.GzipFile(fileobj=io.BytesIO(content)).readline().decode("utf-8")
+        names = [h.strip().strip('"') for h in header.rstrip("\r\n").split(",")]
+        if names != RAW_COLUMNS:
+            raise ArchiveError(f"unexpected header: {header[:200]!r}")
+        reader = pacsv.open_csv(
+            gzip.GzipFile(fileobj=io.BytesIO(content)),
+            read_options=pacsv.ReadOptions(use_threads=False, block_size=BLOCK_BYTES),
             parse_options=pacsv.ParseOptions(delimiter=",", quote_char='"', double_quote=True, newlines_in_values=True),
             convert_options=pacsv.ConvertOptions(
                 column_types=_STRING_TYPES,
@@ -74,11 +72,20 @@ def decode_gzip_csv(content: bytes) -> pa.Table:
                 check_utf8=True,
             ),
         )
-    except (pa.ArrowInvalid, UnicodeDecodeError) as exc:
+        for batch in reader:
+            yield pa.Table.from_batches([batch])
+    except UnicodeDecodeError as exc:
+        raise ArchiveError(f"not UTF-8: {exc}") from exc
+    except pa.ArrowInvalid as exc:
         raise ArchiveError(f"malformed CSV: {exc}") from exc
-    if table.column_names != RAW_COLUMNS:
-        raise ArchiveError("unexpected columns")
-    return table
+    except (OSError, EOFError, zlib.error) as exc:
+        raise ArchiveError(f"not complete gzip data: {exc}") from exc
+
+
+def decode_gzip_csv(content: bytes) -> pa.Table:
+    """All records of one archive as a single table."""
+    empty = pa.schema(list(_STRING_TYPES.items())).empty_table()
+    return pa.concat_tables([empty, *read_gzip_csv(content)])
 
 
 _RECORD_ARROW_SCHEMA = pa.schema(
@@ -118,6 +125,16 @@ def _tagged(table: pa.Table, key, year, state) -> pa.Table:
     return pa.Table.from_arrays(cols, schema=_RECORD_ARROW_SCHEMA)
 
 
+def _decode_error(decoder: Decoder, content: bytes) -> str | None:
+    """What keeps a file from decoding to its end, or None."""
+    try:
+        for _ in decoder(content):
+            pass
+    except ArchiveError as exc:
+        return str(exc)
+    return None
+
+
 def _records(decoder: Decoder):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,10 +143,10 @@ def _records(decoder: Decoder):
                 rows["path"], rows["source_key"], rows["year"], rows["state"], rows["content"]
             ):
                 try:
-                    table = decoder(content)
+                    for table in decoder(content):
+                        yield from _tagged(table, key, year, state).to_batches()
                 except ArchiveError as exc:
                     raise ArchiveError(f"{path}: {exc}") from exc
-                yield from _tagged(table, key, year, state).to_batches()
 
     return run
 
@@ -141,21 +158,17 @@ def _report(decoder: Decoder):
             for path, key, year, state, content in zip(
                 rows["path"], rows["source_key"], rows["year"], rows["state"], rows["content"]
             ):
-                try:
-                    table = _tagged(decoder(content), key, year, state)
-                    error = None
-                except ArchiveError as exc:
-                    table, error = None, str(exc)
+                error = _decode_error(decoder, content)
                 status = {name: [None] for name in _REPORT_ARROW_SCHEMA.names}
                 status.update(path=[path], decode_error=[error], is_record=[False],
                               source_key=[key], year=[year], state=[state])
                 yield pa.RecordBatch.from_pydict(status, schema=_REPORT_ARROW_SCHEMA)
-                if table is not None and table.num_rows:
+                for table in decoder(content) if error is None else ():
                     n = table.num_rows
                     extra = [pa.array([path] * n, pa.string()), pa.nulls(n, pa.string()),
                              pa.array([True] * n, pa.bool_())]
-                    full = pa.Table.from_arrays(extra + list(table.columns), schema=_REPORT_ARROW_SCHEMA)
-                    yield from full.to_batches()
+                    columns = _tagged(table, key, year, state).columns
+                    yield from pa.Table.from_arrays(extra + columns, schema=_REPORT_ARROW_SCHEMA).to_batches()
 
     return run
 
@@ -164,15 +177,8 @@ def _status(decoder: Decoder):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.to_pydict()
-            paths, errors = [], []
-            for path, content in zip(rows["path"], rows["content"]):
-                try:
-                    decoder(content)
-                    error = None
-                except ArchiveError as exc:
-                    error = str(exc)
-                paths.append(path)
-                errors.append(error)
+            paths = rows["path"]
+            errors = [_decode_error(decoder, content) for content in rows["content"]]
             yield pa.RecordBatch.from_pydict({"path": paths, "decode_error": errors}, schema=_STATUS_ARROW_SCHEMA)
 
     return run
@@ -181,7 +187,7 @@ def _status(decoder: Decoder):
 _FILE_INPUT = ["path", "source_key", "year", "state", "content"]
 
 
-def decode_archives(files: DataFrame, decoder: Decoder = decode_gzip_csv) -> DataFrame:
+def decode_archives(files: DataFrame, decoder: Decoder = read_gzip_csv) -> DataFrame:
     """Records of every file: source_key, year, state and the 25 raw columns.
 
     ``files`` needs path, source_key, year, state and content. A file that
@@ -191,7 +197,7 @@ def decode_archives(files: DataFrame, decoder: Decoder = decode_gzip_csv) -> Dat
     return files.select(*_FILE_INPUT).mapInArrow(_records(decoder), ADMISSION_SCHEMA)
 
 
-def decode_archives_with_report(files: DataFrame, decoder: Decoder = decode_gzip_csv) -> DataFrame:
+def decode_archives_with_report(files: DataFrame, decoder: Decoder = read_gzip_csv) -> DataFrame:
     """Like :func:`decode_archives` but never failing.
 
     Each file yields one status row (``is_record`` false, ``decode_error``
@@ -201,7 +207,7 @@ def decode_archives_with_report(files: DataFrame, decoder: Decoder = decode_gzip
     return files.select(*_FILE_INPUT).mapInArrow(_report(decoder), DECODE_REPORT_SCHEMA)
 
 
-def archive_status(files: DataFrame, decoder: Decoder = decode_gzip_csv) -> DataFrame:
+def archive_status(files: DataFrame, decoder: Decoder = read_gzip_csv) -> DataFrame:
     """(path, decode_error) for every file; ``decode_error`` is null when it decodes."""
     return files.select("path", "content").mapInArrow(_status(decoder), FILE_STATUS_SCHEMA)
 

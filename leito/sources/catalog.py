@@ -8,9 +8,10 @@ from leito.schemas import ADMISSION_SCHEMA, CHAPTER_SCHEMA, LISTING_SCHEMA
 
 ADMISSIONS = "admission_records"
 LANDING = "landing_files"
+NATIVE = "native_archives"
 CHAPTERS = "cid10_chapters"
 
-_SCHEMAS = {ADMISSIONS: ADMISSION_SCHEMA, CHAPTERS: CHAPTER_SCHEMA, LANDING: LISTING_SCHEMA}
+_SCHEMAS = {ADMISSIONS: ADMISSION_SCHEMA, CHAPTERS: CHAPTER_SCHEMA, LANDING: LISTING_SCHEMA, NATIVE: LISTING_SCHEMA}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -35,6 +36,11 @@ def landing_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LANDING)
 
 
+def native_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored listing of files in the source's native format, with their contents."""
+    return read_table(spark, data_dir, NATIVE)
+
+
 def chapters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diagnosis-chapter range table."""
     return read_table(spark, data_dir, CHAPTERS)

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from leito.plans import ingest
 from leito.schemas import LISTING_SCHEMA
 from leito.sources import landing, tables
-from leito.sources.archives import Decoder, decode_gzip_csv
+from leito.sources.archives import Decoder, read_gzip_csv
 
 
 def land_batch(
@@ -26,7 +26,7 @@ def land_batch(
     base: DataFrame | None,
     target_root: str,
     min_year: int = landing.DEFAULT_MIN_YEAR,
-    decoder: Decoder = decode_gzip_csv,
+    decoder: Decoder = read_gzip_csv,
 ) -> DataFrame:
     """Land the pending files of one micro-batch against the current table."""
     spark = batch.sparkSession
@@ -40,7 +40,7 @@ def start_landing_stream(
     target_root: str,
     checkpoint: str,
     min_year: int = landing.DEFAULT_MIN_YEAR,
-    decoder: Decoder = decode_gzip_csv,
+    decoder: Decoder = read_gzip_csv,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start landing a stream of listed files (``path, file_name, ..., content``).
