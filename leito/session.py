@@ -7,7 +7,10 @@ machine-local temporary folder, so that they survive the loss of an executor.
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -79,6 +82,13 @@ def build_session(master: str | None = None, app_name: str = "leito", conf: dict
     return builder.getOrCreate()
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the session's Python workers, for those that don't have it installed."""
+    root = Path(__file__).resolve().parent.parent
+    archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='leito-')}/leito", "zip", root, "leito")
+    spark.sparkContext.addPyFile(archive)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; raise when none is configured."""
     sc = spark.sparkContext
