@@ -25,6 +25,9 @@ LENGTHS = range(3, 6)
 SAMPLE_ROWS = 10_000
 SAMPLE_BYTES = 24 << 20
 THRESHOLD = 0.3
+#: Texts in a training step, and passes over the training texts at most.
+BATCH = 32
+MAX_PASSES = 40
 
 
 def _buckets(text: str) -> np.ndarray:
@@ -48,7 +51,7 @@ class ToxicityModel:
 def fit(
     texts: list[str],
     labels: list[float],
-    epochs: int = 8,
+    updates: int = 2_500,
     width: int = 8,
     rate: float = 0.2,
     min_share: float = 0.002,
@@ -56,6 +59,9 @@ def fit(
 ) -> ToxicityModel:
     """Train embeddings and softmax together with AdaGrad over mini-batches.
 
+    The rows are passed over until about ``updates`` steps are taken, but no more
+    than MAX_PASSES times: few rows need more passes to be learnt at all.
+
     N-grams that fewer than two texts or ``min_share`` of them hold keep a zero
     score, and ``damping`` slows the steps of the other rare ones, so that the
     model doesn't learn single texts by heart.
@@ -74,10 +80,10 @@ def fit(
     softmax = random.normal(0, 0.3, (width, 2)).astype(np.float32)
     offsets = np.array([0.0, bias])
     seen, softmax_seen, offsets_seen = np.full(len(common), damping, np.float32), np.full((width, 2), 1e-9), np.full(2, 1e-9)
-    for _ in range(epochs):
+    for _ in range(min(MAX_PASSES, -(-updates * BATCH // len(bags)))):
         order = random.permutation(len(bags))
-        for start in range(0, len(order), 32):
-            rows = order[start : start + 32]
+        for start in range(0, len(order), BATCH):
+            rows = order[start : start + BATCH]
             buckets, shares, owner = batch_of([bags[i] for i in rows])
             direction = softmax[:, 1] - softmax[:, 0]
             logits = np.bincount(owner, (embeddings[buckets] @ direction) * shares, len(rows)) + offsets[1] - offsets[0]
