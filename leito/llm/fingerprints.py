@@ -126,13 +126,13 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
 
     The table is shuffled once, into ranges of doc_id that are sorted and read
     through one row after another. The first document of each range is also sent
-    to the range before it.
+    to the range before it, and the very first to the last range.
     """
     spark = documents.sparkSession
     docs = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.approxQuantile("doc_id", [i / parts for i in range(parts)], 1 / (4 * parts))
-    starts = np.unique(np.array(cuts, np.int64))
+    starts = _range_starts(docs, np.unique(np.array([min(int(cut), (1 << 63) - 1) for cut in cuts], np.int64)))
     kind = docs.schema["doc_id"].dataType.simpleString()
     dealt = docs.mapInArrow(
         lambda batches: (_dealt(batch, starts) for batch in batches),
@@ -148,6 +148,22 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     )
 
 
+def _range_starts(docs: DataFrame, cuts: np.ndarray) -> np.ndarray:
+    """The smallest doc_id of each range that has any.
+
+    ``cuts`` are quantiles, which Spark gives as doubles: beyond 2**53 they need not
+    be ids of the table.
+    """
+
+    def least(columns: dict) -> dict:
+        ids = np.sort(np.array(columns["doc_id"], np.int64))
+        ranges, first = np.unique(np.searchsorted(cuts, ids, side="right"), return_index=True)
+        return {"range": ranges, "start": ids[first]}
+
+    found = map_rows(docs.select("doc_id").where("doc_id is not null"), least, "range long, start long", rows_at_once=100_000)
+    return np.sort(np.array([r["start"] for r in found.groupBy("range").agg(F.min("start").alias("start")).collect()], np.int64))
+
+
 def _dealt(batch: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
     """Rows with the number of their range, and copies of each range's first rows for the range before."""
     ids = batch.column("doc_id")
@@ -171,22 +187,34 @@ def _dealt(batch: pa.RecordBatch, starts: np.ndarray) -> pa.RecordBatch:
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Report on each row once the row after it is known; borrowed rows only serve the row before."""
+    """Report on each row once the row after it is known; borrowed rows only serve the row before.
+
+    Without any doc_id there is one range and nothing is borrowed: its last row is
+    followed by its first.
+    """
     names = ("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next")
-    held = None
+    first = held = schema = None
+
+    def report(last: tuple, text: str, mark: MultisetHash) -> tuple:
+        last_id, last_text, last_mark = last
+        edited, changed = replace_tail(last_text, last_mark, text)
+        digest = hashlib.sha256(edited.encode()).hexdigest()
+        alike = last_mark.likeness(changed), last_mark.likeness(mark)
+        return last_id, len(last_text), digest, last_mark.hex(), changed.hex(), *alike
+
+    def made(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows) if rows else [()] * len(names)
+        types = (schema.field("doc_id").type, pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
     for batch in batches:
-        rows = []
+        rows, schema = [], batch.schema
         for doc_id, text, borrowed in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "borrowed"))):
             mark = MultisetHash().insert(text)
+            first = first or (text, mark)
             if held is not None:
-                last_id, last_text, last_mark = held
-                edited, changed = replace_tail(last_text, last_mark, text)
-                digest = hashlib.sha256(edited.encode()).hexdigest()
-                rows.append(
-                    (last_id, len(last_text), digest, last_mark.hex(), changed.hex())
-                    + (last_mark.likeness(changed), last_mark.likeness(mark))
-                )
+                rows.append(report(held, text, mark))
             held = None if borrowed else (doc_id, text, mark)
-        columns = zip(*rows) if rows else [()] * len(names)
-        types = (batch.schema.field("doc_id").type, pa.int64(), *[pa.string()] * 3, *[pa.float64()] * 2)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+        yield made(rows)
+    if held is not None:
+        yield made([report(held, *first)])

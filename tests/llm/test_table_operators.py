@@ -219,6 +219,19 @@ def test_next_document_follows_by_id_across_ranges(spark):
         assert found[doc_id]["n_chars"] == len(text)
 
 
+@pytest.mark.parametrize("kind", ["hashed", "null"])
+def test_large_and_missing_ids_lose_no_document(spark, kind):
+    chooser = random.Random(12)
+    ids = sorted(chooser.randrange(-(2**63), 2**63) for _ in range(400)) if kind == "hashed" else [None] * 40
+    rows = [(doc_id, f"text {i:04} of some words") for i, doc_id in enumerate(ids)]
+    result = fingerprints.compare_with_next(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    expected = Counter()
+    for (doc_id, text), (_, after) in zip(rows, rows[1:] + rows[:1]):
+        size = len(text) // 4
+        expected[doc_id, hashlib.sha256((text[: len(text) - size] + after[:size]).encode()).hexdigest()] += 1
+    assert Counter((r["doc_id"], r["edited_sha256"]) for r in result) == expected
+
+
 def test_language_model_base_score_is_exact_and_filter_helps(spark, monkeypatch):
     monkeypatch.setattr(bloom_lm, "MAX_COMMON_WORDS", 20)
     chooser = random.Random(5)
