@@ -5,7 +5,7 @@ fingerprint is the sum of its paragraphs' vectors, each number modulo a power of
 two. The sum doesn't depend on the order of the paragraphs, and a paragraph can
 be inserted or deleted by adding or subtracting its vector. The vector has two
 parts: numbers modulo 2**64 drawn from the hash of the whole paragraph, which
-tell texts apart, and numbers modulo 2**16 that count the paragraph's word pairs
+tell texts apart, and numbers modulo 2**32 that count the paragraph's word pairs
 with a sign from their hash, whose differences measure how much two documents
 have in common.
 """
@@ -35,7 +35,7 @@ class MultisetHash:
 
     def __init__(self) -> None:
         self.exact = np.zeros(EXACT_LANES, np.uint64)
-        self.counts = np.zeros(COUNT_LANES, np.uint16)
+        self.counts = np.zeros(COUNT_LANES, np.uint32)
 
     def insert(self, paragraphs: str) -> MultisetHash:
         """Add every paragraph (line) of a text."""
@@ -56,17 +56,17 @@ class MultisetHash:
         lanes = (pairs >> np.uint64(33)) % np.uint64(COUNT_LANES)
         signs = 1.0 - 2.0 * ((pairs >> np.uint64(32)) & np.uint64(1)).astype(float)
         change = np.bincount(lanes.astype(np.int64), signs, COUNT_LANES).astype(np.int64) * sign
-        self.counts += change.astype(np.uint16)
+        self.counts += change.astype(np.uint32)
         return self
 
     def hex(self) -> str:
-        return (self.exact.astype("<u8").tobytes() + self.counts.astype("<u2").tobytes()).hex()
+        return (self.exact.astype("<u8").tobytes() + self.counts.astype("<u4").tobytes()).hex()
 
     def likeness(self, other: MultisetHash) -> float:
         """Estimated share of word pairs that two documents have in common, 0 to 1."""
         if np.array_equal(self.exact, other.exact):
             return 1.0
-        mine, theirs = self.counts.view(np.int16).astype(float), other.counts.view(np.int16).astype(float)
+        mine, theirs = self.counts.view(np.int32).astype(float), other.counts.view(np.int32).astype(float)
         total = float(mine @ mine + theirs @ theirs)
         return float(np.clip(2 * (mine @ theirs) / total, 0, 1)) if total else 0.0
 
