@@ -6,29 +6,36 @@ each of the levels 1 to ``k``; a worker finds the level again by probing 1, 2, 3
 until a probe misses. Word-pair and word probabilities are interpolated, so unseen
 pairs fall back to the word and unseen words share the probability left over.
 
-The filter is sent to every worker and its size is bounded for any corpus: an
-n-gram enters when its count is at least ``1 / MAX_ENTRIES`` of all tokens, so at
-most MAX_ENTRIES n-grams of each order enter, at no more than two levels each on
-average. Counts that a result states exactly don't come from the filter: they are
-joined from the full table of word counts.
+Every counted n-gram is in the filter, so the filter grows with the corpus. It is
+made of slices of bounded size, and a worker holds one slice at a time: it looks up
+the n-grams of a few megabytes of text slice by slice. Counts that a result states
+exactly don't come from the filter: they are joined from the full table of word
+counts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leito.llm.common import map_rows, store
 
-MAX_ENTRIES = 1 << 23
+#: N-grams in a slice of the filter, about.
+SLICE_ENTRIES = 1 << 23
+#: Bytes of text whose n-grams are looked up together.
+TEXT_AT_ONCE = 4 << 20
 #: Words with exact counts that every worker holds; the counts of the others are joined.
 MAX_COMMON_WORDS = 1 << 20
 BITS_PER_LEVEL = 10
 PROBES = 5
+#: Segments of a slice; the n-grams of a segment share its bits.
 SEGMENTS = 256
 PAIR_WEIGHT = 0.4
 
@@ -70,86 +77,112 @@ def count_grams(documents: DataFrame, pairs: bool) -> DataFrame:
 
 @dataclass(frozen=True)
 class CountFilter:
-    """Bloom filter of (n-gram, level) entries; ``means`` has the mean count of each level, from 1."""
+    """Bloom filter of (n-gram, level) entries; ``means`` has the mean count of each level, from 1.
 
-    bits: np.ndarray
+    ``places`` tells where each segment is: its slice times SEGMENTS plus its place there.
+    """
+
+    slices: list[Broadcast]
+    places: np.ndarray
     segment_bits: int
     means: np.ndarray
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Rounded count of each key, 0 if it isn't held."""
+        levels = np.zeros(len(keys), np.int64)
+        places = self.places[(keys % np.uint64(len(self.places))).astype(np.int64)]
+        order = np.argsort(places // SEGMENTS, kind="stable")
+        ends = np.searchsorted(places[order] // SEGMENTS, np.arange(len(self.slices)), side="right")
+        for part, start, end in zip(self.slices, [0, *ends], ends):
+            if start < end:
+                rows = order[start:end]
+                levels[rows] = self._levels(part.value, keys[rows], places[rows] % SEGMENTS * self.segment_bits)
+                if len(self.slices) > 1:
+                    vars(part).pop("_value", None)  # or the worker would keep every slice; it is read again from disk
+        return self.means[levels]
+
+    def _levels(self, bits: np.ndarray, keys: np.ndarray, base: np.ndarray) -> np.ndarray:
         levels = np.zeros(len(keys), np.int64)
         alive = np.arange(len(keys))
         for level in range(1, len(self.means)):
-            mixed, step, base = _hashes(keys[alive], level, self.segment_bits)
+            mixed, step = _hashes(keys[alive], level)
             for _ in range(PROBES):
-                at = base + (mixed % np.uint64(self.segment_bits)).astype(np.int64)
-                hit = (self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-                alive, mixed, step, base = alive[hit], mixed[hit] + step[hit], step[hit], base[hit]
+                at = base[alive] + (mixed % np.uint64(self.segment_bits)).astype(np.int64)
+                hit = (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+                alive, mixed, step = alive[hit], mixed[hit] + step[hit], step[hit]
             if not len(alive):
                 break
             levels[alive] = level
-        return self.means[levels]
+        return levels
 
 
-def _hashes(keys: np.ndarray, level: int, segment_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First hash of each entry, the step to the next one, and where its n-gram's segment begins."""
+def _hashes(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """First hash of each entry and the step to the next one."""
     mixed = _mixed(keys + np.uint64(level * int(_PRIME) % (1 << 64)))
-    return mixed, (mixed >> np.uint64(32)) | np.uint64(1), (keys % np.uint64(SEGMENTS)).astype(np.int64) * segment_bits
+    return mixed, (mixed >> np.uint64(32)) | np.uint64(1)
 
 
-def build_filter(counts: DataFrame, total: int, max_entries: int = MAX_ENTRIES) -> tuple[CountFilter, int, int]:
-    """Filter of the n-grams with at least ``total / max_entries`` occurrences.
+def build_filter(counts: DataFrame, slice_entries: int = SLICE_ENTRIES) -> tuple[CountFilter, int, int]:
+    """Filter of all n-grams of ``counts`` (key, n), which is read twice.
 
-    ``counts`` has key and n, which add up to ``total``. Each segment of the filter
-    is filled by one task from the keys that fall in it, at most
-    ``max_entries / SEGMENTS`` on average. Also gives how many n-grams are held and
-    the sum of their counts.
+    Each segment is filled by one task from the keys that fall in it. The driver
+    passes the segments on slice by slice, in the order in which they come. Also
+    gives how many n-grams are held and the sum of their counts.
     """
-    least = max(1, -(-total // max_entries))
-    level = (F.floor(F.log2(F.col("n") / least) + 1e-9) + 1).cast("int")
-    held = store(counts.where(F.col("n") >= least).withColumn("level", level), "ngrams")
-    by_level = {r["level"]: r for r in held.groupBy("level").agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("n")).collect()}
-    means = np.zeros(max(by_level, default=0) + 1)
+    leveled = counts.select("key", "n", (F.floor(F.log2("n") + 1e-9) + 1).cast("int").alias("level"))
+    by_level = {r["level"]: r for r in leveled.groupBy("level").agg(F.count(F.lit(1)).alias("k"), F.sum("n").alias("n")).collect()}
+    means = 1.5 * 2.0 ** np.arange(-1, max(by_level, default=0))  # stands for levels that no n-gram has
+    means[0] = 0
     for number, row in by_level.items():
         means[number] = row["n"] / row["k"]
+    held = sum(row["k"] for row in by_level.values())
     entries = sum(number * row["k"] for number, row in by_level.items())
-    segment_bits = 8 * max(8, -(-BITS_PER_LEVEL * entries // SEGMENTS // 8) * 5 // 4)
-
-    def fill(columns: dict) -> dict:
-        filled = []
-        for keys, levels in zip(columns["keys"], columns["levels"]):
-            keys, levels, on = np.array(keys, np.int64).view(np.uint64), np.array(levels), np.zeros(segment_bits, np.uint8)
-            for number in range(1, levels.max() + 1):
-                mixed, step, _ = _hashes(keys[levels >= number], number, segment_bits)
+    segments = SEGMENTS
+    while segments // SEGMENTS * slice_entries < held:
+        segments *= 2  # a power of two divides 2**64, so that a key's sign doesn't matter
+    segment_bits = 8 * max(8, -(-BITS_PER_LEVEL * entries // segments // 8) * 5 // 4)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, on = {}, np.zeros(0, np.uint8)
+        for batch in batches:
+            keys, levels = batch.column("key").to_numpy().view(np.uint64), batch.column("level").to_numpy()
+            found, which = np.unique(keys % np.uint64(segments), return_inverse=True)
+            base = np.array([rows.setdefault(int(segment), len(rows)) for segment in found], np.int64)[which] * segment_bits
+            if len(on) < len(rows) * segment_bits:
+                on = np.concatenate([on, np.zeros(len(rows) * segment_bits - len(on), np.uint8)])
+            for number in range(1, levels.max(initial=0) + 1):
+                reached = levels >= number
+                mixed, step = _hashes(keys[reached], number)
                 for probe in range(PROBES):
-                    on[(mixed + np.uint64(probe) * step) % np.uint64(segment_bits)] = 1
-            filled.append(np.packbits(on, bitorder="little").tobytes())
-        return {"segment": columns["segment"], "bits": filled}
-
-    unsigned = F.pmod(F.col("key"), F.lit(SEGMENTS))  # SEGMENTS divides 2**64, so the sign doesn't matter
-    segments = held.groupBy(unsigned.alias("segment")).agg(
-        F.collect_list("key").alias("keys"), F.collect_list("level").alias("levels")
-    )
-    bits = np.zeros((SEGMENTS, segment_bits // 8), np.uint8)
-    for row in map_rows(segments, fill, "segment long, bits binary", rows_at_once=4).toLocalIterator():
-        bits[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
-    return CountFilter(bits.ravel(), segment_bits, means), sum(r["k"] for r in by_level.values()), sum(
-        r["n"] for r in by_level.values()
-    )
+                    on[base[reached] + ((mixed + np.uint64(probe) * step) % np.uint64(segment_bits)).astype(np.int64)] = 1
+        for segment, row in rows.items():
+            bits = np.packbits(on[row * segment_bits : (row + 1) * segment_bits], bitorder="little").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int64()), pa.array([bits], pa.binary())], ["segment", "bits"])
+
+    dealt = leveled.select("key", "level").repartition(F.pmod("key", F.lit(segments)))
+    filled = store(dealt.mapInArrow(fill, "segment long, bits binary"), "segments")
+    context = counts.sparkSession.sparkContext
+    slices, waiting, places = [], [], np.full(segments, segments, np.int64)  # beyond all slices: nothing is held there
+    for number, row in enumerate(filled.toLocalIterator()):
+        places[row["segment"]] = number
+        waiting.append(row["bits"])
+        if len(waiting) == SEGMENTS:
+            slices.append(context.broadcast(np.frombuffer(b"".join(waiting), np.uint8)))
+            waiting = []
+    if waiting:
+        slices.append(context.broadcast(np.frombuffer(b"".join(waiting), np.uint8)))
+    return CountFilter(slices, places, segment_bits, means), held, sum(row["n"] for row in by_level.values())
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What scoring needs on every worker, and the table of all exact word counts beside it."""
+    """What scoring needs on every worker; ``common`` has keys and exact counts of the common words."""
 
     words: CountFilter
     pairs: CountFilter
-    rare_word: float
     tokens: int
     types: int
-    common_keys: np.ndarray
-    common_counts: np.ndarray
+    common: Broadcast
 
     def log_probabilities(self, keys: np.ndarray, distinct: np.ndarray, place: np.ndarray) -> np.ndarray:
         """log10 probability of each token given the one before it; texts follow each other.
@@ -157,7 +190,7 @@ class LanguageModel:
         ``distinct`` has the different keys and ``place`` each token's position there.
         """
         counts = self.words.counts(distinct)[place]
-        alone = np.where(counts > 0, (counts + 1) / (self.tokens + self.types + 1), self.rare_word)
+        alone = (counts + 1) / (self.tokens + self.types + 1)
         before = np.concatenate([self.words.counts(np.array([_END])), counts[:-1]])
         together = np.minimum(self.pairs.counts(pair_keys(keys)), before)
         weight = np.where(before > 0, PAIR_WEIGHT, 0)
@@ -165,24 +198,21 @@ class LanguageModel:
 
     def exact_counts(self, keys: np.ndarray) -> np.ndarray:
         """Training count of each common word, 0 for the others."""
-        if not len(self.common_keys):
+        common_keys, common_counts = self.common.value
+        if not len(common_keys):
             return np.zeros(len(keys), np.int64)
-        at = np.minimum(np.searchsorted(self.common_keys, keys), len(self.common_keys) - 1)
-        return np.where(self.common_keys[at] == keys, self.common_counts[at], 0)
+        at = np.minimum(np.searchsorted(common_keys, keys), len(common_keys) - 1)
+        return np.where(common_keys[at] == keys, common_counts[at], 0)
 
 
 def train(documents: DataFrame) -> tuple[LanguageModel, DataFrame]:
     """Count the texts' words and word pairs; also gives the exact word counts (key, n)."""
     counted = store(count_grams(documents, pairs=False), "words")
-    types, tokens = counted.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    words, held, held_tokens = build_filter(counted, tokens)
-    pairs, _, _ = build_filter(count_grams(documents, pairs=True), tokens)
-    rare_word = (tokens - held_tokens + types - held + 1) / (types - held + 1) / (tokens + types + 1)
+    words, types, tokens = build_filter(counted)
+    pairs, _, _ = build_filter(store(count_grams(documents, pairs=True), "pairs"))
     common = counted.where(F.col("n") * MAX_COMMON_WORDS >= tokens).toPandas().sort_values("key")
-    return (
-        LanguageModel(words, pairs, rare_word, tokens, types, common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)),
-        counted,
-    )
+    shared = documents.sparkSession.sparkContext.broadcast((common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
+    return LanguageModel(words, pairs, tokens, types, shared), counted
 
 
 _SCORED = ("n_tokens", "n_known", "base_score", "score", "rare")
@@ -196,12 +226,10 @@ def score_texts(documents: DataFrame, model: LanguageModel, counted: DataFrame)
     to every count) and score, both log10 probabilities. A null text counts as
     empty: its only token is the end. Repeated rows are each scored.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
     others = [f for f in documents.schema if f.name != "text"]
     total = float(model.tokens + model.types + 1)
 
     def score(columns: dict) -> dict:
-        known = shared.value
         texts = [word_keys(text) for text in columns.pop("text")]
         if not texts:
             return {name: [] for name in (*columns, *_SCORED)}
@@ -209,7 +237,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, counted: DataFrame)
         starts = np.cumsum(sizes) - sizes
         keys = np.concatenate(texts)
         distinct, place = np.unique(keys, return_inverse=True)
-        counts = known.exact_counts(distinct.view(np.int64))[place]
+        counts = model.exact_counts(distinct.view(np.int64))[place]
         common = counts > 0
         base = np.where(common, np.log10((counts + 1) / total), 0)
         rare = keys.view(np.int64)[~common]
@@ -218,7 +246,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, counted: DataFrame)
             "n_tokens": sizes,
             "n_known": n_common,
             "base_score": np.add.reduceat(base, starts),
-            "score": np.add.reduceat(known.log_probabilities(keys, distinct, place), starts),
+            "score": np.add.reduceat(model.log_probabilities(keys, distinct, place), starts),
             "rare": np.split(rare, np.cumsum(sizes - n_common)[:-1]),
         }
 
@@ -227,6 +255,7 @@ def score_texts(documents: DataFrame, model: LanguageModel, counted: DataFrame)
         documents.select("text", *(f.name for f in others)),
         score,
         f"{kept}n_tokens long, n_known long, base_score double, score double, rare array<long>",
+        text_at_once=TEXT_AT_ONCE,
     )
     scored = store(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
     seen = F.coalesce("n", F.lit(0))

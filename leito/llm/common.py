@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,19 +26,26 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_rows(df: DataFrame, function: Callable[[dict], dict], schema: str, rows_at_once: int = 500) -> DataFrame:
+def map_rows(
+    df: DataFrame, function: Callable[[dict], dict], schema: str, rows_at_once: int = 500, text_at_once: int | None = None
+) -> DataFrame:
     """Apply a function of column lists to ``df``, a limited number of rows at a time.
 
     ``function`` gets ``{column: list}`` and returns ``{column: list or array}``
-    for the columns of ``schema`` (DDL); the number of rows may change.
+    for the columns of ``schema`` (DDL); the number of rows may change. With
+    ``text_at_once`` the rows are counted by the bytes of their ``text`` instead.
     """
     target = StructType.fromDDL(schema)
     arrow = to_arrow_schema(target)
 
     def batches(source: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in source:
-            for start in range(0, batch.num_rows, rows_at_once):
-                made = function(batch.slice(start, rows_at_once).to_pydict())
+            starts = range(0, batch.num_rows, rows_at_once)
+            if text_at_once:
+                sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy().astype(np.int64)
+                starts = np.unique(np.cumsum(sizes) // text_at_once, return_index=True)[1].tolist()
+            for start, end in zip(starts, [*starts[1:], batch.num_rows]):
+                made = function(batch.slice(start, end - start).to_pydict())
                 yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(batches, target)

@@ -261,6 +261,17 @@ def test_filter_finds_every_count_it_holds(spark):
     assert np.mean(held.counts(keys + np.uint64(1)) > 0) < 0.03
 
 
+def test_filter_holds_rare_pairs_of_a_large_corpus(spark):
+    keys = np.random.default_rng(4).integers(-(2**62), 2**62, 5000)
+    table = spark.createDataFrame([(int(k), 1 if i else 1 << 40) for i, k in enumerate(keys)], "key long, n long")
+    for slice_entries in (1 << 40, 700):
+        held, entries, _ = bloom_lm.build_filter(table, slice_entries)
+        assert entries == len(keys)
+        assert np.all(held.counts(keys.view(np.uint64)) >= 1)
+        assert np.mean(held.counts(keys.view(np.uint64) + np.uint64(1)) > 0) < 0.03
+    assert len(held.slices) == 8
+
+
 def test_pipeline_stages_keep_the_columns_and_clean_documents(spark, tmp_path):
     chooser = random.Random(7)
     words = ["".join(chooser.choice("aeiourstlnm") for _ in range(5)) for _ in range(500)]
