@@ -77,6 +77,8 @@ class CharacterNetwork:
     scale: float = 1.0
     shift: float = 0.0
     threshold: float = 2.0
+    #: Share of the held-back findings that are no secrets but reach the threshold.
+    false_positives: float = 0.0
 
     def forward(self, codes: np.ndarray) -> tuple[np.ndarray, ...]:
         """Log-odds for rows of codes, with what the training step needs again."""
@@ -114,7 +116,8 @@ def fit_network(codes: np.ndarray, labels: np.ndarray, epochs: int = 6, recall:
     if min(labels.sum(), (1 - labels).sum()) < 5:
         return net
     order = random.permutation(len(labels))
-    held, used = order[: len(order) // 5], order[len(order) // 5 :]
+    kinds = [order[labels[order] == label] for label in (0, 1)]
+    held, used = (np.concatenate(part) for part in zip(*((rows[: len(rows) // 5], rows[len(rows) // 5 :]) for rows in kinds)))
     weights = [net.embedding, net.filters, net.filter_bias, net.output, net.output_bias]
     first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     step = 0
@@ -151,9 +154,10 @@ def _calibrated(net: CharacterNetwork, codes: np.ndarray, labels: np.ndarray, re
         error = 1 / (1 + np.exp(-np.clip(net.scale * logits + net.shift, -40, 40))) - labels
         net.scale -= 0.05 * float((error * logits).mean())
         net.shift -= 0.05 * float(error.mean())
-    known = np.sort(net.probability(codes)[labels == 1])
-    if len(known):
-        net.threshold = max(0.5, float(known[int((1 - recall) * len(known))]))
+    chances = net.probability(codes)
+    known = np.sort(chances[labels == 1])
+    net.threshold = float(known[int((1 - recall) * len(known))])
+    net.false_positives = float(np.mean(chances[labels == 0] >= net.threshold))
     return net
 
 
