@@ -11,19 +11,20 @@ its threshold keeps a stated share of known secrets.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leito.llm.common import map_rows
+from leito.llm.common import map_rows, store
 
 KINDS = ("assign", "access", "hex", "learned")
-#: Findings and documents that the training sample holds at most.
+#: Findings that the network is trained on at most.
 SAMPLE_FINDINGS = 6_000
-SAMPLE_DOCUMENTS = 20_000
 #: Share of held-back known secrets that the threshold must catch.
 RECALL = 0.98
 #: Characters that the network sees before, of and after a candidate.
@@ -161,37 +162,53 @@ def _calibrated(net: CharacterNetwork, codes: np.ndarray, labels: np.ndarray, re
     return net
 
 
-def labelled_findings(documents: DataFrame) -> DataFrame:
-    """Candidates of every text with a label: 1 if a fixed pattern covers the token.
+def labelled_findings(documents: DataFrame, most: int) -> DataFrame:
+    """Candidates of all texts with a label: 1 if a fixed pattern covers the token.
 
-    A secret's own name, such as ``password``, would give the answer away, so the
-    context before half of the positive tokens is blanked.
+    Every text is searched. Each task passes on the findings of either label with
+    the smallest hashes (``rank``), at least ``most`` if it has them. A secret's own
+    name, such as ``password``, would give the answer away, so the context before
+    half of the positive tokens is blanked.
     """
 
-    def find(columns: dict) -> dict:
-        codes, labels = [], []
-        for text in columns["text"]:
-            known = pattern_spans(text or "")
-            values = [(max(a, b - len(re.split(r"[\s\"'=:]", text[a:b])[-1])), b) for a, _, b in known]
-            for start, end in {*candidates(text or ""), *values}:
-                secret = any(a < end and start < b for a, _, b in known)
-                row = window(text, start, end)
-                if secret and (start + end) % 2:
-                    row[:BEFORE] = 128 + 32
-                codes.append(row.tobytes())
-                labels.append(float(secret))
-        return {"codes": codes, "label": labels}
-
-    return map_rows(documents.select("text"), find, "codes binary, label double")
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, bounds = ({}, {}), [1 << 63, 1 << 63]
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                text = text or ""
+                known = pattern_spans(text)
+                values = [(max(a, b - len(re.split(r"[\s\"'=:]", text[a:b])[-1])), b) for a, _, b in known]
+                for start, end in {*candidates(text), *values}:
+                    secret = any(a < end and start < b for a, _, b in known)
+                    rank = xxhash.xxh3_64_intdigest(text[max(0, start - BEFORE) : end + AFTER].encode()) >> 1
+                    if rank >= bounds[secret]:
+                        continue
+                    row = window(text, start, end)
+                    if secret and rank % 2:
+                        row[:BEFORE] = 128 + 32
+                    found = kept[secret]
+                    found[rank] = row.tobytes()
+                    if len(found) > 2 * most:
+                        bounds[secret] = sorted(found)[most]
+                        for late in [r for r in found if r >= bounds[secret]]:
+                            del found[late]
+        for label, found in enumerate(kept):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.int64()), pa.array(found.values(), pa.binary()), pa.array([float(label)] * len(found), pa.float64())],
+                ["rank", "codes", "label"],
+            )
+
+    return documents.select("text").mapInArrow(find, "rank long, codes binary, label double")
 
 
 def train(documents: DataFrame) -> CharacterNetwork:
-    """Train on findings of a bounded sample: the documents with the smallest id hashes."""
-    sample = documents.select("doc_id").where("doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    found = labelled_findings(documents.join(F.broadcast(sample), "doc_id", "left_semi")).distinct()
+    """Search all documents and train on a bounded number of findings: those with the smallest hashes."""
     half = SAMPLE_FINDINGS // 2
+    found = store(labelled_findings(documents, half), "findings")
     rows = [
-        row for label in (0, 1) for row in found.where(F.col("label") == label).orderBy(F.xxhash64("codes"), "codes").limit(half).collect()
+        row
+        for label in (0, 1)
+        for row in found.where(F.col("label") == label).distinct().orderBy("rank", "codes").limit(half).collect()
     ]
     codes = np.frombuffer(b"".join(r["codes"] for r in rows), np.uint8).reshape(-1, BEFORE + INSIDE + AFTER)
     return fit_network(codes, np.array([r["label"] for r in rows], float))

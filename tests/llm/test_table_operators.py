@@ -272,6 +272,15 @@ def test_filter_holds_rare_pairs_of_a_large_corpus(spark):
     assert len(held.slices) == 8
 
 
+def test_secrets_are_learnt_from_all_documents(spark):
+    # The keys are made up for this test.
+    text = "concat('see entry', id, ' of the list', if(id % 40000 = 7, concat(' token=k3y', sha1(string(id))), ''))"
+    documents = spark.range(80_000).selectExpr("id as doc_id", f"{text} as text")
+    found = secret_scan.labelled_findings(documents, 100)
+    assert found.where("label = 1").count() == 6  # in two documents, each with the whole token, its value and the digest
+    assert secret_scan.train(documents).threshold <= 1
+
+
 def test_pipeline_stages_keep_the_columns_and_clean_documents(spark, tmp_path):
     chooser = random.Random(7)
     words = ["".join(chooser.choice("aeiourstlnm") for _ in range(5)) for _ in range(500)]
