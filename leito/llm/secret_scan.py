@@ -1,9 +1,8 @@
 """Find secrets by fixed patterns and a small character network.
 
 Patterns catch assignments to names such as ``password``, access keys and long
-hexadecimal strings. Every other token that could be a secret (it is long and
-holds a digit) is a candidate: a convolutional network reads its characters and
-those around it and decides whether it looks like the secrets that the patterns
+hexadecimal strings. Every other token of six or more characters is a candidate: a
+convolutional network reads its characters and those around it and decides whether it looks like the secrets that the patterns
 found. The network is trained on labelled findings, its output is calibrated, and
 its threshold keeps a stated share of known secrets.
 """
@@ -35,8 +34,7 @@ _ASSIGN = re.compile(
 )
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.@-])[A-Za-z+/_=.@-]*+[0-9][A-Za-z0-9+/_=.@-]*+")
-_LEAST_CANDIDATE = 10
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.@-])[A-Za-z0-9+/_=.@-]{6,}+")
 
 Span = tuple[int, str, int]
 
@@ -49,21 +47,35 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Tokens of 10 or more characters that hold a digit: keys, but also addresses and numbers."""
-    return [m.span() for m in _CANDIDATE.finditer(text) if m.end() - m.start() >= _LEAST_CANDIDATE]
+    """Tokens of 6 or more characters: keys, but also words, addresses and numbers."""
+    return [m.span() for m in _CANDIDATE.finditer(text)]
+
+
+def pieces(start: int, end: int) -> list[tuple[int, int]]:
+    """Overlapping stretches of at most INSIDE characters that cover a token up to its end."""
+    if end - start <= INSIDE:
+        return [(start, end)]
+    return [(at, at + INSIDE) for at in [*range(start, end - INSIDE, INSIDE // 2), end - INSIDE]]
+
+
+def windows(text: str, spans: list[tuple[int, int]]) -> np.ndarray:
+    """Codes of each piece's characters (0 to 127) and of those around it (128 to 255)."""
+    codes = np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), 127).astype(np.uint8)
+    codes = np.pad(codes, (BEFORE, INSIDE + AFTER), constant_values=32)
+    start, end = np.array(spans, np.int64).reshape(-1, 2, 1).transpose(1, 0, 2) + BEFORE
+    inside = start + np.arange(INSIDE)
+    return np.concatenate(
+        [codes[start + np.arange(-BEFORE, 0)] + 128, np.where(inside < end, codes[inside], 32), codes[end + np.arange(AFTER)] + 128],
+        axis=1,
+        dtype=np.uint8,
+        casting="unsafe",
+    )
 
 
 def window(text: str, start: int, end: int) -> np.ndarray:
-    """Codes of a candidate's characters (0 to 127) and of those around it (128 to 255)."""
-    part = (
-        text[max(0, start - BEFORE) : start].rjust(BEFORE)
-        + text[start : min(end, start + INSIDE)].ljust(INSIDE)
-        + text[end : end + AFTER].ljust(AFTER)
-    )
-    codes = np.minimum(np.frombuffer(part.encode("utf-32-le"), np.uint32), 127).astype(np.uint8)
-    codes[:BEFORE] += 128
-    codes[BEFORE + INSIDE :] += 128
-    return codes
+    """Codes of a single piece of at most INSIDE characters and of those around it."""
+    near = max(0, start - BEFORE)
+    return windows(text[near : end + AFTER], [(start - near, end - near)])[0]
 
 
 @dataclass
@@ -96,7 +108,22 @@ class CharacterNetwork:
         """Calibrated probability that each candidate is a secret."""
         if not len(codes):
             return np.zeros(0)
-        logits = np.concatenate([self.forward(codes[i : i + 256])[0] for i in range(0, len(codes), 256)])
+        size = self.embedding.shape[1]
+        # What each code adds to each filter at each place of it: sums of these equal the convolution.
+        shares = [(self.embedding @ self.filters[i : i + size]).astype(np.float32) for i in range(0, len(self.filters), size)]
+        logits = np.empty(len(codes))
+        lengths = ((codes[:, BEFORE : BEFORE + INSIDE] != 32) * np.arange(1, INSIDE + 1, dtype=np.uint8)).max(1)
+        order = np.argsort(lengths, kind="stable")
+        for at in range(0, len(codes), 64):
+            batch = order[at : at + 64]
+            # Of the blanks after short tokens, as many as a filter is wide give all that more of them would.
+            filled = min(BEFORE + int(lengths[batch[-1]]) + len(shares), BEFORE + INSIDE)
+            rows = np.concatenate([codes[batch, :filled], codes[batch, BEFORE + INSIDE :]], axis=1).T.astype(np.intp)
+            width = len(rows) - len(shares) + 1
+            active = shares[0].take(rows[:width], axis=0)
+            for place, share in enumerate(shares[1:], 1):
+                active += share.take(rows[place : place + width], axis=0)
+            logits[batch] = np.maximum(active.max(0) + self.filter_bias, 0) @ self.output + self.output_bias[0]
         return 1 / (1 + np.exp(-np.clip(self.scale * logits + self.shift, -40, 40)))
 
 
@@ -178,7 +205,7 @@ def labelled_findings(documents: DataFrame, most: int) -> DataFrame:
                 text = text or ""
                 known = pattern_spans(text)
                 values = [(max(a, b - len(re.split(r"[\s\"'=:]", text[a:b])[-1])), b) for a, _, b in known]
-                for start, end in {*candidates(text), *values}:
+                for start, end in {piece for token in (*candidates(text), *values) for piece in pieces(*token)}:
                     secret = any(a < end and start < b for a, _, b in known)
                     rank = xxhash.xxh3_64_intdigest(text[max(0, start - BEFORE) : end + AFTER].encode()) >> 1
                     if rank >= bounds[secret]:
@@ -218,16 +245,15 @@ def find_secrets(texts: list[str | None], network: CharacterNetwork) -> list[lis
     """Sorted spans of each text: those of the patterns and the candidates the network adds."""
     texts = [text or "" for text in texts]
     spans = [pattern_spans(text) for text in texts]
-    open_tokens = [
-        (i, start, end)
-        for i, text in enumerate(texts)
-        for start, end in candidates(text)
-        if not any(a < end and start < b for a, _, b in spans[i])
-    ]
-    codes = np.array([window(texts[i], start, end) for i, start, end in open_tokens], np.uint8).reshape(-1, BEFORE + INSIDE + AFTER)
-    for (i, start, end), chance in zip(open_tokens, network.probability(codes)):
-        if chance >= network.threshold:
-            spans[i].append((start, "learned", end))
+    for text, found in zip(texts, spans):
+        tokens = [(start, end) for start, end in candidates(text) if not any(a < end and start < b for a, _, b in found)]
+        parts = [pieces(*token) for token in tokens]
+        if not tokens:
+            continue
+        chances = network.probability(windows(text, [piece for part in parts for piece in part]))
+        firsts = np.cumsum([0, *map(len, parts[:-1])])
+        likely = np.flatnonzero(np.maximum.reduceat(chances, firsts) >= network.threshold)
+        found += [(tokens[i][0], "learned", tokens[i][1]) for i in likely]
     return [sorted(found, key=lambda s: (s[0], KINDS.index(s[1]))) for found in spans]
 
 
