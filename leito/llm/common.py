@@ -56,16 +56,12 @@ def id_remainder(doc_id: Column, modulus: int) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % modulus
 
 
-def labelled_sample(
-    documents: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int | None = None
-) -> DataFrame:
+def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """Texts of at most ``max_rows`` labelled documents: doc_id, text, label.
 
     ``labels`` has doc_id and label. The rows taken are those with the smallest
     hash of the id, so the choice is the same in every run and independent of
-    how the tables are stored. With ``max_bytes`` the sample ends before the
-    texts taken together exceed it. Rows without an id, a label or a text are
-    left out.
+    how the tables are stored. Rows without an id, a label or a text are left out.
     """
     order = (F.xxhash64("doc_id"), F.col("doc_id"), F.col("label"))
     chosen = (
@@ -75,16 +71,4 @@ def labelled_sample(
         .limit(max_rows)
     )
     texts = documents.select("doc_id", "text").where(F.col("text").isNotNull())
-    if max_bytes is not None:
-        sizes = (
-            texts.withColumn("size", F.octet_length("text").cast("long"))
-            .join(F.broadcast(chosen), "doc_id")
-            .groupBy("doc_id")
-            .agg(F.first("label").alias("label"), F.sum("size").alias("size"))
-            .orderBy(*order)
-            .collect()
-        )
-        fits = np.cumsum([r["size"] for r in sizes]) <= max_bytes
-        rows = [(r["doc_id"], r["label"]) for r, fit in zip(sizes, fits) if fit]
-        chosen = documents.sparkSession.createDataFrame(rows, chosen.schema)
     return texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leito.llm.common import labelled_sample, map_rows
-from leito.llm.subwords import WITH_SYMBOLS, bags_of_common, batch_of, subword_buckets
+from leito.llm.subwords import WITH_SYMBOLS, Bag, bags_of_common, batch_of, labelled_bags, subword_buckets
 
 BITS = 20
 LENGTHS = range(3, 6)
-#: Bounds of the rated sample that the model is fitted on.
+#: Rated documents that the model is fitted on at most.
 SAMPLE_ROWS = 10_000
-SAMPLE_BYTES = 24 << 20
+#: Share of the texts that must hold an n-gram for it to be learnt.
+MIN_SHARE = 0.001
 #: A text is selected when it reaches SELECT_GRADE with at least this probability.
 SELECT_GRADE = 1
 SELECT_PROBABILITY = 0.5
@@ -45,7 +46,14 @@ class GradeModel:
         return 1 / (1 + np.exp(-np.clip(position - self.thresholds, -40, 40)))
 
 
-def fit(texts: list[str], grades: list[float], top: int, epochs: int = 8, rate: float = 20.0) -> GradeModel:
+def fit(texts: list[str], grades: list[float], top: int) -> GradeModel:
+    """Train on texts at hand."""
+    return fit_bags(*bags_of_common(_buckets, texts, BITS, MIN_SHARE), grades, top)
+
+
+def fit_bags(
+    common: np.ndarray, bags: list[Bag], grades: list[float], top: int, epochs: int = 8, rate: float = 20.0
+) -> GradeModel:
     """Maximise the likelihood of grades 0 to ``top`` by AdaGrad over mini-batches.
 
     The thresholds start at the grades' smoothed shares and stay in order because
@@ -58,7 +66,6 @@ def fit(texts: list[str], grades: list[float], top: int, epochs: int = 8, rate:
     if len(np.unique(y)) < 2:
         return GradeModel(np.zeros(1 << BITS, np.float32), thresholds)
     random = np.random.default_rng(11)
-    common, bags = bags_of_common(_buckets, texts, BITS, min_share=0.001)
     weights, seen = np.zeros(len(common), np.float32), np.full(len(common), 1e-4, np.float32)
     first, steps = thresholds[:1].copy(), np.log(np.maximum(np.diff(thresholds), 1e-3))
     moved = np.full(top, 1e-2)
@@ -99,9 +106,8 @@ def _slopes(position: np.ndarray, thresholds: np.ndarray, grades: np.ndarray) ->
 def train(documents: DataFrame, ratings: DataFrame, top: int) -> GradeModel:
     """Fit on a bounded sample of rated documents (``ratings``: doc_id, grade from 0 to ``top``)."""
     graded = ratings.where(F.col("grade").between(0, top)).select("doc_id", F.col("grade").alias("label"))
-    rows = labelled_sample(documents, graded, SAMPLE_ROWS, SAMPLE_BYTES).collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
-    return fit([r["text"] for r in rows], [r["label"] for r in rows], top)
+    sample = labelled_sample(documents, graded, SAMPLE_ROWS)
+    return fit_bags(*labelled_bags(sample, _buckets, BITS, MIN_SHARE), top)
 
 
 def grade_documents(documents: DataFrame, model: GradeModel) -> DataFrame:

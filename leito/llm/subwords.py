@@ -5,6 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from leito.llm.common import map_rows, store
 
 _SPACE = 32
 
@@ -53,13 +57,46 @@ def bags_of_common(buckets_of: Callable[[str], np.ndarray], texts: list[str], bi
     common = np.flatnonzero(spread >= max(2, min_share * len(texts)))
     place = np.full(1 << bits, -1, np.int32)
     place[common] = np.arange(len(common))
-    bags = []
-    for text in texts:
-        found = buckets_of(text)
-        values, counts = np.unique(place[found], return_counts=True)
-        kept = values >= 0
-        bags.append((values[kept], (counts[kept] / max(1, len(found))).astype(np.float32)))
-    return common, bags
+    return common, [_bag(buckets_of(text), place) for text in texts]
+
+
+def _bag(found: np.ndarray, place: np.ndarray) -> Bag:
+    values, counts = np.unique(place[found], return_counts=True)
+    kept = values >= 0
+    return values[kept], (counts[kept] / max(1, len(found))).astype(np.float32)
+
+
+def labelled_bags(
+    sample: DataFrame, buckets_of: Callable[[str], np.ndarray], bits: int, min_share: float
+) -> tuple[np.ndarray, list[Bag], list[float]]:
+    """What ``bags_of_common`` gives for the texts of ``sample`` (doc_id, text, label), and their labels.
+
+    The texts stay on the workers: only bags are collected, which a long text
+    fills no further than with each common n-gram once.
+    """
+    sample = store(sample, "labelled")
+
+    def spread(columns: dict) -> dict:
+        found = [np.unique(buckets_of(text)) for text in columns["text"]]
+        buckets, texts = np.unique(np.concatenate(found or [np.zeros(0, np.uint32)]), return_counts=True)
+        return {"bucket": buckets.astype(np.int64), "texts": texts}
+
+    spreads = map_rows(sample.select("text"), spread, "bucket long, texts long").groupBy("bucket").agg(F.sum("texts").alias("texts"))
+    held = spreads.where(F.col("texts") >= max(2, min_share * sample.count())).select("bucket").toPandas()
+    common = np.sort(held["bucket"].to_numpy(np.int64))
+    shared = sample.sparkSession.sparkContext.broadcast(common)
+
+    def fill(columns: dict) -> dict:
+        place = np.full(1 << bits, -1, np.int32)
+        place[shared.value] = np.arange(len(shared.value))
+        bags = [_bag(buckets_of(text), place) for text in columns.pop("text")]
+        return columns | {"places": [p.tobytes() for p, _ in bags], "shares": [s.tobytes() for _, s in bags]}
+
+    kind = sample.schema["doc_id"].dataType.simpleString()
+    filled = map_rows(sample, fill, f"doc_id {kind}, label double, places binary, shares binary")
+    rows = sorted(filled.toLocalIterator(), key=lambda r: (r["doc_id"], r["places"], r["shares"]))
+    bags = [(np.frombuffer(r["places"], np.int32), np.frombuffer(r["shares"], np.float32)) for r in rows]
+    return common, bags, [r["label"] for r in rows]
 
 
 def batch_of(bags: list[Bag]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

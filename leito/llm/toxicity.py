@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leito.llm.common import id_remainder, labelled_sample, map_rows
-from leito.llm.subwords import WORDS_ONLY, bags_of_common, batch_of, subword_buckets
+from leito.llm.subwords import WORDS_ONLY, Bag, bags_of_common, batch_of, labelled_bags, subword_buckets
 
 BITS = 21
 LENGTHS = range(3, 6)
-#: Bounds of the labelled sample that the model is fitted on.
+#: Labelled documents that the model is fitted on at most.
 SAMPLE_ROWS = 10_000
-SAMPLE_BYTES = 24 << 20
+#: Share of the texts that must hold an n-gram for it to be learnt.
+MIN_SHARE = 0.002
 THRESHOLD = 0.3
 #: Texts in a training step, and passes over the training texts at most.
 BATCH = 32
@@ -48,13 +49,18 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(mean + self.bias, -40, 40))))
 
 
-def fit(
-    texts: list[str],
+def fit(texts: list[str], labels: list[float]) -> ToxicityModel:
+    """Train on texts at hand."""
+    return fit_bags(*bags_of_common(_buckets, texts, BITS, MIN_SHARE), labels)
+
+
+def fit_bags(
+    common: np.ndarray,
+    bags: list[Bag],
     labels: list[float],
     updates: int = 2_500,
     width: int = 8,
     rate: float = 0.2,
-    min_share: float = 0.002,
     damping: float = 3e-4,
 ) -> ToxicityModel:
     """Train embeddings and softmax together with AdaGrad over mini-batches.
@@ -62,7 +68,7 @@ def fit(
     The rows are passed over until about ``updates`` steps are taken, but no more
     than MAX_PASSES times: few rows need more passes to be learnt at all.
 
-    N-grams that fewer than two texts or ``min_share`` of them hold keep a zero
+    N-grams that fewer than two texts or MIN_SHARE of them hold keep a zero
     score, and ``damping`` slows the steps of the other rare ones, so that the
     model doesn't learn single texts by heart.
 
@@ -75,7 +81,6 @@ def fit(
     if len(set(labels)) < 2:
         return ToxicityModel(np.zeros(1 << BITS, np.float32), bias)
     random = np.random.default_rng(7)
-    common, bags = bags_of_common(_buckets, texts, BITS, min_share)
     embeddings = random.normal(0, 0.1, (len(common), width)).astype(np.float32)
     softmax = random.normal(0, 0.3, (width, 2)).astype(np.float32)
     offsets = np.array([0.0, bias])
@@ -105,11 +110,8 @@ def fit(
 
 def train(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit on a bounded sample of labelled documents (``labels``: doc_id, toxic)."""
-    rows = labelled_sample(
-        documents, labels.select("doc_id", F.col("toxic").alias("label")), SAMPLE_ROWS, SAMPLE_BYTES
-    ).collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["text"]))
-    return fit([r["text"] for r in rows], [r["label"] for r in rows])
+    sample = labelled_sample(documents, labels.select("doc_id", F.col("toxic").alias("label")), SAMPLE_ROWS)
+    return fit_bags(*labelled_bags(sample, _buckets, BITS, MIN_SHARE))
 
 
 def training_rows(doc_id: Column) -> Column:

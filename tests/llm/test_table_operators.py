@@ -281,6 +281,17 @@ def test_secrets_are_learnt_from_all_documents(spark):
     assert secret_scan.train(documents).threshold <= 1
 
 
+def test_long_labelled_texts_leave_room_for_the_others(spark):
+    rows = [(i, f"{'grumbo' if i % 2 else 'lovely'} words {i}", i % 2) for i in range(60)]
+    labels = spark.createDataFrame([(i, toxic) for i, _, toxic in rows], "doc_id long, toxic int")
+    documents = spark.createDataFrame([(i, text) for i, text, _ in rows], "doc_id long, text string")
+    long = documents.selectExpr("doc_id", "if(doc_id < 20, concat(text, repeat(' and so on', 200000)), text) as text")
+    model = toxicity.train(long, labels)
+    assert model.score("grumbo words") > 0.6 > 0.4 > model.score("lovely words")
+    plain = toxicity.fit([text for _, text, _ in rows], [float(toxic) for *_, toxic in rows])
+    assert np.allclose(toxicity.train(documents, labels).bucket_scores, plain.bucket_scores, atol=1e-4)
+
+
 def test_pipeline_stages_keep_the_columns_and_clean_documents(spark, tmp_path):
     chooser = random.Random(7)
     words = ["".join(chooser.choice("aeiourstlnm") for _ in range(5)) for _ in range(500)]
