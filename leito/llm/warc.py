@@ -3,8 +3,10 @@
 A payload that several pages share is stored once, in a response record; the
 other pages become revisit records that point to it. The reader checks each
 record's framing, length and payload digest. Where a check fails it searches for
-the next place at which a whole record (or a gzip member of records) can be read,
-goes on from there, and reports the bytes in between as a quarantined gap.
+the next place at which a whole record (or a gzip member with records) can be read,
+goes on from there, and reports the bytes in between as a quarantined gap. A damaged
+or truncated gzip member still gives its good records; gaps inside a member have the
+member's place.
 """
 
 from __future__ import annotations
@@ -125,8 +127,10 @@ class Found:
 
 def _read_record(data: bytes, at: int) -> Found | None:
     """The record that starts at ``at``, or None if any of its checks fails."""
-    head_end = data.find(b"\r\n\r\n", at, at + (1 << 16))
-    if head_end < 0 or not re.match(rb"WARC/\d\.\d\r\n", data[at : at + 10]):
+    if not re.match(rb"WARC/\d\.\d\r\n", data[at : at + 10]):
+        return None
+    head_end = data.find(b"\r\n\r\n", at)
+    if head_end < 0:
         return None
     headers = {}
     for line in data[at:head_end].split(b"\r\n")[1:]:
@@ -148,21 +152,34 @@ def _read_record(data: bytes, at: int) -> Found | None:
     return Found(at, start + int(size) + 4 - at, kind, headers, payload)
 
 
+def _decompress(data: bytes, at: int) -> tuple[bytes, int, bool]:
+    """What the gzip member at ``at`` yields up to its end or to damage, where that is, and whether it is whole."""
+    member, parts, size = zlib.decompressobj(31), [], 1 << 16
+    while at < len(data) and not member.eof:
+        before = member.copy()
+        try:
+            parts.append(member.decompress(data[at : at + size]))
+            at = min(at + size, len(data))
+        except zlib.error:
+            if size == 1:
+                break
+            member, size = before, size // 16  # smaller steps get closer to the damage
+    return b"".join(parts), at - len(member.unused_data), member.eof
+
+
 def _read_at(data: bytes, at: int) -> tuple[list[Found], int] | None:
     """Records of the version line or gzip member at ``at`` and where they end, or None."""
     if data[at : at + 3] != b"\x1f\x8b\x08":
         record = _read_record(data, at)
         return ([record], at + record.length) if record else None
-    member = zlib.decompressobj(31)
-    try:
-        inner = member.decompress(data[at:])
-    except zlib.error:
-        return None
-    if not member.eof:
+    inner, end, whole = _decompress(data, at)
+    found = list(salvage(inner))
+    if all(r.kind == "gap" for r in found):
         return None
-    end = len(data) - len(member.unused_data)
-    records = [Found(at, end - at, r.kind, r.headers, r.payload) for r in salvage(inner)]
-    return None if any(r.kind == "gap" for r in records) or not records else (records, end)
+    if not whole:  # damage can hide a member's end, so that the next one is taken for a part of it
+        later = (m.start() for m in _START.finditer(data, at + 1, end))
+        end = next((start for start in later if _read_at(data, start)), end)
+    return [Found(at, end - at, r.kind, r.headers, r.payload) for r in found], end
 
 
 def salvage(data: bytes) -> Iterator[Found]:

@@ -164,6 +164,29 @@ def test_salvage_recovers_records_around_damage():
     assert list(warc.salvage(b"")) == []
 
 
+def test_salvage_recovers_records_inside_a_damaged_member():
+    # The archives are damaged on purpose.
+    chooser = random.Random(15)
+    payloads = [chooser.randbytes(3000) for _ in range(40)]
+    records = [warc.page_record(i, "http://a.example/", payload, None, warc.WARC_DATE) for i, payload in enumerate(payloads)]
+
+    def read(data):
+        return [f.payload for f in warc.salvage(data) if f.kind == "response"]
+
+    bad_digest = gzip.compress(b"".join([*records[:5], records[5].replace(payloads[5], payloads[6]), *records[6:]]))
+    assert read(bad_digest) == payloads[:5] + payloads[6:]
+    assert [f.kind for f in warc.salvage(bad_digest)].count("gap") == 1
+    whole = gzip.compress(b"".join(records))
+    cut = read(whole[: len(whole) // 2])
+    assert len(cut) >= 18 and cut == payloads[: len(cut)]
+    assert read(whole[: len(whole) // 2] + gzip.compress(records[39])) == [*cut, payloads[39]]
+
+
+def test_salvage_reads_headers_of_any_length():
+    record = warc.page_record(1, "http://a.example/" + "x" * 100_000, b"payload", None, warc.WARC_DATE)
+    assert [f.payload for f in warc.salvage(record)] == [b"payload"]
+
+
 def test_packing_places_every_piece_without_gaps(spark, odd_documents):
     tokenizer = load_tokenizer(tokenizer_definition())
     packed = packing.pack(packing.token_pieces(odd_documents, tokenizer_definition(), capacity=64), capacity=64).collect()
