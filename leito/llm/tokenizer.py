@@ -9,6 +9,7 @@ text become their own id, as they do there.
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 from pathlib import Path
 
@@ -18,6 +19,9 @@ import tiktoken
 #: The split of the byte-level pre-tokenizer.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that the split pattern would need too much memory for: 1,000 characters or more.
+_LONG_GAP = re.compile(r"(?<![{0}])[{0}]{{1000,}}+".format("\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"))
+
 
 def _byte_of_character() -> dict[str, int]:
     """Byte-level vocabularies write visible bytes as themselves, the others from U+0100 on."""
@@ -41,6 +45,7 @@ class ByteTokenizer:
             if token not in special
         }
         self._encoding = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self._in_one_piece = tiktoken.Encoding("one piece", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
         self._special = set(special)
         by_id = {number: token for token, number in ranks.items()}
         by_id |= {number: token.encode() for token, number in special.items()}
@@ -49,7 +54,22 @@ class ByteTokenizer:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text as unsigned 32-bit integers."""
-        return self._encoding.encode_to_numpy(text, allowed_special=self._special)
+        try:
+            return self._encoding.encode_to_numpy(text, allowed_special=self._special)
+        except ValueError:  # the split pattern can't match a million white-space characters in a row
+            return self._encode_around_gaps(text)
+
+    def _encode_around_gaps(self, text: str) -> np.ndarray:
+        """Encode long white space by itself: one piece, but for a last character that belongs to the next word."""
+        parts, done = [], 0
+        for gap in _LONG_GAP.finditer(text):
+            end = gap.end()
+            if end < len(text) and not text.startswith(tuple(self._special), end):
+                end -= 1
+            parts.append(self._encoding.encode_to_numpy(text[done : gap.start()], allowed_special=self._special))
+            parts.append(self._in_one_piece.encode_to_numpy(text[gap.start() : end], disallowed_special=()))
+            done = end
+        return np.concatenate([*parts, self._encoding.encode_to_numpy(text[done:], allowed_special=self._special)])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, special tokens included."""
