@@ -10,7 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leito.llm import bloom_lm, bpe, fingerprints, ordinal_quality, packing, quality_rules, secret_scan, simhash, toxicity, warc
+from leito.llm import (
+    bloom_lm, bpe, fingerprints, ordinal_quality, packing, quality_rules, secret_scan, signature_search, simhash, spelling,
+    token_counts, toxicity, warc,
+)
 from leito.llm.common import id_remainder
 from leito.llm.tokenizer import read_definition
 from leito.session import scratch_dir
@@ -107,3 +110,19 @@ def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(toxicity.training_rows(F.col("doc_id")))
     return toxicity.score_toxicity(documents, toxicity.train(documents, labels))
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, from a cache of this run's own."""
+    cache = scratch_dir(spark, "token-counts")
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_definition(), cache)
+
+
+def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best documents for every benchmark item."""
+    return signature_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def group_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every frequent word of the documents and the word that it is probably a variant of."""
+    return spelling.group_spellings(read_table(spark, data_dir, "documents"))
