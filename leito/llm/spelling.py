@@ -12,7 +12,6 @@ same search over the cut tells which other subtrees a word must be looked for in
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from zlib import crc32
@@ -34,49 +33,51 @@ SLIP_RATE = 199
 GROUPS = 32
 MAX_GROUP_COUNT = 100
 #: Words of a subtree, and of a leaf, at most; words with the same counts are never parted.
-SUBTREE_WORDS = 20_000
-LEAF_WORDS = 32
+SUBTREE_WORDS = 5_000
+LEAF_WORDS = 64
+#: Letters of a word that are compared together with those of many others; longer words are compared one by one.
+ROW_LETTERS = 32
 #: Different words that a task counts before it passes them on.
 WORDS_HELD = 200_000
 
-_RUNS = re.compile(f"[A-Za-zÀ-ÿ]{{{MIN_LETTERS},}}")
-_LOWER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
+#: Maps A-Z to lower case and all Latin-1 characters but A-Z, a-z and U+00C0 to U+00FF to a space.
+_RUN_BYTES = bytes(b if b >= 0xC0 else ord(chr(b).lower()) if b < 128 and chr(b).isalpha() else 32 for b in range(256))
 
 
-def words_of(doc_id, text: str | None) -> Counter:
-    """The long runs of letters of a text, A-Z lower-cased, some with a letter left out.
+def add_words(words: dict[bytes, int], doc_id, text: str | None) -> None:
+    """Count the long runs of letters of a text, A-Z lower-cased, some with a letter left out.
 
-    Which run loses which letter follows from a checksum of the document's id and the
-    run, so that a typing slip hits all its occurrences in a document alike.
+    Letters are those of Latin-1, so a word is kept as one byte for each. Which run
+    loses which letter follows from a checksum of the document's id and the run: a
+    typing slip hits all its occurrences in a document alike.
     """
-    found = Counter()
-    for run, n in Counter(_RUNS.findall(text or "")).items():
-        run = run.translate(_LOWER)
-        check = crc32(f"{'' if doc_id is None else doc_id}:{run}".encode())
-        if check % SLIP_RATE == 0:
-            at = check % len(run)
-            run = run[:at] + run[at + 1 :]
-        found[run] += n
-    return found
+    start = crc32(f"{'' if doc_id is None else doc_id}:".encode())
+    runs = Counter((text or "").encode("latin-1", "replace").translate(_RUN_BYTES).split())
+    for run, n in runs.items():
+        if len(run) >= MIN_LETTERS:
+            check = crc32(run if run.isascii() else run.decode("latin-1").encode(), start)
+            if check % SLIP_RATE == 0:
+                at = check % len(run)
+                run = run[:at] + run[at + 1 :]
+            words[run] = words.get(run, 0) + n
 
 
 def count_words(documents: DataFrame) -> DataFrame:
     """Words of MIN_LETTERS characters with MIN_COUNT occurrences or more: word, n, letters."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = Counter()
-
-        def counted() -> pa.RecordBatch:
-            kept = {word: n for word, n in held.items() if len(word) >= MIN_LETTERS}
-            held.clear()
-            return pa.RecordBatch.from_arrays([pa.array(kept, pa.string()), pa.array(kept.values(), pa.int64())], ["word", "n"])
+    def counted(held: dict[bytes, int]) -> pa.RecordBatch:
+        kept = {word.decode("latin-1"): n for word, n in held.items() if len(word) >= MIN_LETTERS}
+        return pa.RecordBatch.from_arrays([pa.array(kept, pa.string()), pa.array(kept.values(), pa.int64())], ["word", "n"])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                held.update(words_of(doc_id, text))
+                add_words(held, doc_id, text)
                 if len(held) > WORDS_HELD:
-                    yield counted()
-        yield counted()
+                    yield counted(held)
+                    held = {}
+        yield counted(held)
 
     counts = documents.select("doc_id", "text").mapInArrow(count, "word string, n long")
     frequent = counts.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT)
@@ -104,7 +105,10 @@ class LetterTrie:
     def __init__(self, counts: np.ndarray, depths: np.ndarray | None = None) -> None:
         self.order = np.lexsort(counts.T[::-1])
         self.counts = counts[self.order]
-        self.inside = None if depths is None else np.arange(GROUPS) < depths[self.order, None]
+        inside = np.ones((len(counts), GROUPS), bool) if depths is None else np.arange(GROUPS) < depths[self.order, None]
+        self.inside = inside.astype(np.float32)
+        self.values = self.counts.astype(np.float32)
+        self.sums, self.squares = self.values.sum(1), (self.values**2).sum(1)
 
     def near(self, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of a row of the trie and a row of ``wanted`` within the budget.
@@ -128,19 +132,45 @@ class LetterTrie:
                     waiting.append((start + low, start + high, depth + 1, rows[kept], now[:, kept]))
 
     def _leaf(self, start: int, end: int, wanted: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """One letter more and one fewer: sums differ by at most 1, and squared differences add up to at most 2."""
         for low in range(start, end, LEAF_WORDS):
-            leaf = self.counts[low : min(end, low + LEAF_WORDS)]
-            for at in range(0, len(rows), 4096):
-                more = wanted[rows[at : at + 4096], None] - leaf
-                if self.inside is not None:
-                    more = more * self.inside[low : low + len(leaf)]
-                fits = (np.maximum(more, 0).sum(2) <= 1) & (np.maximum(-more, 0).sum(2) <= 1)
-                row, word = np.nonzero(fits)
+            leaf = slice(low, min(end, low + LEAF_WORDS))
+            for at in range(0, len(rows), 8192):
+                asked = wanted[rows[at : at + 8192]].astype(np.float32)
+                apart = asked**2 @ self.inside[leaf].T - 2 * asked @ self.values[leaf].T + self.squares[leaf]
+                row, word = np.nonzero((apart <= 2) & (np.abs(asked @ self.inside[leaf].T - self.sums[leaf]) <= 1))
                 yield self.order[low + word], rows[at + row]
 
 
+class Words:
+    """Words as rows of characters, from the left and from the right, to compare many pairs at once."""
+
+    def __init__(self, words: list[str]) -> None:
+        self.words = words
+        self.sizes = np.array([len(word) for word in words], np.int64)
+        self.left = self._rows([word[:ROW_LETTERS] for word in words])
+        self.right = self._rows([word[: -ROW_LETTERS - 1 : -1] for word in words])
+
+    @staticmethod
+    def _rows(words: list[str]) -> np.ndarray:
+        joined = "".join(word.ljust(ROW_LETTERS, "\0") for word in words)
+        return np.frombuffer(joined.encode("latin-1"), np.uint8).reshape(-1, ROW_LETTERS)
+
+    def one_edit_apart(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether one inserted, deleted or replaced character makes word ``a`` into word ``b``, for pairs of different words.
+
+        It does if what they share at the start and at the end leaves out one character of the longer.
+        """
+        longer = np.maximum(self.sizes[a], self.sizes[b])
+        shared = sum((rows[a] == rows[b]).argmin(1) for rows in (self.left, self.right))
+        close = (np.abs(self.sizes[a] - self.sizes[b]) <= 1) & (shared >= longer - 1)
+        for i in np.flatnonzero(longer >= ROW_LETTERS).tolist():
+            close[i] = one_edit_apart(self.words[a[i]], self.words[b[i]])
+        return close
+
+
 def one_edit_apart(a: str, b: str) -> bool:
-    """Whether one inserted, deleted or replaced character makes ``a`` into ``b``."""
+    """What ``Words`` finds for many pairs, for two words of any length."""
     if len(a) < len(b):
         a, b = b, a
     if a == b or len(a) - len(b) > 1:
@@ -160,7 +190,7 @@ def cut_trie(words: DataFrame, most: int = SUBTREE_WORDS) -> list[bytes]:
     if words.count() <= most:
         return large
     while large:
-        above = F.broadcast(spark.createDataFrame([(bytearray(path),) for path in large], "above binary"))
+        above = F.broadcast(spark.createDataFrame(pa.table({"above": pa.array(large, pa.binary())})))
         inside = words.join(above, F.substring("letters", 1, depth) == F.col("above"))
         depth += 1
         rows = inside.groupBy(F.substring("letters", 1, depth).alias("path")).count().collect()
@@ -209,16 +239,13 @@ def _compare(sent: pa.Table) -> pa.Table:
     n = sent["n"].to_numpy()
     held = np.flatnonzero(own)
     counts = letter_counts(words)
-    left, right = [], []
+    compared, found = Words(words), [np.zeros((2, 0), np.int64)]
     for row, word in LetterTrie(counts[held]).near(counts) if len(held) else ():
-        for a, b in zip(held[row].tolist(), word.tolist()):
-            if a != b and one_edit_apart(words[a], words[b]):
-                left.append(b)
-                right.append(a)
-                if not own[b]:  # for two words of the subtree, the search finds both directions
-                    left.append(a)
-                    right.append(b)
-    word, near = np.array(left, np.int64), np.array(right, np.int64)
+        pairs = np.stack([word, held[row]])
+        pairs = pairs[:, pairs[0] != pairs[1]]
+        pairs = pairs[:, compared.one_edit_apart(*pairs)]
+        found += [pairs, pairs[::-1, ~own[pairs[0]]]]  # for two words of the subtree, the search finds both directions
+    word, near = np.concatenate(found, axis=1)
     order = np.lexsort((near, -n[near], word))  # words are sorted, so the smaller of equally frequent ones is first
     word, near = word[order], near[order]
     _, first, n_near = np.unique(word, return_index=True, return_counts=True)
