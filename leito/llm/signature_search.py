@@ -4,7 +4,7 @@ Every document has a Bloom signature of its terms. A block of documents stores t
 signatures by bit position: one row of bits per position, one bit per document. The
 rows of a term's positions, combined, tell which documents may hold it. A term is
 also entered once for each count level that it reaches in the document (twice, three
-times, four, six ...), so the rows bound its count too. Since signatures err only
+times and so on), so the rows bound its count too. Since signatures err only
 upwards, weighted sums over them are upper bounds of the scores.
 
 The best bounds name a few documents per query whose exact scores set a bar. Every
@@ -35,9 +35,9 @@ QUERIES_AT_ONCE = 500
 #: Documents in a block at most, and bits of its slices.
 BLOCK_DOCUMENTS = 512
 BLOCK_BITS = 1 << 25
-BITS_PER_ENTRY = 10
+BITS_PER_ENTRY = 16
 MAX_SIGNATURE_BITS = 1 << 22
-PROBES = 4
+PROBES = 6
 #: Cells of the tables of counts that a task works on at a time.
 CELLS = 1 << 22
 #: Candidates that are sent to every task; more are joined with a shuffle.
@@ -45,8 +45,8 @@ MAX_BROADCAST_ROWS = 100_000
 #: Parts that the candidates of one query are first ranked in.
 RANK_PARTS = 64
 
-#: Counts from which a term is entered again: 1, 2, 3, 4, 6, 8, 12, 16 ...
-LEVELS = np.array(sorted({1} | {base << k for k in range(41) for base in (2, 3)}), np.int64)
+#: Counts from which a term is entered again: 1, 2, 3 ... 16, 18, 20 ... 32, 36, 40 ...
+LEVELS = np.array(sorted(set(range(1, 8)) | {base << k for k in range(38) for base in range(8, 16)}), np.int64)
 
 #: Maps A-Z to lower case and every ASCII character but letters and digits to a space.
 _TERM_BYTES = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(256))

@@ -142,7 +142,7 @@ def test_signatures_never_bound_a_count_too_low():
     most = bounds.counts(slices, block["levels"])[:, :21]
     real = np.array([[c[term] for c in texts] for term in vocabulary])
     assert (most >= real).all()
-    assert (most <= 1.5 * real).mean() > 0.9
+    assert (most <= 1.13 * real).mean() > 0.9
 
 
 def test_search_with_empty_tables(spark, documents, no_documents):
