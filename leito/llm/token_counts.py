@@ -58,14 +58,15 @@ def count_tokens(documents: DataFrame, definition: str, cache: str, limit: int =
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     digest = content_digest(F.col("text")).alias("content")
     digests = store(texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), digest), "digests")
-    missing = digests.select("content").distinct().join(cached_counts(spark, cache, tokenizer), "content", "left_anti")
-    missing = store(missing, "missing")
+    wanted = digests.select("content").distinct()
+    missing = store(wanted.join(cached_counts(spark, cache, tokenizer), "content", "left_anti"), "missing")
     if not missing.isEmpty():
         # max() is any copy: all texts of a group are equal. Unlike first(), it lets Spark drop known texts beforehand.
         different = texts.groupBy(digest).agg(F.max("text").alias("text")).join(missing, "content", "left_semi")
         counted = _encoded_sizes(different, definition).withColumn("tokenizer", F.lit(tokenizer))
         counted.write.mode("append").partitionBy("tokenizer").parquet(cache)
-    counts = cached_counts(spark, cache, tokenizer)
+    # Stored, so that the join with the documents can split what copies of one text fill.
+    counts = store(wanted.join(cached_counts(spark, cache, tokenizer), "content"), "counts")
     return digests.join(counts, "content", "left").select(
         "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")
     )
