@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leito.functions.filenames import source_key
-from leito.schemas import ADMISSION_COLUMNS, ADMISSION_SCHEMA, PARTITION_COLUMNS
+from leito.schemas import ADMISSION_COLUMNS, ADMISSION_SCHEMA, PARTITION_COLUMNS, RAW_COLUMNS
 from leito.session import scratch_dir
 from leito.sources import archives, landing, tables
 from leito.sources.archives import Decoder, read_gzip_csv
@@ -150,6 +150,33 @@ def republished_decodes(
     return archives.decode_archives_with_report(spread_files(with_content(republished, listing)), decoder)
 
 
+def content_marks(rows: DataFrame, prefix: str) -> DataFrame:
+    """For each file, its number of records and two sums of their hashes.
+
+    They are equal for files with the same records in any order. Rows are summed up
+    in every task first, so a file's records are never gathered.
+    """
+    values = [F.col(c) for c in RAW_COLUMNS]
+    hashes = (F.xxhash64(*values), F.xxhash64(F.lit("again"), *values))
+    return rows.groupBy("source_key").agg(
+        F.count(F.lit(1)).alias(f"{prefix}_records"),
+        *(F.sum(h.cast("decimal(20,0)")).alias(f"{prefix}_hash_{i}") for i, h in enumerate(hashes)),
+    )
+
+
+def corrected_files(decoded: DataFrame, table: DataFrame) -> DataFrame:
+    """Files of a decode report whose records differ from those that ``table`` has of them.
+
+    Gives source_key, year and state. Files that didn't decode are left out.
+    """
+    good = decoded.where(~F.col("is_record") & F.col("decode_error").isNull()).select("source_key", *PARTITION_COLUMNS).distinct()
+    new = content_marks(archives.records_only(decoded), "new")
+    old = content_marks(tables.only_partitions(table, tables.partitions_of(good)), "old")
+    both = good.join(new, "source_key", "left").join(old, "source_key", "left")
+    same = [F.col(c).eqNullSafe(F.col(c.replace("new", "old", 1))) for c in new.columns[1:]]
+    return both.where(~(same[0] & same[1] & same[2])).select("source_key", *PARTITION_COLUMNS)
+
+
 def reload_republished_files(
     spark: SparkSession,
     table_root: str,
@@ -157,38 +184,45 @@ def reload_republished_files(
     work_root: str,
     min_year: int = landing.DEFAULT_MIN_YEAR,
     decoder: Decoder = read_gzip_csv,
+    outdated_root: str | None = None,
 ) -> DataFrame:
     """Replace the rows of every republished, decodable file with its current content.
 
     Steps: decode the republished files once into ``work_root/decoded``
     (status rows and records), list the undecodable ones in
-    ``work_root/quarantine``, build the new contents of only the touched
-    (year, state) partitions in ``work_root/staged`` and swap them in with a
+    ``work_root/quarantine`` and those whose records have changed in
+    ``work_root/corrected``, build the new contents of only the (year, state)
+    partitions with changed files in ``work_root/staged`` and swap them in with a
     dynamic partition overwrite. A partition is replaced in one commit, so a
     file's old and new rows never coexist, and other partitions' files are
     not rewritten. Rows of undecodable files stay as they are. Returns the
     quarantine report (path, source_key, decode_error).
+
+    With ``outdated_root``, the partitions about to change are first added to the
+    table there, for those who keep figures worked out from them.
     """
     table = tables.scan_partitioned(spark, table_root)
     report = republished_decodes(listing, table, min_year, decoder)
     report.write.mode("overwrite").parquet(f"{work_root}/decoded")
-    decoded = spark.read.parquet(f"{work_root}/decoded")
-    status = decoded.where(~F.col("is_record"))
-    quarantine = status.where(F.col("decode_error").isNotNull()).select("path", "source_key", "decode_error")
-    quarantine.write.mode("overwrite").parquet(f"{work_root}/quarantine")
+    decoded = spark.read.schema(report.schema).parquet(f"{work_root}/decoded")
+    failed = decoded.where(F.col("decode_error").isNotNull()).select("path", "source_key", "decode_error")
+    failed.write.mode("overwrite").parquet(f"{work_root}/quarantine")
+    corrected_files(decoded, table).write.mode("overwrite").parquet(f"{work_root}/corrected")
+    corrected = spark.read.schema("source_key string, year long, state string").parquet(f"{work_root}/corrected")
 
-    replaced = status.where(F.col("decode_error").isNull()).select("source_key", "year", "state")
-    touched = tables.partitions_of(replaced)
+    touched = tables.partitions_of(corrected)
     if touched:
-        new_rows = archives.records_only(decoded)
-        # Replaced file keys are one row per file; broadcasting them keeps the
+        if outdated_root:
+            corrected.select(*PARTITION_COLUMNS).distinct().write.mode("append").parquet(outdated_root)
+        # Corrected file keys are one row per file; broadcasting them keeps the
         # table's rows from shuffling by file, where one large file would meet in
         # a single task.
         old = tables.only_partitions(table, touched)
-        replaced_keys = replaced.select("source_key")
-        if replaced_keys.count() <= MAX_BROADCAST_KEYS:
-            replaced_keys = F.broadcast(replaced_keys)
-        kept = old.join(replaced_keys, "source_key", "left_anti")
+        keys = corrected.select("source_key")
+        if keys.count() <= MAX_BROADCAST_KEYS:
+            keys = F.broadcast(keys)
+        new_rows = archives.records_only(decoded).join(keys, "source_key", "left_semi")
+        kept = old.join(keys, "source_key", "left_anti")
         staged = kept.select(*ADMISSION_COLUMNS).unionByName(new_rows.select(*ADMISSION_COLUMNS))
         staged.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(f"{work_root}/staged")
         fresh = tables.scan_partitioned(spark, f"{work_root}/staged")
@@ -200,4 +234,4 @@ def reload_republished_files(
         )
         for year, state in sorted(set(touched) - set(tables.partitions_of(fresh))):
             tables.empty_partition(spark, table_root, year, state)
-    return spark.read.parquet(f"{work_root}/quarantine")
+    return spark.read.schema(failed.schema).parquet(f"{work_root}/quarantine")

@@ -23,6 +23,8 @@ from leito.sources.archives import Decoder, read_gzip_csv
 from leito.sources.chapters import ChapterLookup, read_chapter_csv
 from leito.sources.native import read_native
 
+OUTDATED_COLUMNS = "year long, state string"
+
 
 def build_stats(landed: DataFrame, lookup: ChapterLookup) -> DataFrame:
     """The shared mart aggregate over every landed row."""
@@ -46,12 +48,43 @@ def refresh_touched_marts(
     """Recompute the marts of the given (year, state) partitions from all their rows.
 
     Only those partitions are read from the landed table and only their mart
-    folders are replaced; every other partition keeps its files.
+    folders are replaced; every other partition keeps its files. A partition that has
+    no rows left is emptied in every mart.
     """
     if not touched:
         return
+    spark = landed.sparkSession
     stats = build_stats(tables.only_partitions(landed, touched), lookup).checkpoint(eager=True)
     tables.write_marts(M.combined_marts(stats), mart_root, partitions="touched")
+    for year, state in sorted(set(touched) - set(tables.partitions_of(stats))):
+        for name, schema in tables.MART_SCHEMAS.items():
+            tables.empty_partition(spark, tables.mart_path(mart_root, name), year, state, schema)
+
+
+def outdated_path(mart_root: str) -> str:
+    """Where partitions wait whose landed rows were corrected since the marts were computed."""
+    return f"{mart_root.rstrip('/')}/outdated"
+
+
+def corrected_partitions(spark: SparkSession, mart_root: str) -> list[tuple[int, str]]:
+    """Partitions that wait for a refresh after corrections."""
+    path = outdated_path(mart_root)
+    if not tables.table_exists(spark, path):
+        return []
+    return tables.partitions_of(spark.read.schema(OUTDATED_COLUMNS).parquet(path))
+
+
+def refresh_outdated(spark: SparkSession, landed: DataFrame, lookup: ChapterLookup, mart_root: str) -> None:
+    """Refresh the mart partitions with corrected rows or with another number of rows than landed.
+
+    The list of corrected partitions is emptied last, so a run that stops before that
+    leaves them to the next one.
+    """
+    corrected = corrected_partitions(spark, mart_root)
+    outdated = outdated_partitions(landed, tables.read_mart(spark, mart_root, "mart_mortality_rate"))
+    refresh_touched_marts(landed, lookup, mart_root, sorted({*corrected, *outdated}))
+    if corrected:
+        spark.createDataFrame([], OUTDATED_COLUMNS).write.mode("overwrite").parquet(outdated_path(mart_root))
 
 
 def outdated_partitions(landed: DataFrame, mart: DataFrame) -> list[tuple[int, str]]:
@@ -75,14 +108,37 @@ def incremental_mart_refresh(
     """Land new files, then refresh only the mart partitions that are out of date.
 
     These are found by comparing row counts, so files that an interrupted run
-    landed without refreshing the marts are caught up with. Returns the combined
+    landed without refreshing the marts are caught up with, and from the list that
+    reloads of corrected files leave. Returns the combined
     marts read back; they equal a full rebuild over all landed rows.
     """
     landed_before = tables.landed_table(spark, base, table_root)
     ingest.land_pending(spark, listing, landed_before, table_root, min_year, decoder)
     landed = tables.landed_table(spark, base, table_root)
-    outdated = outdated_partitions(landed, tables.read_mart(spark, mart_root, "mart_mortality_rate"))
-    refresh_touched_marts(landed, lookup, mart_root, outdated)
+    refresh_outdated(spark, landed, lookup, mart_root)
+    return tables.read_marts_combined(spark, mart_root)
+
+
+def refresh_corrected_marts(
+    spark: SparkSession,
+    table_root: str,
+    listing: DataFrame,
+    work_root: str,
+    lookup: ChapterLookup,
+    mart_root: str,
+    min_year: int = landing.DEFAULT_MIN_YEAR,
+    decoder: Decoder = read_gzip_csv,
+) -> DataFrame:
+    """Take over corrected files and refresh only the mart partitions that they change.
+
+    A file counts as corrected when any value of its records differs, even if there
+    are as many as before. Undecodable files are listed in ``work_root/quarantine``.
+    Returns the combined marts read back; they equal a full rebuild.
+    """
+    ingest.reload_republished_files(
+        spark, table_root, listing, work_root, min_year, decoder, outdated_root=outdated_path(mart_root)
+    )
+    refresh_outdated(spark, tables.scan_partitioned(spark, table_root), lookup, mart_root)
     return tables.read_marts_combined(spark, mart_root)
 
 

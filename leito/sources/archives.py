@@ -14,6 +14,7 @@ another. :mod:`leito.sources.native` has the one for the source's native format.
 
 from __future__ import annotations
 
+import csv
 import gzip
 import io
 import sys
@@ -52,18 +53,17 @@ def read_gzip_csv(content: bytes) -> Iterator[pa.Table]:
     Values keep their spaces; an empty unquoted field is null and a quoted
     empty field is an empty string. Raises ``ArchiveError``, maybe after some
     tables, for truncated or non-gzip content, text that is not UTF-8, a header
-    other than the 25 column names in order, or a record with another number of
-    fields.
+    other than exactly the 25 column names in order, or a record with another number
+    of fields, such as a blank line.
     """
     try:
         header = gzip.GzipFile(fileobj=io.BytesIO(content)).readline().decode("utf-8")
-        names = [h.strip().strip('"') for h in header.rstrip("\r\n").split(",")]
-        if names != RAW_COLUMNS:
+        if next(csv.reader([header]), None) != RAW_COLUMNS:
             raise ArchiveError(f"unexpected header: {header[:200]!r}")
         reader = pacsv.open_csv(
             gzip.GzipFile(fileobj=io.BytesIO(content)),
             read_options=pacsv.ReadOptions(use_threads=False, block_size=BLOCK_BYTES),
-            parse_options=pacsv.ParseOptions(delimiter=",", quote_char='"', double_quote=True, newlines_in_values=True),
+            parse_options=pacsv.ParseOptions(delimiter=",", quote_char='"', double_quote=True, newlines_in_values=True, ignore_empty_lines=False),
             convert_options=pacsv.ConvertOptions(
                 column_types=_STRING_TYPES,
                 null_values=[""],
@@ -73,15 +73,25 @@ def read_gzip_csv(content: bytes) -> Iterator[pa.Table]:
             ),
         )
         for batch in reader:
+            # A blank line is read as a record without values, which may also be a line of commas only.
+            if all(column.null_count for column in batch.columns) and _has_blank_line(content):
+                raise ArchiveError("a blank line among the records")
             yield pa.Table.from_batches([batch])
     except UnicodeDecodeError as exc:
         raise ArchiveError(f"not UTF-8: {exc}") from exc
+    except csv.Error as exc:
+        raise ArchiveError(f"malformed header: {exc}") from exc
     except pa.ArrowInvalid as exc:
         raise ArchiveError(f"malformed CSV: {exc}") from exc
     except (OSError, EOFError, zlib.error) as exc:
         raise ArchiveError(f"not complete gzip data: {exc}") from exc
 
 
+def _has_blank_line(content: bytes) -> bool:
+    lines = io.TextIOWrapper(gzip.GzipFile(fileobj=io.BytesIO(content)), "utf-8", newline="")
+    return any(not fields for fields in csv.reader(lines))
+
+
 def decode_gzip_csv(content: bytes) -> pa.Table:
     """All records of one archive as a single table."""
     empty = pa.schema(list(_STRING_TYPES.items())).empty_table()

@@ -141,9 +141,9 @@ def only_partitions(table: DataFrame, wanted: Sequence[tuple[int, str]]) -> Data
     return table.where(condition)
 
 
-def empty_partition(spark: SparkSession, root: str, year: int, state: str) -> None:
+def empty_partition(spark: SparkSession, root: str, year: int, state: str, schema: T.StructType = ADMISSION_SCHEMA) -> None:
     """Replace one partition's files by an empty one, for a partition that has lost all its rows."""
-    fields = [f for f in ADMISSION_SCHEMA if f.name not in PARTITION_COLUMNS]
+    fields = [f for f in schema if f.name not in PARTITION_COLUMNS]
     empty = spark.createDataFrame([], T.StructType(fields))
     empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/year={year}/state={state}")
 
@@ -196,7 +196,7 @@ def write_marts(combined: DataFrame, root: str, partitions: str = "all") -> None
             .partitionBy(*PARTITION_COLUMNS)
             .parquet(mart_path(root, name))
         )
-    MartCache.forget(root)
+    MartCache.forget(combined.sparkSession, root)
 
 
 def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -224,7 +224,8 @@ class MartCache:
     Dashboard requests (rankings for several thresholds) reuse the cached
     copies. Writing the marts drops them, so that the next request reads the new
     tables. :meth:`open` keeps one cache in all: opening another mart folder
-    drops the copies of the one before.
+    drops the copies of the one before. Copies end with their Spark application: a
+    session that was stopped and started again reads the tables anew.
     """
 
     _open: dict[str, MartCache] = {}
@@ -232,18 +233,27 @@ class MartCache:
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> MartCache:
         """The cache of the marts at ``root``, the same one for every request."""
+        cls._forget_stopped(spark)
         for other in [r for r in cls._open if r != root]:
             cls._open.pop(other).refresh()
         return cls._open.setdefault(root, cls(spark, root))
 
     @classmethod
-    def forget(cls, root: str) -> None:
+    def forget(cls, spark: SparkSession, root: str) -> None:
         """Drop the copies of the marts at ``root`` after they were rewritten."""
+        cls._forget_stopped(spark)
         if root in cls._open:
             cls._open[root].refresh()
 
+    @classmethod
+    def _forget_stopped(cls, spark: SparkSession) -> None:
+        """Let go of caches of applications that have ended; their memory went with them."""
+        running = spark.sparkContext.applicationId
+        cls._open = {root: cache for root, cache in cls._open.items() if cache.application == running}
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self.application = spark.sparkContext.applicationId
         self.root = root
         self._frames: dict[str, DataFrame] = {}
 
