@@ -7,7 +7,9 @@ partial rows per task. Windows only see the aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from math import log
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leito.functions.measures import age_band, to_cents, trimmed, yyyymmdd_date
@@ -21,6 +23,8 @@ from leito.sources.chapters import ChapterLookup
 # by this many standard deviations.
 ALERT_CASES = 100
 ALERT_DEVIATIONS = 1.96
+# Evidence of doubled odds of death from which a hospital's month is an alert.
+CUSUM_LIMIT = 4.5
 
 
 def whole_stays(raw: DataFrame) -> DataFrame:
@@ -99,33 +103,60 @@ def hospital_peak_occupancy(raw: DataFrame) -> DataFrame:
     )
 
 
-def hospital_standardized_mortality(typed: DataFrame, lookup: ChapterLookup) -> DataFrame:
-    """Deaths of each hospital and year against those expected from its patients.
+def counts_with_risk(typed: DataFrame, lookup: ChapterLookup, keys: list[Column]) -> DataFrame:
+    """Cases and deaths per ``keys`` and group of like patients, with the group's ``risk``.
 
-    A patient's expected risk is the mortality of all patients of the same year, age
-    band, sex and diagnosis chapter. ``smr`` is deaths over expected deaths, null
-    where none are expected. Records without a hospital or a 0 or 1 for death are
-    left out.
+    Patients are alike by year, age band, sex and diagnosis chapter; their risk is the
+    mortality of all of them, wherever treated. Records without a hospital or a 0 or 1
+    for death are left out.
     """
     group = ["year", "age_band", "sexo", "description"]
-    counts = (
-        typed.where(F.col("morte").isin(0, 1) & F.col("CNES").isNotNull())
-        .select(
-            "year", upper_state(), F.col("CNES").alias("cnes"), age_band("idade").alias("age_band"),
-            F.col("SEXO").alias("sexo"), lookup.description("DIAG_PRINC").alias("description"), "morte",
-        )
-        .groupBy(*group, "state", "cnes")
-        .agg(F.count(F.lit(1)).alias("cases"), F.sum("morte").alias("deaths"))
+    known = typed.where(F.col("morte").isin(0, 1) & F.col("CNES").isNotNull()).select(
+        "year", age_band("idade").alias("age_band"), F.col("SEXO").alias("sexo"),
+        lookup.description("DIAG_PRINC").alias("description"), "morte", F.struct(*keys).alias("keys"),
     )
+    counts = known.groupBy(*group, "keys").agg(F.count(F.lit(1)).alias("cases"), F.sum("morte").alias("deaths"))
     alike = Window.partitionBy(*group)
     risk = F.sum("deaths").over(alike) / F.sum("cases").over(alike)
-    hospitals = counts.withColumn("expected", F.col("cases") * risk).groupBy("year", "state", "cnes").agg(
+    return counts.select("year", "keys.*", "cases", "deaths", risk.alias("risk"))
+
+
+def hospital_standardized_mortality(typed: DataFrame, lookup: ChapterLookup) -> DataFrame:
+    """Deaths of each hospital and year against those expected from its patients' risks.
+
+    ``smr`` is deaths over expected deaths, null where none are expected.
+    """
+    counts = counts_with_risk(typed, lookup, [upper_state(), F.col("CNES").alias("cnes")])
+    hospitals = counts.withColumn("expected", F.col("cases") * F.col("risk")).groupBy("year", "state", "cnes").agg(
         F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"), F.sum("expected").alias("expected_deaths")
     )
     ratio = F.when(F.col("expected_deaths") > 0, F.col("deaths") / F.col("expected_deaths"))
     return hospitals.withColumn("smr", ratio)
 
 
+def hospital_mortality_cusum(typed: DataFrame, lookup: ChapterLookup, limit: float = CUSUM_LIMIT) -> DataFrame:
+    """Monthly evidence that a hospital's patients die more often than their risks explain.
+
+    A month's ``score`` weighs doubled odds of death against the expected ones. ``cusum``
+    adds the scores up and never falls below 0, so that good months can't hide a later
+    drift; from ``limit`` on it is an alert. A month belongs to the discharge, and months
+    without records are passed over. The running sum needs no loop: it is the total so
+    far less the lowest total before, if that is below 0.
+    """
+    month = F.date_format(yyyymmdd_date("DT_SAIDA"), "yyyyMM").alias("month")
+    counts = counts_with_risk(typed, lookup, [F.col("CNES").alias("cnes"), month]).where("month is not null")
+    months = counts.groupBy("cnes", "month").agg(
+        F.sum("cases").alias("cases"),
+        F.sum("deaths").alias("deaths"),
+        F.sum(F.col("cases") * F.col("risk")).alias("expected_deaths"),
+        (F.sum("deaths") * log(2) - F.sum(F.col("cases") * F.log1p("risk"))).alias("score"),
+    )
+    so_far = Window.partitionBy("cnes").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = months.withColumn("total", F.sum("score").over(so_far))
+    cusum = F.col("total") - F.least(F.lit(0.0), F.min("total").over(so_far))
+    return totals.withColumn("cusum", cusum).select(*months.columns, "cusum", (F.col("cusum") >= limit).alias("alert"))
+
+
 def diagnosis_surge_alerts(raw: DataFrame, min_cases: int = ALERT_CASES) -> DataFrame:
     """Diagnoses that take an unusual share of a month's discharges for the season.
 

@@ -392,3 +392,24 @@ def malformed_diagnosis_codes(raw: DataFrame) -> DataFrame:
     )
     cleaned = F.upper(trimmed("diag_princ"))
     return counts.select("diag_princ", "cases", F.when(cleaned.rlike(WELL_FORMED_CODE), cleaned).alias("cleaned"))
+
+
+CUBE_COLUMNS = ("year", "state", "description", "sexo")
+
+
+def admissions_cube(staged: DataFrame, lookup: ChapterLookup) -> DataFrame:
+    """Subtotals by every combination of year, state, chapter description and sex.
+
+    ``split_by`` names the columns that a row is split by, and is empty for the grand
+    total; the other columns are null. All 16 combinations are worked out from one
+    aggregate of the admissions, which has a row per code, state, year and sex at most.
+    """
+    finest = staged.groupBy("year", upper_state(), "diag_princ", "sexo").agg(*measure_aggregates())
+    sums = [c for c in finest.columns if c not in ("year", "state", "diag_princ", "sexo")]
+    described = finest.withColumn("description", lookup.description("diag_princ"))
+    used = F.concat_ws(",", *(F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_COLUMNS))
+    cube = described.cube(*CUBE_COLUMNS).agg(used.alias("split_by"), *(F.sum(c).alias(c) for c in sums))
+    return cube.select(
+        "split_by", *CUBE_COLUMNS, "cases", "deaths", mortality_pct().alias("mortality_pct"), avg_days().alias("avg_days"),
+        total_cost().alias("total_cost"),
+    )

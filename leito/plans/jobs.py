@@ -17,9 +17,11 @@ from leito.operators import audits as A
 from leito.operators import distribution as D
 from leito.operators import hospital_care as H
 from leito.operators import marts as M
+from leito.operators import privacy, regions, risk
 from leito.operators import quality as Q
 from leito.operators import staging as S
 from leito.operators import summaries as U
+from leito.plans import history
 from leito.plans import ingest as I
 from leito.plans import refresh as R
 from leito.schemas import ADMISSION_COLUMNS, ENRICHED_COLUMNS, MANIFEST_COLUMNS, MART_KEYS, STAGED_COLUMNS
@@ -355,6 +357,26 @@ def diagnosis_totals_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.diagnosis_totals_all_years(_staged(spark, data_dir), _lookup(spark, data_dir))
 
 
+def admissions_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every subtotal by year, state, diagnosis chapter and sex."""
+    return U.admissions_cube(_staged(spark, data_dir), _lookup(spark, data_dir))
+
+
+def preventable_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Admissions that good primary care could have avoided, per year and municipality."""
+    return regions.preventable_admissions(_raw(spark, data_dir))
+
+
+def catchment_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Municipalities grouped into regions that treat most of their residents."""
+    return regions.catchment_regions(H.patient_flows(_typed(spark, data_dir)))
+
+
+def deidentified_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Single records for researchers, with places coarse enough that nobody stands out."""
+    return privacy.deidentified_extract(_raw(spark, data_dir))
+
+
 # Stays and hospitals
 
 
@@ -378,6 +400,16 @@ def hospital_standardized_mortality(spark: SparkSession, data_dir: str) -> DataF
     return H.hospital_standardized_mortality(_typed(spark, data_dir), _lookup(spark, data_dir))
 
 
+def hospital_mortality_cusum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month in which a hospital's deaths drift above what its patients' risks explain."""
+    return H.hospital_mortality_cusum(_typed(spark, data_dir), _lookup(spark, data_dir))
+
+
+def death_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk of dying in hospital of the latest year's admissions, learned from earlier years."""
+    return risk.death_risk_scores(_raw(spark, data_dir))
+
+
 def diagnosis_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months in which a diagnosis takes an unusual share of all discharges."""
     return H.diagnosis_surge_alerts(_raw(spark, data_dir))
@@ -588,6 +620,13 @@ def incremental_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.scan_partitioned(spark, target)
 
 
+def admissions_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of the corrected files' records, with its period of validity."""
+    landed, root = _raw(spark, data_dir), scratch_dir(spark, "history")
+    history.record_corrections(spark, landed, _listing(spark, data_dir), root)
+    return history.admissions_history(spark, landed, root)
+
+
 def scan_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Admission rows of 2024 and later; the year filter reaches the scan."""
     return tables.filter_partitions(_raw(spark, data_dir), min_year=SCAN_MIN_YEAR).select(*ADMISSION_COLUMNS)
