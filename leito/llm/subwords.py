@@ -42,14 +42,14 @@ def subword_buckets(text: str, bits: int, lengths: range, table: bytes) -> np.nd
     return np.concatenate(found) if found else np.zeros(0, np.uint32)
 
 
-Bag = tuple[np.ndarray, np.ndarray]
+#: Positions in the list of common n-grams, how often each occurs, and the number of all n-grams of the text.
+Bag = tuple[np.ndarray, np.ndarray, int]
 
 
 def bags_of_common(buckets_of: Callable[[str], np.ndarray], texts: list[str], bits: int, min_share: float) -> tuple[np.ndarray, list[Bag]]:
     """Texts as bags of the n-grams that at least two texts and ``min_share`` of them hold.
 
-    Gives the common buckets in ascending order and, for each text, positions in
-    that list with the share of all the text's n-grams that each one holds.
+    Gives the common buckets in ascending order and a bag for each text.
     """
     spread = np.zeros(1 << bits, np.int32)
     for text in texts:
@@ -61,9 +61,14 @@ def bags_of_common(buckets_of: Callable[[str], np.ndarray], texts: list[str], bi
 
 
 def _bag(found: np.ndarray, place: np.ndarray) -> Bag:
+    """The bag of a text's n-grams, in the smallest types that hold its numbers."""
     values, counts = np.unique(place[found], return_counts=True)
-    kept = values >= 0
-    return values[kept], (counts[kept] / max(1, len(found))).astype(np.float32)
+    values, counts = values[values >= 0], counts[values >= 0]
+    return values.astype(_smallest(values)), counts.astype(_smallest(counts)), len(found)
+
+
+def _smallest(values: np.ndarray) -> np.dtype:
+    return np.min_scalar_type(int(values.max(initial=0)))
 
 
 def labelled_bags(
@@ -90,20 +95,28 @@ def labelled_bags(
         place = np.full(1 << bits, -1, np.int32)
         place[shared.value] = np.arange(len(shared.value))
         bags = [_bag(buckets_of(text), place) for text in columns.pop("text")]
-        return columns | {"places": [p.tobytes() for p, _ in bags], "shares": [s.tobytes() for _, s in bags]}
+        return columns | {
+            "size": [len(places) for places, _, _ in bags],
+            "places": [places.tobytes() for places, _, _ in bags],
+            "counts": [counts.tobytes() for _, counts, _ in bags],
+            "total": [total for _, _, total in bags],
+        }
 
     kind = sample.schema["doc_id"].dataType.simpleString()
-    filled = map_rows(sample, fill, f"doc_id {kind}, label double, places binary, shares binary")
-    rows = sorted(filled.toLocalIterator(), key=lambda r: (r["doc_id"], r["places"], r["shares"]))
-    bags = [(np.frombuffer(r["places"], np.int32), np.frombuffer(r["shares"], np.float32)) for r in rows]
+    filled = map_rows(sample, fill, f"doc_id {kind}, label double, size long, places binary, counts binary, total long")
+    rows = sorted(filled.toLocalIterator(), key=lambda r: (r["doc_id"], r["places"], r["counts"]))
+    bags = [(_read(r["places"], r["size"]), _read(r["counts"], r["size"]), r["total"]) for r in rows]
     return common, bags, [r["label"] for r in rows]
 
 
+def _read(values: bytes, size: int) -> np.ndarray:
+    """Unsigned numbers whose type follows from how many bytes ``size`` of them take."""
+    return np.frombuffer(values, f"u{len(values) // size}" if size else np.uint8)
+
+
 def batch_of(bags: list[Bag]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Several bags as one list of entries: position, share and the bag it is from."""
-    sizes = [len(values) for values, _ in bags]
-    return (
-        np.concatenate([values for values, _ in bags]),
-        np.concatenate([shares for _, shares in bags]),
-        np.repeat(np.arange(len(bags)), sizes),
-    )
+    owner = np.repeat(np.arange(len(bags)), [len(places) for places, _, _ in bags])
+    totals = np.array([max(1, total) for _, _, total in bags])
+    shares = np.concatenate([counts for _, counts, _ in bags]) / totals[owner]
+    return np.concatenate([places for places, _, _ in bags]).astype(np.int64), shares.astype(np.float32), owner
