@@ -93,10 +93,11 @@ def close_links(distinct: DataFrame, max_bits: int = MAX_BITS, blocks: int = BLO
         mask = sum((1 << edges[i + 1]) - (1 << edges[i]) for i in chosen)
         masks.append(mask - (1 << 64) if mask >> 63 else mask)
     choice = F.explode(F.array(*[F.struct(F.lit(i).alias("choice"), F.lit(m).alias("mask")) for i, m in enumerate(masks)]))
-    # Each row becomes as many as there are masks, so the few megabytes of input are spread out first.
+    # Each row becomes as many as there are masks, so the few megabytes of input are spread out first. Not by
+    # fingerprint: they are dealt by it already, and Spark would leave the step out and the rows in a task or two.
     parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = (
-        distinct.repartition(parts, "fingerprint")
+        distinct.repartition(parts)
         .select("fingerprint", choice.alias("c"))
         .groupBy("c.choice", F.col("fingerprint").bitwiseAND(F.col("c.mask")).alias("bucket"))
         .agg(F.collect_list("fingerprint").alias("members"))
