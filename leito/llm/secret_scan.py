@@ -9,6 +9,7 @@ its threshold keeps a stated share of known secrets.
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,8 +27,12 @@ KINDS = ("assign", "access", "hex", "learned")
 SAMPLE_FINDINGS = 6_000
 #: Share of held-back known secrets that the threshold must catch.
 RECALL = 0.98
+#: Share of ordinary tokens taken for secrets from which training gives a warning.
+MANY_FALSE_POSITIVES = 0.02
 #: Characters that the network sees before, of and after a candidate.
 BEFORE, INSIDE, AFTER = 24, 56, 16
+#: Candidates of a text that are scored together.
+TOKENS_AT_ONCE = 4096
 
 _ASSIGN = re.compile(
     r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -38,6 +43,8 @@ _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.@-])[A-Za-z0-9+/_=.@-]{6,}+")
 
 Span = tuple[int, str, int]
 
+log = logging.getLogger(__name__)
+
 
 def pattern_spans(text: str) -> list[Span]:
     """Start, kind and end (in code points) of what the fixed patterns find."""
@@ -58,10 +65,24 @@ def pieces(start: int, end: int) -> list[tuple[int, int]]:
     return [(at, at + INSIDE) for at in [*range(start, end - INSIDE, INSIDE // 2), end - INSIDE]]
 
 
-def windows(text: str, spans: list[tuple[int, int]]) -> np.ndarray:
-    """Codes of each piece's characters (0 to 127) and of those around it (128 to 255)."""
+def overlapping(tokens: list[tuple[int, int]], known: list[Span]) -> np.ndarray:
+    """Whether each token overlaps any of the ``known`` spans, found by search rather than by comparing all."""
+    if not known or not tokens:
+        return np.zeros(len(tokens), bool)
+    starts, ends = np.array(sorted((start, end) for start, _, end in known)).T
+    start, end = np.array(tokens).T
+    before = np.searchsorted(starts, end)
+    return (before > 0) & (np.maximum.accumulate(ends)[before - 1] > start)
+
+
+def character_codes(text: str) -> np.ndarray:
+    """Codes of a text's characters (0 to 127), with blanks around it for the windows at its edges."""
     codes = np.minimum(np.frombuffer(text.encode("utf-32-le"), np.uint32), 127).astype(np.uint8)
-    codes = np.pad(codes, (BEFORE, INSIDE + AFTER), constant_values=32)
+    return np.pad(codes, (BEFORE, INSIDE + AFTER), constant_values=32)
+
+
+def windows(codes: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+    """Codes of each piece's characters (0 to 127) and of those around it (128 to 255)."""
     start, end = np.array(spans, np.int64).reshape(-1, 2, 1).transpose(1, 0, 2) + BEFORE
     inside = start + np.arange(INSIDE)
     return np.concatenate(
@@ -75,7 +96,7 @@ def windows(text: str, spans: list[tuple[int, int]]) -> np.ndarray:
 def window(text: str, start: int, end: int) -> np.ndarray:
     """Codes of a single piece of at most INSIDE characters and of those around it."""
     near = max(0, start - BEFORE)
-    return windows(text[near : end + AFTER], [(start - near, end - near)])[0]
+    return windows(character_codes(text[near : end + AFTER]), [(start - near, end - near)])[0]
 
 
 @dataclass
@@ -205,8 +226,8 @@ def labelled_findings(documents: DataFrame, most: int) -> DataFrame:
                 text = text or ""
                 known = pattern_spans(text)
                 values = [(max(a, b - len(re.split(r"[\s\"'=:]", text[a:b])[-1])), b) for a, _, b in known]
-                for start, end in {piece for token in (*candidates(text), *values) for piece in pieces(*token)}:
-                    secret = any(a < end and start < b for a, _, b in known)
+                parts = list({piece for token in (*candidates(text), *values) for piece in pieces(*token)})
+                for (start, end), secret in zip(parts, overlapping(parts, known).tolist()):
                     rank = xxhash.xxh3_64_intdigest(text[max(0, start - BEFORE) : end + AFTER].encode()) >> 1
                     if rank >= bounds[secret]:
                         continue
@@ -238,7 +259,11 @@ def train(documents: DataFrame) -> CharacterNetwork:
         for row in found.where(F.col("label") == label).distinct().orderBy("rank", "codes").limit(half).collect()
     ]
     codes = np.frombuffer(b"".join(r["codes"] for r in rows), np.uint8).reshape(-1, BEFORE + INSIDE + AFTER)
-    return fit_network(codes, np.array([r["label"] for r in rows], float))
+    network = fit_network(codes, np.array([r["label"] for r in rows], float))
+    log.info("threshold %.3f; %.1f %% of held-back ordinary tokens reach it", network.threshold, 100 * network.false_positives)
+    if network.false_positives > MANY_FALSE_POSITIVES:
+        log.warning("%.0f %% of ordinary tokens will be taken for secrets", 100 * network.false_positives)
+    return network
 
 
 def find_secrets(texts: list[str | None], network: CharacterNetwork) -> list[list[Span]]:
@@ -246,14 +271,17 @@ def find_secrets(texts: list[str | None], network: CharacterNetwork) -> list[lis
     texts = [text or "" for text in texts]
     spans = [pattern_spans(text) for text in texts]
     for text, found in zip(texts, spans):
-        tokens = [(start, end) for start, end in candidates(text) if not any(a < end and start < b for a, _, b in found)]
-        parts = [pieces(*token) for token in tokens]
-        if not tokens:
-            continue
-        chances = network.probability(windows(text, [piece for part in parts for piece in part]))
-        firsts = np.cumsum([0, *map(len, parts[:-1])])
-        likely = np.flatnonzero(np.maximum.reduceat(chances, firsts) >= network.threshold)
-        found += [(tokens[i][0], "learned", tokens[i][1]) for i in likely]
+        tokens = candidates(text)
+        if found:
+            tokens = [token for token, known in zip(tokens, overlapping(tokens, found)) if not known]
+        codes = character_codes(text) if tokens else None
+        for at in range(0, len(tokens), TOKENS_AT_ONCE):
+            some = tokens[at : at + TOKENS_AT_ONCE]
+            parts = [pieces(*token) for token in some]
+            chances = network.probability(windows(codes, [piece for part in parts for piece in part]))
+            firsts = np.cumsum([0, *map(len, parts[:-1])])
+            likely = np.flatnonzero(np.maximum.reduceat(chances, firsts) >= network.threshold)
+            found += [(some[i][0], "learned", some[i][1]) for i in likely]
     return [sorted(found, key=lambda s: (s[0], KINDS.index(s[1]))) for found in spans]
 
 
