@@ -221,12 +221,12 @@ _SCORED = ("n_tokens", "n_known", "base_score", "score", "rare")
 def score_texts(documents: DataFrame, model: LanguageModel, counted: DataFrame) -> DataFrame:
     """Score every whole text with the model and with smoothed exact word counts.
 
-    Gives the columns of ``documents`` but text, then n_tokens, n_known (tokens
+    Gives doc_id, held_out if ``documents`` has it, n_tokens, n_known (tokens
     seen in training), train_tokens, base_score (from single words with one added
     to every count) and score, both log10 probabilities. A null text counts as
-    empty: its only token is the end. Repeated rows are each scored.
+    empty: its only token is the end. Repeated rows are each scored, other columns ignored.
     """
-    others = [f for f in documents.schema if f.name != "text"]
+    others = [f for f in documents.schema if f.name in ("doc_id", "held_out")]
     total = float(model.tokens + model.types + 1)
 
     def score(columns: dict) -> dict:

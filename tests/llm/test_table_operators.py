@@ -15,6 +15,7 @@ from math import log10
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from leito.llm import bloom_lm, bpe, fingerprints, ordinal_quality, packing, quality_rules, secret_scan, simhash, toxicity, warc
@@ -36,7 +37,7 @@ def odd_documents(spark):
     """Nulls in every column, repeated rows, empty and long texts, and a column named like a result."""
     rows = [(i, text, "en", None, 3) for i, text in enumerate(ODD_TEXTS)]
     rows += [rows[0], (None, "no id", None, None, None), (None, None, None, None, None), (4, "same id", "en", "s", 1)]
-    return spark.createDataFrame([(*row, "kept") for row in rows], f"{DOCUMENTS}, score string")
+    return spark.createDataFrame([(*row, "kept", 7, 8) for row in rows], f"{DOCUMENTS}, score string, n_tokens int, rare int")
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +63,7 @@ def operators():
 
 @pytest.mark.parametrize("name", sorted(operators()))
 def test_odd_rows_each_give_one_row(odd_documents, name):
-    result = operators()[name](odd_documents.drop("score") if name == "language" else odd_documents)
+    result = operators()[name](odd_documents)
     ids = Counter(r["doc_id"] for r in result.collect())
     assert ids == Counter(r["doc_id"] for r in odd_documents.collect())
 
@@ -122,6 +123,12 @@ def test_close_links_connect_exactly_the_close_fingerprints(spark):
     assert grouped((r["a"], r["b"]) for r in links) == grouped(close)
 
 
+def test_fingerprints_are_spread_out_before_they_multiply(spark):
+    distinct = spark.range(10).select(F.col("id").alias("fingerprint")).groupBy("fingerprint").count().select("fingerprint")
+    plan = simhash.close_links(distinct)._jdf.queryExecution().executedPlan().toString()
+    assert "RoundRobinPartitioning" in plan
+
+
 def test_near_duplicates_name_the_smallest_reachable_document(spark):
     rows = [(5, "one two three four"), (3, "ONE two  three\nfour"), (9, "other words here now"), (8, None), (2, " ")]
     found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
