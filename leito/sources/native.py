@@ -31,6 +31,8 @@ _EXTRA_BITS = (0,) * 8 + (1, 2, 3, 4, 5, 6, 7, 8)
 _SHORTEST = (3, 2, *accumulate((1 << bits for bits in _EXTRA_BITS[2:-1]), initial=4))
 _END_LENGTH = 519
 _WINDOW = 4096
+# Compressed bytes whose words are made together.
+_PIECE = 1 << 16
 _DELETED = ord("*")
 
 
@@ -51,50 +53,77 @@ def _lookup(code: tuple[tuple[int, int], ...], width: int) -> list[tuple[int, in
     return table
 
 
-_LENGTHS = _lookup(_LENGTH_CODE, 7)
-_DISTANCES = _lookup(_DISTANCE_CODE, 8)
+def _copy_lengths() -> list[tuple[int, int]]:
+    """(length, bits used) of the literal or copy in the next 16 bits; a literal byte stands as 0 or less."""
+    steps = [(0, 0)] * (1 << 16)
+    steps[::2] = [(-(bits >> 1 & 255), 9) for bits in range(0, 1 << 16, 2)]
+    symbols = _lookup(_LENGTH_CODE, 7)
+    for bits in range(1, 1 << 16, 2):
+        symbol, used = symbols[bits >> 1 & 127]
+        more = _EXTRA_BITS[symbol]
+        steps[bits] = (_SHORTEST[symbol] + (bits >> used + 1 & (1 << more) - 1), 1 + used + more)
+    return steps
+
+
+def _distances(low: int) -> list[tuple[int, int]]:
+    """(distance, bits used) for every value of the next bits, of which the ``low`` last ones aren't coded."""
+    symbols = _lookup(_DISTANCE_CODE, 8)
+    coded = (symbols[bits & 255] for bits in range(1 << 8 + low))
+    return [((symbol << low | bits >> used & (1 << low) - 1) + 1, used + low) for bits, (symbol, used) in enumerate(coded)]
+
+
+_STEPS = _copy_lengths()
+_DISTANCES = {low: _distances(low) for low in (2, 4, 5, 6)}
+
+
+def _words(data: bytes, start: int, count: int) -> list[int]:
+    """The 40 bits that begin at each of ``count`` bytes; zeros follow the end of the data."""
+    octets = np.frombuffer(data[start : start + count + 4].ljust(count + 4, b"\0"), np.uint8).astype(np.int64)
+    return sum(octets[i : i + count] << 8 * i for i in range(5)).tolist()
 
 
 def explode(data: bytes, block_bytes: int = BLOCK_BYTES) -> Iterator[bytes]:
-    """Decompress imploded data, about ``block_bytes`` at a time."""
+    """Decompress imploded data, about ``block_bytes`` at a time.
+
+    A literal or copy takes 30 bits at most, so one word holds all of it wherever in a
+    byte it begins, and two lookups give a copy's length and distance.
+    """
     if len(data) < 2 or data[0] != 0 or data[1] not in (4, 5, 6):
         raise ArchiveError("not imploded data with plain literals")
-    window_bits, at, bits, held = data[1], 2, 0, 0
-    lengths, distances, shortest, extra_bits = _LENGTHS, _DISTANCES, _SHORTEST, _EXTRA_BITS
-    out, sent = bytearray(), 0
-    while True:
-        if held < 32:  # a literal or copy takes 30 bits at most
-            if at > len(data) + 8:
-                raise ArchiveError("compressed data end too early")
-            bits |= int.from_bytes(data[at : at + 4], "little") << held
-            at, held = at + 4, held + 32
-            if len(out) - sent >= block_bytes + _WINDOW:
-                yield bytes(out[sent:])
-                out = out[-_WINDOW:]
-                sent = len(out)
-        if not bits & 1:
-            out.append(bits >> 1 & 255)
-            bits, held = bits >> 9, held - 9
-            continue
-        symbol, used = lengths[bits >> 1 & 127]
-        more = extra_bits[symbol]
-        length = shortest[symbol] + (bits >> used + 1 & (1 << more) - 1)
-        used += 1 + more
-        bits, held = bits >> used, held - used
-        if length == _END_LENGTH:
-            break
-        symbol, used = distances[bits & 255]
-        low = 2 if length == 2 else window_bits
-        distance = (symbol << low | bits >> used & (1 << low) - 1) + 1
-        bits, held = bits >> used + low, held - used - low
-        start = len(out) - distance
-        if start < 0:
-            raise ArchiveError("a copy reaches before the start of the data")
-        if distance >= length:
-            out += out[start : start + length]
-        else:
-            out += (out[start:] * (length // distance + 1))[:length]
-    if at - held // 8 > len(data):
+    steps, near, far = _STEPS, _DISTANCES[2], _DISTANCES[data[1]]
+    far_mask = len(far) - 1
+    out, sent, at, length = bytearray(), 0, 16, 0
+    while length != _END_LENGTH:
+        first = at >> 3
+        count = min(_PIECE, block_bytes, len(data) - first)
+        if count <= 0:
+            raise ArchiveError("compressed data end too early")
+        words, at, end = _words(data, first, count), at & 7, 8 * count
+        while at < end:
+            word = words[at >> 3] >> (at & 7)
+            length, used = steps[word & 65535]
+            at += used
+            if length <= 0:
+                out.append(-length)
+                continue
+            if length == _END_LENGTH:
+                break
+            word >>= used
+            distance, used = near[word & 1023] if length == 2 else far[word & far_mask]
+            at += used
+            start = len(out) - distance
+            if start < 0:
+                raise ArchiveError("a copy reaches before the start of the data")
+            if distance >= length:
+                out += out[start : start + length]
+            else:
+                out += (out[start:] * (length // distance + 1))[:length]
+        at += 8 * first
+        if len(out) - sent >= block_bytes + _WINDOW:
+            yield bytes(out[sent:])
+            out = out[-_WINDOW:]
+            sent = len(out)
+    if at > 8 * len(data):
         raise ArchiveError("compressed data end too early")
     yield bytes(out[sent:])
 
