@@ -27,14 +27,18 @@ ALERT_DEVIATIONS = 1.96
 CUSUM_LIMIT = 4.5
 
 
+def _distinct_records(raw: DataFrame) -> DataFrame:
+    """Records with an authorization number, exact repeats once, measures as numbers."""
+    return with_typed_measures(raw.where(F.col("N_AIH").isNotNull()).select(*ADMISSION_COLUMNS).distinct())
+
+
 def whole_stays(raw: DataFrame) -> DataFrame:
     """One row per authorization number: the length, cost and outcome of the whole stay.
 
     Long stays are billed in several records under one number. Exact repeats of a
     record count once. A stay ends in death if any of its records does.
     """
-    distinct = raw.where(F.col("N_AIH").isNotNull()).select(*ADMISSION_COLUMNS).distinct()
-    stays = with_typed_measures(distinct).groupBy(F.col("N_AIH").alias("n_aih")).agg(
+    stays = _distinct_records(raw).groupBy(F.col("N_AIH").alias("n_aih")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("IDENT") == CONTINUATION_RECORD).alias("continuations"),
         F.min(yyyymmdd_date("DT_INTER")).alias("admitted"),
@@ -48,6 +52,43 @@ def whole_stays(raw: DataFrame) -> DataFrame:
     )
 
 
+def stay_survival_curves(raw: DataFrame, lookup: ChapterLookup) -> DataFrame:
+    """Chance of still being in hospital after each day of a stay, per diagnosis chapter.
+
+    A stay ends in death or in discharge. ``in_hospital`` is the product, over the days
+    so far, of the share of patients at risk who stay on; ``died`` and ``went_home`` are
+    the chances of either end by that day, and the three add up to 1. Patients without a
+    known outcome count as at risk until their last day and say nothing about later
+    ones. The records of a split stay are joined first; its chapter is that of its
+    earliest record. Days on which no stay ends have no row; stays without a length, or
+    with a negative one, are left out.
+    """
+    earliest = F.min(F.struct(yyyymmdd_date("DT_INTER"), lookup.description("DIAG_PRINC").alias("description")))
+    stays = _distinct_records(raw).groupBy("N_AIH").agg(
+        earliest["description"].alias("description"),
+        F.sum("dias_perm").alias("day"),
+        (F.count_if(F.col("morte") == 1) > 0).alias("death"),
+        (F.count_if(F.col("morte").isin(0, 1)) > 0).alias("known"),
+    )
+    days = stays.where("day >= 0").groupBy("description", "day").agg(
+        F.count(F.lit(1)).alias("last_days"),
+        F.count_if("death").alias("deaths"),
+        F.count_if(F.col("known") & ~F.col("death")).alias("discharges"),
+    )
+    by_day = Window.partitionBy("description").orderBy("day")
+    up_to_day = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = F.sum("last_days").over(by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    curves = days.withColumn("at_risk", at_risk).withColumn(
+        "in_hospital", F.product(1 - (F.col("deaths") + F.col("discharges")) / F.col("at_risk")).over(up_to_day)
+    )
+    before = curves.withColumn("before", F.lag("in_hospital", 1, 1.0).over(by_day))
+    ended = {
+        name: F.sum(F.col("before") * F.col(count) / F.col("at_risk")).over(up_to_day).alias(name)
+        for name, count in (("died", "deaths"), ("went_home", "discharges"))
+    }
+    return before.select("description", "day", "at_risk", "deaths", "discharges", "in_hospital", *ended.values())
+
+
 def patient_flows(typed: DataFrame) -> DataFrame:
     """Cases, deaths and cost per (year, home municipality, hospital municipality).
 

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leito import functions as FN
+from leito.functions.measures import month_index
 from leito.operators import audits as A
 from leito.operators import distribution as D
 from leito.operators import hospital_care as H
 from leito.operators import marts as M
-from leito.operators import privacy, regions, risk
+from leito.operators import privacy, regions, risk, sketches
 from leito.operators import quality as Q
 from leito.operators import staging as S
 from leito.operators import summaries as U
@@ -30,6 +31,7 @@ from leito.sources import catalog, landing, tables
 from leito.sources.chapters import ChapterLookup
 from leito.sources.chapters import load_chapter_seed as _load_seed
 from leito.sources.native import read_native
+from leito.streaming import alerts
 from leito.streaming import landing as SL
 from leito.streaming import marts as SM
 
@@ -385,6 +387,11 @@ def whole_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.whole_stays(_raw(spark, data_dir))
 
 
+def stay_survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chance of still being in hospital by day of stay, with death and discharge apart."""
+    return H.stay_survival_curves(_raw(spark, data_dir), _lookup(spark, data_dir))
+
+
 def patient_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the residents of each municipality are treated."""
     return H.patient_flows(_typed(spark, data_dir))
@@ -538,6 +545,13 @@ def approx_distinct_authorizations(spark: SparkSession, data_dir: str) -> DataFr
     return D.approx_distinct(_raw(spark, data_dir), ["year", "state"], "N_AIH", "est_aih")
 
 
+def distinct_authorizations_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct authorizations over the last 1, 3 and 12 months, merged from stored monthly sketches."""
+    root = scratch_dir(spark, "authorization-sketches")
+    sketches.add_sketches(_raw(spark, data_dir), root)
+    return sketches.trailing_distinct(spark, root)
+
+
 def heavy_hitter_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.heavy_hitters(_raw(spark, data_dir), "DIAG_PRINC", "diag_princ", 0.01)
 
@@ -620,6 +634,21 @@ def incremental_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.scan_partitioned(spark, target)
 
 
+def late_file_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """States' months from 2025 on whose file wasn't there by its due date, from the listing as a stream."""
+    month = month_index("year", FN.key_month("source_key"))
+    recent = _raw(spark, data_dir).where(F.col("year") >= landing.DEFAULT_MIN_YEAR)
+    months = recent.groupBy(F.upper("state").alias("state")).agg(F.collect_set(month).alias("months"))
+    output = scratch_dir(spark, "late-files")
+    query = alerts.start_late_file_alerts(
+        SL.stream_stored_listing(spark, catalog.table_path(data_dir, catalog.LANDING)),
+        {r["state"]: r["months"] for r in months.collect()},
+        output, scratch_dir(spark, "late-files-checkpoint"), first_month=12 * landing.DEFAULT_MIN_YEAR,
+    )
+    query.awaitTermination()
+    return spark.read.schema(alerts.ALERT_SCHEMA).parquet(output)
+
+
 def admissions_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of the corrected files' records, with its period of validity."""
     landed, root = _raw(spark, data_dir), scratch_dir(spark, "history")
