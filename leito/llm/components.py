@@ -19,8 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     gathered: each round takes minima, which are combined before the shuffle.
     """
     current = store(_downward(links.where("a <> b")), "links")
-    state = _state(current)
-    while state[0]:
+    while not _only_stars(current):
         both = current.select("a", "b").union(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
         larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -28,9 +27,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         current = store(_downward(smaller.union(lowest.select("a", F.col("low").alias("b")))), "links")
-        before, state = state, _state(current)
-        if before == state:
-            break
     own = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(own)
 
@@ -40,8 +36,11 @@ def _downward(links: DataFrame) -> DataFrame:
     return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct()
 
 
-def _state(links: DataFrame) -> tuple:
-    """Count and checksum of the links, equal when a round changed nothing."""
-    return tuple(
-        links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every node either has one link, to a smaller node, or only links from larger ones."""
+    ends = F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")),
     )
+    nodes = links.select(F.inline(ends)).groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return nodes.where("up + down > 1 and up > 0").isEmpty()
