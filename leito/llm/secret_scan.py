@@ -2,9 +2,10 @@
 
 Patterns catch assignments to names such as ``password``, access keys and long
 hexadecimal strings. Every other token of six or more characters is a candidate: a
-convolutional network reads its characters and those around it and decides whether it looks like the secrets that the patterns
-found. The network is trained on labelled findings, its output is calibrated, and
-its threshold keeps a stated share of known secrets.
+convolutional network reads its characters and those around it and decides whether
+it looks like the secrets that the patterns found. The network is trained on labelled
+findings, its output is calibrated, and its threshold keeps a stated share of known
+secrets.
 """
 
 from __future__ import annotations
@@ -31,8 +32,12 @@ RECALL = 0.98
 MANY_FALSE_POSITIVES = 0.02
 #: Characters that the network sees before, of and after a candidate.
 BEFORE, INSIDE, AFTER = 24, 56, 16
-#: Candidates of a text that are scored together.
+#: Candidates whose windows are in memory together.
 TOKENS_AT_ONCE = 4096
+#: Characters of text whose candidates are found together; a longer text stands alone.
+CHARACTERS_AT_ONCE = 1 << 20
+#: Characters between the ordinary tokens that training takes from a text.
+ORDINARY_EVERY = 200
 
 _ASSIGN = re.compile(
     r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -40,6 +45,8 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=.@-])[A-Za-z0-9+/_=.@-]{6,}+")
+_NAMES = ("passw", "secret", "token", "apikey", "api_key")
+_IN_TOKEN = np.array([_CANDIDATE.fullmatch(chr(code) * 6) is not None for code in range(128)])
 
 Span = tuple[int, str, int]
 
@@ -48,7 +55,9 @@ log = logging.getLogger(__name__)
 
 def pattern_spans(text: str) -> list[Span]:
     """Start, kind and end (in code points) of what the fixed patterns find."""
-    found = [(m.start(), "assign", m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
+    lowered = text.lower()
+    named = any(name in lowered for name in _NAMES)
+    found = [(m.start(), "assign", m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6] if named else []
     found += [(m.start(), "access", m.end()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     return found + [(m.start(), "hex", m.end()) for m in _HEX.finditer(text)]
 
@@ -65,12 +74,12 @@ def pieces(start: int, end: int) -> list[tuple[int, int]]:
     return [(at, at + INSIDE) for at in [*range(start, end - INSIDE, INSIDE // 2), end - INSIDE]]
 
 
-def overlapping(tokens: list[tuple[int, int]], known: list[Span]) -> np.ndarray:
+def overlapping(tokens: np.ndarray | list[tuple[int, int]], known: list[Span]) -> np.ndarray:
     """Whether each token overlaps any of the ``known`` spans, found by search rather than by comparing all."""
-    if not known or not tokens:
+    if not len(known) or not len(tokens):
         return np.zeros(len(tokens), bool)
     starts, ends = np.array(sorted((start, end) for start, _, end in known)).T
-    start, end = np.array(tokens).T
+    start, end = np.asarray(tokens).T
     before = np.searchsorted(starts, end)
     return (before > 0) & (np.maximum.accumulate(ends)[before - 1] > start)
 
@@ -81,16 +90,24 @@ def character_codes(text: str) -> np.ndarray:
     return np.pad(codes, (BEFORE, INSIDE + AFTER), constant_values=32)
 
 
-def windows(codes: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
+def coded_candidates(codes: np.ndarray) -> np.ndarray:
+    """Start and end of each candidate, as ``candidates`` gives them, from the codes of a text."""
+    edges = np.flatnonzero(np.diff(_IN_TOKEN[codes])) + 1 - BEFORE
+    spans = edges.reshape(-1, 2)  # blanks at both ends: every token that starts also ends
+    return spans[spans[:, 1] - spans[:, 0] >= 6]
+
+
+def windows(codes: np.ndarray, spans: np.ndarray | list[tuple[int, int]]) -> np.ndarray:
     """Codes of each piece's characters (0 to 127) and of those around it (128 to 255)."""
-    start, end = np.array(spans, np.int64).reshape(-1, 2, 1).transpose(1, 0, 2) + BEFORE
-    inside = start + np.arange(INSIDE)
-    return np.concatenate(
-        [codes[start + np.arange(-BEFORE, 0)] + 128, np.where(inside < end, codes[inside], 32), codes[end + np.arange(AFTER)] + 128],
-        axis=1,
-        dtype=np.uint8,
-        casting="unsafe",
-    )
+    start, end = np.array(spans, np.int64).reshape(-1, 2).T + BEFORE
+    stretch = np.lib.stride_tricks.sliding_window_view
+    rows = np.empty((len(start), BEFORE + INSIDE + AFTER), np.uint8)
+    rows[:, : BEFORE + INSIDE] = stretch(codes, BEFORE + INSIDE)[start - BEFORE]
+    rows[:, BEFORE + INSIDE :] = stretch(codes, AFTER)[end]
+    rows[:, BEFORE : BEFORE + INSIDE][np.arange(INSIDE, dtype=np.uint8) >= (end - start).astype(np.uint8)[:, None]] = 32
+    rows[:, :BEFORE] += 128
+    rows[:, BEFORE + INSIDE :] += 128
+    return rows
 
 
 def window(text: str, start: int, end: int) -> np.ndarray:
@@ -132,6 +149,9 @@ class CharacterNetwork:
         size = self.embedding.shape[1]
         # What each code adds to each filter at each place of it: sums of these equal the convolution.
         shares = [(self.embedding @ self.filters[i : i + size]).astype(np.float32) for i in range(0, len(self.filters), size)]
+        # Two neighbouring places at a time: the sum for every pair of codes is worked out once.
+        pairs = [(first[:, None] + second).reshape(-1, first.shape[1]) for first, second in zip(shares[::2], shares[1::2])]
+        last = shares[-1] if len(shares) % 2 else None
         logits = np.empty(len(codes))
         lengths = ((codes[:, BEFORE : BEFORE + INSIDE] != 32) * np.arange(1, INSIDE + 1, dtype=np.uint8)).max(1)
         order = np.argsort(lengths, kind="stable")
@@ -141,9 +161,12 @@ class CharacterNetwork:
             filled = min(BEFORE + int(lengths[batch[-1]]) + len(shares), BEFORE + INSIDE)
             rows = np.concatenate([codes[batch, :filled], codes[batch, BEFORE + INSIDE :]], axis=1).T.astype(np.intp)
             width = len(rows) - len(shares) + 1
-            active = shares[0].take(rows[:width], axis=0)
-            for place, share in enumerate(shares[1:], 1):
-                active += share.take(rows[place : place + width], axis=0)
+            couples = rows[:-1] * 256 + rows[1:]
+            active = pairs[0].take(couples[:width], axis=0)
+            for place, table in enumerate(pairs[1:], 1):
+                active += table.take(couples[2 * place : 2 * place + width], axis=0)
+            if last is not None:
+                active += last.take(rows[-width:], axis=0)
             logits[batch] = np.maximum(active.max(0) + self.filter_bias, 0) @ self.output + self.output_bias[0]
         return 1 / (1 + np.exp(-np.clip(self.scale * logits + self.shift, -40, 40)))
 
@@ -210,11 +233,21 @@ def _calibrated(net: CharacterNetwork, codes: np.ndarray, labels: np.ndarray, re
     return net
 
 
+def ordinary_tokens(text: str) -> list[tuple[int, int]]:
+    """Candidates spread over a whole text, one in about ORDINARY_EVERY characters."""
+    found, at = [], xxhash.xxh3_64_intdigest(text.encode()) % ORDINARY_EVERY
+    while at < len(text) and (match := _CANDIDATE.search(text, at)):
+        found.append(match.span())
+        at = match.end() + ORDINARY_EVERY
+    return found
+
+
 def labelled_findings(documents: DataFrame, most: int) -> DataFrame:
     """Candidates of all texts with a label: 1 if a fixed pattern covers the token.
 
-    Every text is searched. Each task passes on the findings of either label with
-    the smallest hashes (``rank``), at least ``most`` if it has them. A secret's own
+    Every text is searched for secrets; of its ordinary tokens some are taken, at
+    even distances. Each task passes on the findings of either label with the
+    smallest hashes (``rank``), at least ``most`` if it has them. A secret's own
     name, such as ``password``, would give the answer away, so the context before
     half of the positive tokens is blanked.
     """
@@ -225,8 +258,9 @@ def labelled_findings(documents: DataFrame, most: int) -> DataFrame:
             for text in batch.column("text").to_pylist():
                 text = text or ""
                 known = pattern_spans(text)
+                tokens = [*ordinary_tokens(text), *(candidates(text) if known else ())]
                 values = [(max(a, b - len(re.split(r"[\s\"'=:]", text[a:b])[-1])), b) for a, _, b in known]
-                parts = list({piece for token in (*candidates(text), *values) for piece in pieces(*token)})
+                parts = list({piece for token in (*tokens, *values) for piece in pieces(*token)})
                 for (start, end), secret in zip(parts, overlapping(parts, known).tolist()):
                     rank = xxhash.xxh3_64_intdigest(text[max(0, start - BEFORE) : end + AFTER].encode()) >> 1
                     if rank >= bounds[secret]:
@@ -266,22 +300,40 @@ def train(documents: DataFrame) -> CharacterNetwork:
     return network
 
 
+def likely_tokens(codes: np.ndarray, known: list[Span], network: CharacterNetwork) -> np.ndarray:
+    """Start and end of the candidates that the network takes for secrets, without those that a known span covers."""
+    tokens = coded_candidates(codes)
+    tokens = tokens[~overlapping(tokens, known)]
+    likely = np.zeros(len(tokens), bool)
+    long = tokens[:, 1] - tokens[:, 0] > INSIDE
+    for at in range(0, len(tokens), TOKENS_AT_ONCE):
+        owners = np.arange(at, min(at + TOKENS_AT_ONCE, len(tokens)))
+        parts = tokens[owners]
+        if long[owners].any():
+            cut = [(owner, *piece) for owner in owners for piece in pieces(*tokens[owner].tolist())]
+            owners, parts = np.array(cut)[:, 0], np.array(cut)[:, 1:]
+        likely[owners[network.probability(windows(codes, parts)) >= network.threshold]] = True
+    return tokens[likely]
+
+
 def find_secrets(texts: list[str | None], network: CharacterNetwork) -> list[list[Span]]:
-    """Sorted spans of each text: those of the patterns and the candidates the network adds."""
+    """Sorted spans of each text: those of the patterns and the candidates the network adds.
+
+    Texts are read together up to CHARACTERS_AT_ONCE, with blanks between them as at
+    the edges of a single one, so that the spans don't depend on the other texts.
+    """
     texts = [text or "" for text in texts]
     spans = [pattern_spans(text) for text in texts]
-    for text, found in zip(texts, spans):
-        tokens = candidates(text)
-        if found:
-            tokens = [token for token, known in zip(tokens, overlapping(tokens, found)) if not known]
-        codes = character_codes(text) if tokens else None
-        for at in range(0, len(tokens), TOKENS_AT_ONCE):
-            some = tokens[at : at + TOKENS_AT_ONCE]
-            parts = [pieces(*token) for token in some]
-            chances = network.probability(windows(codes, [piece for part in parts for piece in part]))
-            firsts = np.cumsum([0, *map(len, parts[:-1])])
-            likely = np.flatnonzero(np.maximum.reduceat(chances, firsts) >= network.threshold)
-            found += [(some[i][0], "learned", some[i][1]) for i in likely]
+    gap = " " * max(BEFORE, AFTER)
+    begins = np.cumsum([0, *(len(text) + len(gap) for text in texts)])
+    groups = np.flatnonzero(np.diff(begins[:-1] // CHARACTERS_AT_ONCE, prepend=-1))
+    for first, end in zip(groups, [*groups[1:], len(texts)]):
+        places = begins[first:end] - begins[first]
+        known = [(at + a, kind, at + b) for at, found in zip(places.tolist(), spans[first:end]) for a, kind, b in found]
+        likely = likely_tokens(character_codes(gap.join(texts[first:end])), known, network)
+        owners = np.searchsorted(places, likely[:, 0], side="right") - 1
+        for owner, (a, b) in zip(owners.tolist(), (likely - places[owners, None]).tolist()):
+            spans[first + owner].append((a, "learned", b))
     return [sorted(found, key=lambda s: (s[0], KINDS.index(s[1]))) for found in spans]
 
 
