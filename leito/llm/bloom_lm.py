@@ -8,7 +8,7 @@ pairs fall back to the word and unseen words share the probability left over.
 
 Every counted n-gram is in the filter, so the filter grows with the corpus. It is
 made of slices of bounded size, and a worker holds one slice at a time: it looks up
-the n-grams of a few megabytes of text slice by slice. Counts that a result states
+the n-grams of many texts together, slice by slice. Counts that a result states
 exactly don't come from the filter: they are joined from the full table of word
 counts.
 """
@@ -29,8 +29,10 @@ from leito.llm.common import map_rows, store
 
 #: N-grams in a slice of the filter, about.
 SLICE_ENTRIES = 1 << 23
-#: Bytes of text whose n-grams are looked up together.
-TEXT_AT_ONCE = 4 << 20
+#: Bytes of text whose n-grams are looked up together; each time, every slice is read once.
+TEXT_AT_ONCE = 6 << 20
+#: N-grams that are worked on together: few enough to stay in a processor's cache.
+GRAMS_AT_ONCE = 1 << 16
 #: Words with exact counts that every worker holds; the counts of the others are joined.
 MAX_COMMON_WORDS = 1 << 20
 BITS_PER_LEVEL = 10
@@ -41,6 +43,8 @@ PAIR_WEIGHT = 0.4
 
 _END = np.uint64(0x5851F42D4C957F2D)
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
+#: The highest bit of a key: 1 for word pairs, 0 for words.
+_PAIR = np.uint64(1 << 63)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -54,23 +58,23 @@ def word_keys(text: str | None) -> np.ndarray:
     keys = np.empty(len(words) + 1, np.uint64)
     keys[:-1] = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     keys[-1] = _END
-    return keys
+    return keys & ~_PAIR
 
 
 def pair_keys(keys: np.ndarray) -> np.ndarray:
     """Keys of each token with the one before it; the first follows an end token."""
     before = np.concatenate([[_END], keys[:-1]])
-    return _mixed(before * np.uint64(3) + _mixed(keys * _PRIME))
+    return _mixed(before * np.uint64(3) + _mixed(keys * _PRIME)) | _PAIR
 
 
-def count_grams(documents: DataFrame, pairs: bool) -> DataFrame:
-    """Counts of all words, or word pairs, of the texts: key, n."""
+def count_grams(documents: DataFrame) -> DataFrame:
+    """Counts of all words and word pairs of the texts: key (negative for pairs), n."""
 
     def count(columns: dict) -> dict:
-        texts = [word_keys(text) for text in columns["text"]]
-        keys = np.concatenate([pair_keys(t) if pairs else t for t in texts] or [np.zeros(0, np.uint64)])
-        values, counts = np.unique(keys, return_counts=True)
-        return {"key": values.view(np.int64), "n": counts}
+        words = [word_keys(text) for text in columns["text"]]
+        counted = [np.unique(np.concatenate(part or [np.zeros(0, np.uint64)]), return_counts=True) for part in (words, [pair_keys(t) for t in words])]
+        keys, counts = (np.concatenate(part) for part in zip(*counted))
+        return {"key": keys.view(np.int64), "n": counts}
 
     return map_rows(documents.select("text"), count, "key long, n long", rows_at_once=2_000).groupBy("key").agg(F.sum("n").alias("n"))
 
@@ -89,27 +93,34 @@ class CountFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Rounded count of each key, 0 if it isn't held."""
-        levels = np.zeros(len(keys), np.int64)
-        places = self.places[(keys % np.uint64(len(self.places))).astype(np.int64)]
-        order = np.argsort(places // SEGMENTS, kind="stable")
-        ends = np.searchsorted(places[order] // SEGMENTS, np.arange(len(self.slices)), side="right")
+        return self.means[self.levels(keys)]
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Count level of each key, 0 if it isn't held. Keys are looked up segment by segment."""
+        levels = np.zeros(len(keys), np.uint8)
+        places = self.places[(keys & np.uint64(len(self.places) - 1)).view(np.int64)]
+        order = np.argsort(places, kind="stable")
+        ends = np.searchsorted(places, np.arange(1, len(self.slices) + 1) * SEGMENTS, sorter=order)
         for part, start, end in zip(self.slices, [0, *ends], ends):
             if start < end:
-                rows = order[start:end]
-                levels[rows] = self._levels(part.value, keys[rows], places[rows] % SEGMENTS * self.segment_bits)
+                bits = part.value
+                for at in range(start, end, GRAMS_AT_ONCE):
+                    rows = order[at : min(at + GRAMS_AT_ONCE, end)]
+                    levels[rows] = self._levels(bits, keys[rows], places[rows].astype(np.int64) % SEGMENTS * self.segment_bits)
                 if len(self.slices) > 1:
                     vars(part).pop("_value", None)  # or the worker would keep every slice; it is read again from disk
-        return self.means[levels]
+        return levels
 
     def _levels(self, bits: np.ndarray, keys: np.ndarray, base: np.ndarray) -> np.ndarray:
-        levels = np.zeros(len(keys), np.int64)
+        levels = np.zeros(len(keys), np.uint8)
         alive = np.arange(len(keys))
         for level in range(1, len(self.means)):
-            mixed, step = _hashes(keys[alive], level)
+            mixed, step = _hashes(keys, level)
             for _ in range(PROBES):
-                at = base[alive] + (mixed % np.uint64(self.segment_bits)).astype(np.int64)
-                hit = (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-                alive, mixed, step = alive[hit], mixed[hit] + step[hit], step[hit]
+                at = base + _position(mixed, self.segment_bits)
+                hit = np.flatnonzero((bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1)
+                alive, keys, base, step = alive[hit], keys[hit], base[hit], step[hit]
+                mixed = mixed[hit] + step
             if not len(alive):
                 break
             levels[alive] = level
@@ -122,6 +133,11 @@ def _hashes(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed, (mixed >> np.uint64(32)) | np.uint64(1)
 
 
+def _position(mixed: np.ndarray, bits: int) -> np.ndarray:
+    """Place of a hash among ``bits`` bits, by its lower half."""
+    return (((mixed & np.uint64(0xFFFFFFFF)) * np.uint64(bits)) >> np.uint64(32)).view(np.int64)
+
+
 def build_filter(counts: DataFrame, slice_entries: int = SLICE_ENTRIES) -> tuple[CountFilter, int, int]:
     """Filter of all n-grams of ``counts`` (key, n), which is read twice.
 
@@ -154,7 +170,7 @@ def build_filter(counts: DataFrame, slice_entries: int = SLICE_ENTRIES) -> tuple
                 reached = levels >= number
                 mixed, step = _hashes(keys[reached], number)
                 for probe in range(PROBES):
-                    on[base[reached] + ((mixed + np.uint64(probe) * step) % np.uint64(segment_bits)).astype(np.int64)] = 1
+                    on[base[reached] + _position(mixed + np.uint64(probe) * step, segment_bits)] = 1
         for segment, row in rows.items():
             bits = np.packbits(on[row * segment_bits : (row + 1) * segment_bits], bitorder="little").tobytes()
             yield pa.RecordBatch.from_arrays([pa.array([segment], pa.int64()), pa.array([bits], pa.binary())], ["segment", "bits"])
@@ -162,7 +178,7 @@ def build_filter(counts: DataFrame, slice_entries: int = SLICE_ENTRIES) -> tuple
     dealt = leveled.select("key", "level").repartition(F.pmod("key", F.lit(segments)))
     filled = store(dealt.mapInArrow(fill, "segment long, bits binary"), "segments")
     context = counts.sparkSession.sparkContext
-    slices, waiting, places = [], [], np.full(segments, segments, np.int64)  # beyond all slices: nothing is held there
+    slices, waiting, places = [], [], np.full(segments, segments, np.int32)  # beyond all slices: nothing is held there
     for number, row in enumerate(filled.toLocalIterator()):
         places[row["segment"]] = number
         waiting.append(row["bits"])
@@ -178,8 +194,7 @@ def build_filter(counts: DataFrame, slice_entries: int = SLICE_ENTRIES) -> tuple
 class LanguageModel:
     """What scoring needs on every worker; ``common`` has keys and exact counts of the common words."""
 
-    words: CountFilter
-    pairs: CountFilter
+    grams: CountFilter
     tokens: int
     types: int
     common: Broadcast
@@ -189,12 +204,17 @@ class LanguageModel:
 
         ``distinct`` has the different keys and ``place`` each token's position there.
         """
-        counts = self.words.counts(distinct)[place]
-        alone = (counts + 1) / (self.tokens + self.types + 1)
-        before = np.concatenate([self.words.counts(np.array([_END])), counts[:-1]])
-        together = np.minimum(self.pairs.counts(pair_keys(keys)), before)
-        weight = np.where(before > 0, PAIR_WEIGHT, 0)
-        return np.log10(weight * together / np.maximum(before, 1) + (1 - weight) * alone)
+        looked_up = self.grams.levels(np.concatenate([[_END], distinct, pair_keys(keys)]))
+        words = np.concatenate([looked_up[:1], looked_up[1 : len(distinct) + 1][place]])
+        pairs = looked_up[len(distinct) + 1 :]
+        result = np.empty(len(keys))
+        for at in range(0, len(keys), GRAMS_AT_ONCE):
+            counts = self.grams.means[words[at : at + GRAMS_AT_ONCE + 1]]
+            before, alone = counts[:-1], (counts[1:] + 1) / (self.tokens + self.types + 1)
+            together = np.minimum(self.grams.means[pairs[at : at + GRAMS_AT_ONCE]], before)
+            weight = np.where(before > 0, PAIR_WEIGHT, 0)
+            result[at : at + GRAMS_AT_ONCE] = np.log10(weight * together / np.maximum(before, 1) + (1 - weight) * alone)
+        return result
 
     def exact_counts(self, keys: np.ndarray) -> np.ndarray:
         """Training count of each common word, 0 for the others."""
@@ -207,12 +227,13 @@ class LanguageModel:
 
 def train(documents: DataFrame) -> tuple[LanguageModel, DataFrame]:
     """Count the texts' words and word pairs; also gives the exact word counts (key, n)."""
-    counted = store(count_grams(documents, pairs=False), "words")
-    words, types, tokens = build_filter(counted)
-    pairs, _, _ = build_filter(store(count_grams(documents, pairs=True), "pairs"))
+    grams = store(count_grams(documents), "grams")
+    held, _, _ = build_filter(grams)
+    counted = grams.where("key >= 0")
+    types, tokens = counted.agg(F.count("n"), F.coalesce(F.sum("n"), F.lit(0))).first()
     common = counted.where(F.col("n") * MAX_COMMON_WORDS >= tokens).toPandas().sort_values("key")
     shared = documents.sparkSession.sparkContext.broadcast((common["key"].to_numpy(np.int64), common["n"].to_numpy(np.int64)))
-    return LanguageModel(words, pairs, tokens, types, shared), counted
+    return LanguageModel(held, tokens, types, shared), counted
 
 
 _SCORED = ("n_tokens", "n_known", "base_score", "score", "rare")
@@ -236,10 +257,11 @@ def score_texts(documents: DataFrame, model: LanguageModel, counted: DataFrame)
         sizes = np.array([len(keys) for keys in texts])
         starts = np.cumsum(sizes) - sizes
         keys = np.concatenate(texts)
+        del texts
         distinct, place = np.unique(keys, return_inverse=True)
-        counts = model.exact_counts(distinct.view(np.int64))[place]
-        common = counts > 0
-        base = np.where(common, np.log10((counts + 1) / total), 0)
+        counts = model.exact_counts(distinct.view(np.int64))
+        common = (counts > 0)[place]
+        base = np.where(counts > 0, np.log10((counts + 1) / total), 0)[place]
         rare = keys.view(np.int64)[~common]
         n_common = np.add.reduceat(common.astype(np.int64), starts)
         return columns | {

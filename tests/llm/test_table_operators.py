@@ -280,6 +280,32 @@ def test_language_model_base_score_is_exact_and_filter_helps(spark, monkeypatch)
     assert sum(scored[i]["score"] for i in held) > sum(scored[i]["base_score"] for i in held)
 
 
+def test_language_scores_equal_a_plain_count_of_words_and_pairs(spark, monkeypatch):
+    monkeypatch.setattr(bloom_lm, "BITS_PER_LEVEL", 20_000)  # so many that chance hits don't disturb the comparison
+    chooser = random.Random(6)
+    texts = [" ".join(chooser.choices(["a", "B", "c", "the", "cat", f"w{i}"], [9, 5, 3, 2, 1, 1], k=i % 23)) for i in range(60)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    tokens = [[*text.lower().split(), None] for text in texts]
+    words = Counter(word for row in tokens[:40] for word in row)
+    pairs = Counter(pair for row in tokens[:40] for pair in zip([None, *row], row))
+    levels = defaultdict(list)
+    for count in [*words.values(), *pairs.values()]:
+        levels[count.bit_length()].append(count)
+    rounded = {0: 0.0} | {level: sum(counts) / len(counts) for level, counts in levels.items()}
+    total = sum(words.values()) + len(words) + 1
+
+    def chance(before, word):
+        held = rounded[words[before].bit_length()]
+        alone = (rounded[words[word].bit_length()] + 1) / total
+        together = min(rounded[pairs[before, word].bit_length()], held)
+        return 0.4 * together / held + 0.6 * alone if held else alone
+
+    model, counted = bloom_lm.train(documents.where("doc_id < 40"))
+    scores = {r["doc_id"]: r["score"] for r in bloom_lm.score_texts(documents, model, counted).collect()}
+    expected = {doc_id: sum(log10(chance(*pair)) for pair in zip([None, *row], row)) for doc_id, row in enumerate(tokens)}
+    assert scores == pytest.approx(expected)
+
+
 def test_filter_finds_every_count_it_holds(spark):
     counts = {int(k): int(n) for k, n in zip(np.random.default_rng(1).integers(-(2**62), 2**62, 3000), range(1, 3001))}
     table = spark.createDataFrame(list(counts.items()), "key long, n long")
