@@ -1,14 +1,14 @@
 """Stays of the same person, found without a person number.
 
 Records carry a birth date, sex, postal code and municipality, which identify a person
-closely enough, typing errors aside. Stays are matched by equality joins on these
-values together with a date, so that even a postal code with a third of all records is
-spread over as many groups as it has birth dates and months.
+closely enough, typing errors aside. Stays are matched on the birth date together with
+the other values, so that even a postal code with a third of all records is spread over
+many groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leito.functions.measures import trimmed, yyyymmdd_date
@@ -27,40 +27,57 @@ def patient_readmissions(raw: DataFrame, max_days: int = READMISSION_DAYS) -> Da
     """Stays that begin 1 to ``max_days`` days after an earlier stay of the same person ended.
 
     Two records are of one person when sex and municipality agree, and birth date and
-    postal code do but for one digit at most: two values that differ in one digit are
-    equal once that digit is blanked, so records are joined on each such form. One
-    row per stay: n_aih, previous_aih (the stay that ended last before it) and the
-    days between. Records that lack one of the four values, or valid dates in order,
-    are left out; after a death no stay follows.
+    postal code do but for one digit at most. One row per stay: n_aih, previous_aih (the
+    stay that ended last before it) and the days between. Records that lack one of the
+    four values, or valid dates in order, are left out; after a death no stay follows.
+
+    With one wrong digit, one half of the digits is still right: stays are dealt out twice,
+    by either half. There, the other half is equal once the wrong digit is blanked. Stays
+    alike in such a form are put in order of time, and each admission looks back to the last
+    discharge, so that the work grows with the stays and not with the pairs of them.
     """
     first, last = yyyymmdd_date("DT_INTER"), yyyymmdd_date("DT_SAIDA")
-    forms = [F.concat_ws("|", form, "CEP") for form in _without_each_digit("NASC")]
-    forms += [F.concat_ws("|", "NASC", form) for form in _without_each_digit("CEP")]
+    one, two = (F.concat(F.substring("NASC", i, 4), F.substring("CEP", i, 4)) for i in (1, 5))
+    halves = F.array(
+        F.struct(F.lit(1).alias("half"), one.alias("right"), two.alias("rest")),
+        F.struct(F.lit(2).alias("half"), two.alias("right"), one.alias("rest")),
+    )
+    alike = ["sex", "home", "half", "right"]
     stays = raw.where(
         F.col("NASC").rlike(EIGHT_DIGITS) & F.col("CEP").rlike(EIGHT_DIGITS) & F.col("SEXO").isNotNull()
         & F.col("MUNIC_RES").isNotNull() & F.col("N_AIH").isNotNull() & (first <= last)
     ).select(
-        F.col("N_AIH").alias("n_aih"), F.unix_date(first).alias("admitted"), F.unix_date(last).alias("discharged"),
-        F.coalesce(trimmed("MORTE") == DIED, F.lit(False)).alias("died"), F.col("SEXO").alias("sex"),
-        F.col("MUNIC_RES").alias("home"), F.explode(F.array(*forms)).alias("person"),
-    )
-
-    def period(day: Column) -> Column:
-        """Discharges are filed by periods of ``max_days``; those wanted lie in two of them at most."""
-        return F.floor(day / max_days)
+        F.col("SEXO").alias("sex"), F.col("MUNIC_RES").alias("home"), F.inline(halves), F.col("N_AIH").alias("n_aih"),
+        F.unix_date(first).alias("admitted"), F.unix_date(last).alias("discharged"),
+        F.coalesce(trimmed("MORTE") == DIED, F.lit(False)).alias("died"),
+    ).repartition(*alike)
+    # Each stay is an admission and, unless the patient died, a discharge that others can follow.
+    days = F.when(F.col("died"), F.array("admitted")).otherwise(F.array("admitted", "discharged"))
+    events = stays.select(*alike, "rest", "n_aih", "admitted", F.posexplode(days).alias("ends", "day"))
+    ends = F.col("ends") == 1
+    earlier = Window.partitionBy(*alike).orderBy("day", "ends").rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy(*alike).orderBy(F.desc("day"), F.desc("ends")).rowsBetween(Window.unboundedPreceding, -1)
+    near = events.select(
+        "*",
+        F.last(F.when(ends, F.col("day")), ignorenulls=True).over(earlier).alias("last_discharge"),
+        F.last(F.when(~ends, F.col("day")), ignorenulls=True).over(later).alias("next_admission"),
+    ).where(F.when(ends, F.col("next_admission") - F.col("day")).otherwise(F.col("day") - F.col("last_discharge")) <= max_days)
 
-    before = stays.where("not died").select(
-        "sex", "home", "person", period(F.col("discharged")).alias("period"),
-        F.col("n_aih").alias("previous_aih"), F.col("admitted").alias("previous_admitted"), "discharged",
+    persons = near.select(
+        *alike, F.explode(F.array(*_without_each_digit("rest"))).alias("form"), "n_aih", "admitted", "ends", "day"
     )
-    wanted = F.array_distinct(F.array(period(F.col("admitted") - 1), period(F.col("admitted") - max_days)))
-    after = stays.select("sex", "home", "person", F.explode(wanted).alias("period"), "n_aih", "admitted")
-    gap = F.col("admitted") - F.col("discharged")
-    pairs = after.join(before, ["sex", "home", "person", "period"]).where(
-        gap.between(1, max_days) & (F.col("n_aih") != F.col("previous_aih"))
+    so_far = Window.partitionBy(*alike, "form").orderBy("day", "ends", "admitted", F.desc("n_aih")).rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    nearest = F.min(F.struct(gap.alias("days"), (-F.col("previous_admitted")).alias("order"), "previous_aih")).alias("nearest")
-    return pairs.groupBy("n_aih").agg(nearest).select(
+    discharge = F.struct(F.col("day").alias("discharged"), (-F.col("admitted")).alias("order"), F.col("n_aih").alias("previous_aih"))
+    found = persons.withColumn("before", F.last(F.when(ends, discharge), ignorenulls=True).over(so_far))
+    # Where the last discharge has the stay's own number, the last one with another number counts.
+    other = F.col("before.previous_aih") != F.col("n_aih")
+    found = found.withColumn("before_that", F.last(F.when(ends & other, F.col("before")), ignorenulls=True).over(so_far))
+    previous = found.where(~ends).select("n_aih", "admitted", F.when(other, F.col("before")).otherwise(F.col("before_that")).alias("b"))
+    gap = F.col("admitted") - F.col("b.discharged")
+    nearest = F.min(F.struct(gap.alias("days"), "b.order", "b.previous_aih")).alias("nearest")
+    return previous.where(gap <= max_days).groupBy("n_aih").agg(nearest).select(
         "n_aih", "nearest.previous_aih", F.col("nearest.days").cast("long").alias("days")
     )
 
