@@ -2,9 +2,9 @@
 
 All audits group by the file identity (``source_key``) or by small derived
 keys, so each is one partially aggregated shuffle over the admissions. Exact
-row repeats are found by grouping on every column: copies of one record are
-combined on each task before the shuffle, so even a record copied into a
-third of the table moves as one partial row per task.
+row repeats are found by grouping on a digest of every column: copies of one record
+are combined on each task before the shuffle, so even a record copied into a
+third of the table moves as one partial row per task, and no task holds whole records.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leito.functions.digests import record_digest
 from leito.functions.filenames import key_month
 from leito.functions.measures import (
     DECIMAL_PATTERN,
@@ -113,7 +114,9 @@ def repeated_aih_numbers(raw: DataFrame) -> DataFrame:
     plain, partially aggregated sum, and a number spread over many files or
     copied many times still moves one partial row per task.
     """
-    distinct = raw.where(F.col("N_AIH").isNotNull()).select(*ADMISSION_COLUMNS).distinct()
+    distinct = raw.where(F.col("N_AIH").isNotNull()).select(
+        "N_AIH", "source_key", "IDENT", record_digest(ADMISSION_COLUMNS).alias("record")
+    ).distinct()
     per_file = distinct.groupBy("N_AIH", "source_key").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("IDENT") == "5").alias("continuations"),

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from leito.functions.digests import record_digest
-from leito.operators import patients
+from leito.operators import audits, patients
 from leito.schemas import ADMISSION_SCHEMA
 
 
@@ -20,3 +22,11 @@ def test_digest_tells_nulls_and_adjoining_values_apart(spark):
 def test_readmissions_form_no_pairs_of_stays(spark):
     raw = spark.createDataFrame([], ADMISSION_SCHEMA)
     assert not [line for line in plan(patients.patient_readmissions(raw)) if "Join" in line]
+
+
+@pytest.mark.parametrize("report", [
+    audits.repeated_aih_numbers,
+])
+def test_no_aggregate_holds_whole_records(spark, report):
+    aggregates = [line for line in plan(report(spark.createDataFrame([], ADMISSION_SCHEMA))) if "Aggregate" in line]
+    assert aggregates and not [line for line in aggregates if "RACA_COR" in line]

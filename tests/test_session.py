@@ -9,13 +9,13 @@ def test_shuffle_partitions_follow_input_size():
     assert shuffle_partitions_for(0) == 8
     assert shuffle_partitions_for(10 * TARGET_PARTITION_BYTES) == 10
     assert shuffle_partitions_for(10 * TARGET_PARTITION_BYTES + 1) == 11
-    assert shuffle_partitions_for(100 * 1024**4) == 100 * 4096
+    assert shuffle_partitions_for(100 * 1024**4) == 100 * 32768
 
 
 def test_scale_conf_sizes_scans_and_shuffles_alike():
     conf = scale_conf(1024**4)
-    assert conf["spark.sql.shuffle.partitions"] == "4096"
-    assert conf["spark.sql.files.maxPartitionBytes"] == conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == "256m"
+    assert conf["spark.sql.shuffle.partitions"] == "32768"
+    assert conf["spark.sql.files.maxPartitionBytes"] == conf["spark.sql.adaptive.advisoryPartitionSizeInBytes"] == "32m"
 
 
 def test_scratch_folders_are_fresh_and_inside_the_shared_folder(spark):
