@@ -12,6 +12,7 @@ from math import log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leito.functions.digests import record_digest
 from leito.functions.measures import age_band, to_cents, trimmed, yyyymmdd_date
 from leito.operators.marts import total_cost
 from leito.operators.staging import with_typed_measures
@@ -27,9 +28,10 @@ ALERT_DEVIATIONS = 1.96
 CUSUM_LIMIT = 4.5
 
 
-def _distinct_records(raw: DataFrame) -> DataFrame:
-    """Records with an authorization number, exact repeats once, measures as numbers."""
-    return with_typed_measures(raw.where(F.col("N_AIH").isNotNull()).select(*ADMISSION_COLUMNS).distinct())
+def _distinct_records(raw: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the records with an authorization number, exact repeats once, measures as numbers."""
+    record = record_digest(ADMISSION_COLUMNS).alias("record")
+    return with_typed_measures(raw.where(F.col("N_AIH").isNotNull()).select(record, "N_AIH", *columns).distinct())
 
 
 def whole_stays(raw: DataFrame) -> DataFrame:
@@ -38,7 +40,8 @@ def whole_stays(raw: DataFrame) -> DataFrame:
     Long stays are billed in several records under one number. Exact repeats of a
     record count once. A stay ends in death if any of its records does.
     """
-    stays = _distinct_records(raw).groupBy(F.col("N_AIH").alias("n_aih")).agg(
+    records = _distinct_records(raw, "IDENT", "DT_INTER", "DT_SAIDA", "DIAS_PERM", "VAL_TOT", "MORTE")
+    stays = records.groupBy(F.col("N_AIH").alias("n_aih")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("IDENT") == CONTINUATION_RECORD).alias("continuations"),
         F.min(yyyymmdd_date("DT_INTER")).alias("admitted"),
@@ -64,7 +67,7 @@ def stay_survival_curves(raw: DataFrame, lookup: ChapterLookup) -> DataFrame:
     with a negative one, are left out.
     """
     earliest = F.min(F.struct(yyyymmdd_date("DT_INTER"), lookup.description("DIAG_PRINC").alias("description")))
-    stays = _distinct_records(raw).groupBy("N_AIH").agg(
+    stays = _distinct_records(raw, "DT_INTER", "DIAG_PRINC", "DIAS_PERM", "MORTE").groupBy("N_AIH").agg(
         earliest["description"].alias("description"),
         F.sum("dias_perm").alias("day"),
         (F.count_if(F.col("morte") == 1) > 0).alias("death"),

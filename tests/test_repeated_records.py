@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from leito.functions.digests import record_digest
-from leito.operators import audits, patients
+from leito.operators import audits, hospital_care, patients
 from leito.schemas import ADMISSION_SCHEMA
 
 
@@ -26,6 +26,7 @@ def test_readmissions_form_no_pairs_of_stays(spark):
 
 @pytest.mark.parametrize("report", [
     audits.repeated_aih_numbers,
+    hospital_care.whole_stays,
 ])
 def test_no_aggregate_holds_whole_records(spark, report):
     aggregates = [line for line in plan(report(spark.createDataFrame([], ADMISSION_SCHEMA))) if "Aggregate" in line]
