@@ -7,6 +7,7 @@ import pytest
 from leito.functions.digests import record_digest
 from leito.operators import audits, hospital_care, patients
 from leito.schemas import ADMISSION_SCHEMA
+from leito.sources.chapters import ChapterLookup
 
 
 def plan(df) -> list[str]:
@@ -27,6 +28,7 @@ def test_readmissions_form_no_pairs_of_stays(spark):
 @pytest.mark.parametrize("report", [
     audits.repeated_aih_numbers,
     hospital_care.whole_stays,
+    lambda raw: hospital_care.stay_survival_curves(raw, ChapterLookup([("I", "I00", "I99", "Heart")])),
 ])
 def test_no_aggregate_holds_whole_records(spark, report):
     aggregates = [line for line in plan(report(spark.createDataFrame([], ADMISSION_SCHEMA))) if "Aggregate" in line]
