@@ -83,8 +83,10 @@ def late_presented_records(raw: DataFrame) -> DataFrame:
 
 
 def _copies(raw: DataFrame) -> DataFrame:
-    """One row per distinct record (all columns, nulls equal) with its number of copies."""
-    return raw.groupBy(*ADMISSION_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """One row per distinct record (all columns, nulls equal): its file, and its number of copies."""
+    return raw.groupBy("source_key", "year", "state", record_digest(ADMISSION_COLUMNS).alias("record")).agg(
+        F.count(F.lit(1)).alias("copies")
+    )
 
 
 def file_row_counts(raw: DataFrame) -> DataFrame:
