@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leito.functions.digests import record_digest
 from leito.functions.measures import trimmed, yyyymmdd_date
 
 DIED = "1"
@@ -95,13 +96,13 @@ def hospital_transfers(raw: DataFrame) -> DataFrame:
     first, last = yyyymmdd_date("DT_INTER"), yyyymmdd_date("DT_SAIDA")
     person = ["NASC", "SEXO", "CEP"]
     stays = (
-        raw.distinct()
-        .dropna(subset=["N_AIH", "CNES", *person])
+        raw.dropna(subset=["N_AIH", "CNES", *person])
         .where(first <= last)
         .select(
             *person, "N_AIH", "CNES", first.alias("admitted"), last.alias("discharged"), trimmed("MORTE").alias("outcome"),
-            F.xxhash64(*raw.columns).alias("record"),
+            record_digest(raw.columns).alias("record"),
         )
+        .distinct()
     )
     before = stays.where("outcome = '0'").select(
         *person, F.col("N_AIH").alias("from_aih"), F.col("CNES").alias("from_cnes"), F.col("admitted").alias("from_admitted"),
