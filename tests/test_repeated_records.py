@@ -31,6 +31,7 @@ def test_readmissions_form_no_pairs_of_stays(spark):
     lambda raw: hospital_care.stay_survival_curves(raw, ChapterLookup([("I", "I00", "I99", "Heart")])),
     audits.file_row_counts,
     patients.hospital_transfers,
+    audits.duplicate_records_report,
 ])
 def test_no_aggregate_holds_whole_records(spark, report):
     aggregates = [line for line in plan(report(spark.createDataFrame([], ADMISSION_SCHEMA))) if "Aggregate" in line]
