@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leito.functions.digests import record_digest
 from leito.functions.measures import age_band
 from leito.operators.distribution import null_safe_join
-from leito.operators.staging import stage_admissions
+from leito.operators.staging import staged_columns
 
 # Fewest records that may share year, sex, age band and place.
 MIN_GROUP = 5
@@ -24,9 +25,9 @@ def deidentified_extract(raw: DataFrame, min_group: int = MIN_GROUP) -> DataFram
     even then is left out. Exact repeats of a record count once. Which place a group
     gets is worked out from the sizes of the groups, not from single records.
     """
-    records = stage_admissions(raw.distinct()).select(
-        "year", "sexo", age_band("idade").alias("age_band"), "munic_res", "diag_princ", "dias_perm", "morte"
-    )
+    records = raw.select(*staged_columns(), record_digest(raw.columns).alias("record")).select(
+        "year", "sexo", age_band("idade").alias("age_band"), "munic_res", "diag_princ", "dias_perm", "morte", "record"
+    ).distinct()
     person = ["year", "sexo", "age_band"]
     sizes = records.groupBy(*person, "munic_res").agg(F.count(F.lit(1)).alias("size"))
     state = F.substring("munic_res", 1, 2)

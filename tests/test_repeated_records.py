@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from leito.functions.digests import record_digest
-from leito.operators import audits, hospital_care, patients
+from leito.operators import audits, hospital_care, patients, privacy
 from leito.schemas import ADMISSION_SCHEMA
 from leito.sources.chapters import ChapterLookup
 
@@ -32,6 +32,7 @@ def test_readmissions_form_no_pairs_of_stays(spark):
     audits.file_row_counts,
     patients.hospital_transfers,
     audits.duplicate_records_report,
+    privacy.deidentified_extract,
 ])
 def test_no_aggregate_holds_whole_records(spark, report):
     aggregates = [line for line in plan(report(spark.createDataFrame([], ADMISSION_SCHEMA))) if "Aggregate" in line]
