@@ -9,6 +9,9 @@ from leito.operators import audits, hospital_care, patients, privacy
 from leito.schemas import ADMISSION_SCHEMA
 from leito.sources.chapters import ChapterLookup
 
+# Columns that no report here needs; a printed plan leaves out three at most.
+UNUSED = ("RACA_COR", "COMPLEX", "ESPEC", "PROC_REA", "VAL_SH")
+
 
 def plan(df) -> list[str]:
     return df._jdf.queryExecution().optimizedPlan().toString().splitlines()
@@ -36,4 +39,4 @@ def test_readmissions_form_no_pairs_of_stays(spark):
 ])
 def test_no_aggregate_holds_whole_records(spark, report):
     aggregates = [line for line in plan(report(spark.createDataFrame([], ADMISSION_SCHEMA))) if "Aggregate" in line]
-    assert aggregates and not [line for line in aggregates if "RACA_COR" in line]
+    assert aggregates and not [line for line in aggregates if any(c in line for c in UNUSED)]
