@@ -82,16 +82,16 @@ def late_presented_records(raw: DataFrame) -> DataFrame:
     return g.select("source_key", "records", "late_records", (F.col("late_records") / F.col("records")).alias("late_share"))
 
 
-def _copies(raw: DataFrame) -> DataFrame:
-    """One row per distinct record (all columns, nulls equal): its file, and its number of copies."""
-    return raw.groupBy("source_key", "year", "state", record_digest(ADMISSION_COLUMNS).alias("record")).agg(
+def _copies(raw: DataFrame, *columns: str) -> DataFrame:
+    """One row per distinct record (all columns, nulls equal): its file, ``columns`` and number of copies."""
+    return raw.groupBy("source_key", *columns, record_digest(ADMISSION_COLUMNS).alias("record")).agg(
         F.count(F.lit(1)).alias("copies")
     )
 
 
 def file_row_counts(raw: DataFrame) -> DataFrame:
     """Per file: its year and state, rows, and distinct rows."""
-    return _copies(raw).groupBy("source_key").agg(
+    return _copies(raw, "year", "state").groupBy("source_key").agg(
         F.min("year").alias("year"),
         F.min("state").alias("state"),
         F.sum("copies").alias("records"),

@@ -40,3 +40,9 @@ def test_readmissions_form_no_pairs_of_stays(spark):
 def test_no_aggregate_holds_whole_records(spark, report):
     aggregates = [line for line in plan(report(spark.createDataFrame([], ADMISSION_SCHEMA))) if "Aggregate" in line]
     assert aggregates and not [line for line in aggregates if any(c in line for c in UNUSED)]
+
+
+def test_counting_copies_holds_only_the_file_and_the_digest(spark):
+    report = audits.duplicate_records_report(spark.createDataFrame([], ADMISSION_SCHEMA))
+    aggregates = [line for line in plan(report) if "Aggregate" in line]
+    assert aggregates and not [line for line in aggregates if "year#" in line or "state#" in line]
