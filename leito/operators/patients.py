hospital_transfers: link stays before sorting out repeated records

Symptom: Counting transfers between hospitals shuffled eight times as much as the table takes on disk.
Evidence: Over 1.6 million records (51 MB), 404 MB were written and read in shuffles. Both sides of the join sorted out repeats by a 32-byte digest first, and then moved all stays again for the join.
Fix: The earlier stays drop repeats by the few columns that they need, without the digest. Repeats of the following stays are counted once after the join, where only transfers are left.
Effect: at 1 GB of input CPU 862 -> 724 s, shuffle 4.62 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.72 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 738 -> 705 MB; at 6 GB of input CPU 4159 -> 3523 s, shuffle 31.62 -> 20.53 GB, spill 1.24 -> 0.55 GB, read 6.25 -> 4.32 GB, longest task 59 -> 21 s, peak JVM execution memory of a task 1074 -> 1040 MB; with hot keys, at 1 GB of input CPU 815 -> 740 s, shuffle 4.58 -> 2.86 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 0.72 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 738 -> 705 MB.

@@ -102,20 +102,20 @@ def hospital_transfers(raw: DataFrame) -> DataFrame:
             *person, "N_AIH", "CNES", first.alias("admitted"), last.alias("discharged"), trimmed("MORTE").alias("outcome"),
             record_digest(raw.columns).alias("record"),
         )
-        .distinct()
     )
+    # Repeats of an earlier stay change nothing but the work; those of a transfer are found among the transfers.
     before = stays.where("outcome = '0'").select(
         *person, F.col("N_AIH").alias("from_aih"), F.col("CNES").alias("from_cnes"), F.col("admitted").alias("from_admitted"),
         F.col("discharged").alias("from_discharged"),
-        F.explode(F.array("discharged", F.date_add("discharged", 1))).alias("admitted"),
-    )
-    pairs = stays.join(before, [*person, "admitted"]).where(
+    ).distinct()
+    days = F.explode(F.array("from_discharged", F.date_add("from_discharged", 1)))
+    pairs = stays.join(before.withColumn("admitted", days), [*person, "admitted"]).where(
         "N_AIH <> from_aih and CNES <> from_cnes and from_admitted < admitted"
     )
     latest = F.min(
         F.struct((-F.unix_date("from_discharged")).alias("a"), (-F.unix_date("from_admitted")).alias("b"), "from_cnes")
     )
-    transfers = pairs.groupBy("record", "N_AIH", "CNES", "admitted", "outcome").agg(latest.alias("latest"))
+    transfers = pairs.groupBy("record", "CNES", "admitted", "outcome").agg(latest.alias("latest"))
     return transfers.groupBy(
         F.year("admitted").cast("long").alias("year"), F.col("latest.from_cnes").alias("from_cnes"), F.col("CNES").alias("to_cnes")
     ).agg(F.count(F.lit(1)).alias("transfers"), F.count_if(F.col("outcome") == DIED).alias("deaths"))

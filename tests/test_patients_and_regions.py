@@ -105,6 +105,20 @@ def test_transfers_count_the_latest_stay_elsewhere_once(spark):
     assert found == {(2025, "B", "D", 2, 1), (2026, "B", "A", 1, 0), (2026, "A", "B", 1, 0)}
 
 
+def test_transfers_of_records_that_come_more_than_once(spark):
+    stays = 3 * [
+        ("1", "20250101", "20250105", dict(CNES="A")),
+        ("2", "20250105", "20250109", dict(CNES="B", MORTE="1")),
+        ("2", "20250105", "20250109", dict(CNES="B", MORTE="1", VAL_TOT="7")),  # another record of the same stay
+        ("3", "20250105", "20250109", dict(CNES="C", MORTE=None)),
+        ("3", "20250105", "20250109", dict(CNES="C", CEP=None)),
+        (None, "20250105", "20250109", dict(CNES="C")),
+    ]
+    found = {tuple(r) for r in patients.hospital_transfers(table(spark, [stay(*s[:3], **s[3]) for s in stays])).collect()}
+    assert found == {(2025, "A", "B", 2, 2), (2025, "A", "C", 1, 0)}
+    assert patients.hospital_transfers(table(spark, [])).count() == 0
+
+
 # Hospitals
 
 

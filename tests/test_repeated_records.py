@@ -46,3 +46,10 @@ def test_counting_copies_holds_only_the_file_and_the_digest(spark):
     report = audits.duplicate_records_report(spark.createDataFrame([], ADMISSION_SCHEMA))
     aggregates = [line for line in plan(report) if "Aggregate" in line]
     assert aggregates and not [line for line in aggregates if "year#" in line or "state#" in line]
+
+
+def test_transfers_are_linked_before_repeated_records_are_sorted_out(spark):
+    lines = plan(patients.hospital_transfers(spark.createDataFrame([], ADMISSION_SCHEMA)))
+    join = next(i for i, line in enumerate(lines) if "Join" in line)
+    earlier = [line for line in lines[join + 1 :] if "Aggregate" in line]
+    assert len(earlier) == 1 and "record#" not in earlier[0]
